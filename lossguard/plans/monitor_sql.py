@@ -67,13 +67,6 @@ limits_norm AS (
            nullif(losses_limit, 0) AS losses_limit, nullif(losses_time_window, 0) AS losses_time_window
     FROM individual_limits
 ),
-effective AS (
-    SELECT l.message_key, l.individual_tax_number, l.check_date_time,
-           coalesce(n.losses_limit, 2000.0) AS loss_limit,
-           n.losses_time_window AS window_hours,
-           n.individual_tax_number IS NOT NULL AS has_limits_row
-    FROM latest l LEFT JOIN limits_norm n ON l.individual_tax_number = n.individual_tax_number
-),
 last_alerts AS (
     SELECT individual_tax_number, max(timezone('UTC', to_date_time)) AS last_to_date_time,
            count(DISTINCT event_id) AS alert_count
@@ -85,13 +78,27 @@ rounds AS (
 )"""
 
 
-def _decision(always_reset: bool, exact_cutoff: bool, bound_at_check: bool) -> str:
+_EFFECTIVE = """
+effective AS (
+    SELECT l.message_key, l.individual_tax_number, l.check_date_time,
+           coalesce(n.losses_limit, 2000.0) AS loss_limit,
+           n.losses_time_window AS window_hours,
+           n.individual_tax_number IS NOT NULL AS has_limits_row
+    FROM {checks} l LEFT JOIN limits_norm n ON l.individual_tax_number = n.individual_tax_number
+)"""
+
+
+def _decision(always_reset: bool = False, exact_cutoff: bool = False, bound_at_check: bool = False,
+              checks: str = "latest", rounds: str = "rounds", extra: str = "",
+              run_id: str = "batch") -> str:
+    """The decision chain over the ``checks`` and ``rounds`` relations; ``extra`` adds CTEs."""
     start = "e.check_date_time - to_hours(CAST(coalesce(e.window_hours, 12) AS BIGINT))"
     reset = f"greatest({start}, coalesce(a.last_to_date_time, {start}))"
     raw = reset if always_reset else f"CASE WHEN e.window_hours IS NOT NULL THEN {reset} ELSE {start} END"
     cutoff = raw if exact_cutoff else f"date_trunc('second', {raw})"
     upper = " AND r.result_date <= c.check_date_time" if bound_at_check else ""
-    return f"""{_CLASSIFIED},
+    effective = _EFFECTIVE.format(checks=checks)
+    return f"""{_CLASSIFIED}{extra},{effective},
 cutoffs AS (
     SELECT e.*, a.last_to_date_time, {cutoff} AS cutoff,
            e.window_hours IS NOT NULL AS uses_personal_window
@@ -102,7 +109,7 @@ periods AS (
     SELECT c.message_key, c.individual_tax_number, count(*) AS round_count,
            coalesce(sum(r.amount), 0) AS total,
            min(r.result_date) AS from_date_time, max(r.result_date) AS to_date_time
-    FROM cutoffs c JOIN rounds r
+    FROM cutoffs c JOIN {rounds} r
       ON r.individual_tax_number = c.individual_tax_number AND r.result_date > c.cutoff{upper}
     GROUP BY c.message_key, c.individual_tax_number
 ),
@@ -120,7 +127,7 @@ evaluated AS (
       ON c.message_key IS NOT DISTINCT FROM p.message_key
 ),
 hashed AS (
-    SELECT *, md5(concat_ws(chr(31), 'vbatch', 'n', coalesce('v' || message_key, 'n'))) AS h
+    SELECT *, md5(concat_ws(chr(31), 'v{run_id}', 'n', coalesce('v' || message_key, 'n'))) AS h
     FROM evaluated WHERE breach
 ),
 alerts AS (
@@ -134,21 +141,21 @@ alerts AS (
 )"""
 
 
-_DEFAULT = _decision(False, False, False)
+_DEFAULT = _decision()
 
 DECODED_CHECKS_SQL = f"WITH {_CLASSIFIED} SELECT * FROM decoded"
 REJECTED_CHECKS_SQL = f"WITH {_CLASSIFIED} SELECT * FROM rejected"
 LATEST_CHECKS_SQL = f"WITH {_CLASSIFIED} SELECT * FROM latest"
 NORMALIZED_LIMITS_SQL = f"WITH {_CLASSIFIED} SELECT * FROM limits_norm"
-EFFECTIVE_LIMITS_SQL = f"WITH {_CLASSIFIED} SELECT * FROM effective"
+EFFECTIVE_LIMITS_SQL = f"WITH {_CLASSIFIED},{_EFFECTIVE.format(checks='latest')} SELECT * FROM effective"
 LAST_ALERTS_SQL = f"WITH {_CLASSIFIED} SELECT * FROM last_alerts"
 CHECK_CUTOFFS_SQL = f"""WITH {_DEFAULT}
 SELECT message_key, individual_tax_number, check_date_time, cutoff, uses_personal_window FROM cutoffs"""
 PERIOD_RESULTS_SQL = f"WITH {_DEFAULT} SELECT * FROM period_results"
 LOSS_ALERTS_SQL = f"WITH {_DEFAULT} SELECT * FROM alerts"
-LOSS_ALERTS_ALWAYS_RESET_SQL = f"WITH {_decision(True, False, False)} SELECT * FROM alerts"
-LOSS_ALERTS_EXACT_CUTOFF_SQL = f"WITH {_decision(False, True, False)} SELECT * FROM alerts"
-LOSS_ALERTS_BOUND_AT_CHECK_SQL = f"WITH {_decision(False, False, True)} SELECT * FROM alerts"
+LOSS_ALERTS_ALWAYS_RESET_SQL = f"WITH {_decision(always_reset=True)} SELECT * FROM alerts"
+LOSS_ALERTS_EXACT_CUTOFF_SQL = f"WITH {_decision(exact_cutoff=True)} SELECT * FROM alerts"
+LOSS_ALERTS_BOUND_AT_CHECK_SQL = f"WITH {_decision(bound_at_check=True)} SELECT * FROM alerts"
 LOSS_ALERTS_CORRECTED_SQL = f"WITH {_decision(True, True, True)} SELECT * FROM alerts"
 CHECK_EVALUATIONS_SQL = f"""WITH {_DEFAULT}
 SELECT message_key, individual_tax_number, check_date_time, loss_limit, window_hours, cutoff,
@@ -211,3 +218,32 @@ pairs AS (
 )
 SELECT individual_tax_number, field, CAST(field_value AS DOUBLE) AS field_value
 FROM pairs WHERE field_value < 0"""
+
+_ALERTS = """
+alerts_once AS (
+    SELECT DISTINCT individual_tax_number, timezone('UTC', from_date_time) AS from_date_time,
+           timezone('UTC', to_date_time) AS to_date_time, event_id, loss_amount
+    FROM big_loss_events
+)"""
+ALERT_DAILY_SUMMARY_SQL = f"""WITH {_ALERTS}
+SELECT CAST(to_date_time AS DATE) AS alert_day, count(*) AS alert_count,
+       count(DISTINCT individual_tax_number) AS person_count,
+       CAST(sum(loss_amount) AS DECIMAL(38,2)) AS total_loss, max(loss_amount) AS max_loss
+FROM alerts_once GROUP BY 1"""
+HISTORY_DUPLICATES_SQL = """
+SELECT event_id, min(individual_tax_number) AS individual_tax_number, count(*) AS copies
+FROM big_loss_events GROUP BY event_id HAVING count(*) > 1"""
+HISTORY_OVERLAPS_SQL = f"""WITH {_ALERTS}
+SELECT a.individual_tax_number, a.event_id AS event_id_a, b.event_id AS event_id_b,
+       (epoch_us(least(a.to_date_time, b.to_date_time))
+        - epoch_us(greatest(a.from_date_time, b.from_date_time))) / 1e6 AS overlap_seconds
+FROM alerts_once a JOIN alerts_once b
+  ON a.individual_tax_number = b.individual_tax_number AND a.event_id < b.event_id
+ AND a.from_date_time <= b.to_date_time AND b.from_date_time <= a.to_date_time"""
+HISTORY_MESSAGES_SQL = f"""WITH {_ALERTS}
+SELECT event_id, individual_tax_number AS key,
+       '{{"eventId":' || to_json(event_id) || ',"individualTaxNumber":' || to_json(individual_tax_number)
+       || ',"amount":' || CAST(-loss_amount AS VARCHAR)
+       || ',"fromDateTime":"' || strftime(from_date_time, '%Y-%m-%d %H:%M:%S')
+       || '","toDateTime":"' || strftime(to_date_time, '%Y-%m-%d %H:%M:%S') || '"}}' AS value
+FROM alerts_once"""
