@@ -44,8 +44,11 @@ def epoch_window_start(ts: Column, seconds: int) -> Column:
 
 def parse_check_time(text: Column) -> Column:
     """Parse a wire time as UTC; NULL unless it is exactly the wire format and a real time."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(TIME_FORMAT + "XXX"))
-    return F.when(text.rlike(CHECK_TIME_PATTERN), parsed)
+    # A text that is not exactly the wire shape becomes "" and fails to parse;
+    # the text is referenced once, so the expression that produces it is
+    # evaluated once.
+    exact = F.regexp_extract(text, CHECK_TIME_PATTERN, 0)
+    return F.try_to_timestamp(F.concat(exact, F.lit("+00:00")), F.lit(TIME_FORMAT + "XXX"))
 
 
 def format_time(ts: Column) -> Column:

@@ -33,29 +33,43 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     Output: topic, partition, offset, message_key, raw_value,
     individual_tax_number, check_date_time, message_timestamp, reason.
-    Exact copies of a position are not removed here.
+    Exact copies of a position are not removed here. The value is parsed
+    once; later projections read the parsed document.
     """
-    text = F.col("value").cast("string")
-    doc = F.try_parse_json(text)
-    time_field = F.try_variant_get(doc, "$.checkDateTime", "variant")
-    time_text = F.try_variant_get(doc, "$.checkDateTime", "string")
-    parsed = parse_check_time(time_text)
-    is_object = doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(text)
-    reason = (
-        F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(~is_object, F.lit(BAD_JSON))
-        .when(time_field.isNull() | F.is_variant_null(time_field), F.lit(MISSING_TIME))
-        .when(parsed.isNull(), F.lit(BAD_TIME))
-    )
-    return messages.select(
+    parsed = messages.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("message_key"),
-        text.alias("raw_value"),
-        F.when(is_object, F.try_variant_get(doc, "$.individualTaxNumber", "string"))
-        .alias("individual_tax_number"),
-        parsed.alias("check_date_time"),
+        F.col("value").cast("string").alias("raw_value"),
         F.col("timestamp").alias("message_timestamp"),
+        F.col("value").isNull().alias("_null"),
+        F.try_parse_json(F.col("value").cast("string")).alias("_doc"),
+    )
+    doc = F.col("_doc")
+    text = F.col("raw_value")
+    fields = parsed.select(
+        "topic", "partition", "offset", "message_key", "raw_value", "message_timestamp", "_null",
+        (doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(text)).alias("_object"),
+        F.try_variant_get(doc, "$.checkDateTime", "variant").alias("_time_field"),
+        F.try_variant_get(doc, "$.checkDateTime", "string").alias("_time_text"),
+        F.try_variant_get(doc, "$.individualTaxNumber", "string").alias("_tax"),
+    )
+    timed = fields.withColumn("_time", parse_check_time(F.col("_time_text")))
+    time_field = F.col("_time_field")
+    reason = (
+        F.when(F.col("_null"), F.lit(NULL_VALUE))
+        .when(~F.col("_object"), F.lit(BAD_JSON))
+        .when(time_field.isNull() | F.is_variant_null(time_field), F.lit(MISSING_TIME))
+        .when(F.col("_time").isNull(), F.lit(BAD_TIME))
+    )
+    return timed.select(
+        "topic", "partition", "offset", "message_key", "raw_value",
+        F.when(F.col("_object"), F.col("_tax")).alias("individual_tax_number"),
+        F.col("_time").alias("check_date_time"),
+        "message_timestamp",
         reason.alias("reason"),
+        # Same as "reason IS NULL", as a plain conjunction: a filter on it
+        # that is pushed into the scan shares one parse of the value.
+        (F.col("_object") & F.col("_time").isNotNull()).alias("valid"),
     )
 
 
@@ -67,7 +81,7 @@ def decoded_checks(messages: DataFrame) -> DataFrame:
     """
     return (
         classify_messages(messages)
-        .where(F.col("reason").isNull())
+        .where(F.col("valid"))
         .select("topic", "partition", "offset", "message_key", "individual_tax_number",
                 "check_date_time", "message_timestamp")
         .dropDuplicates(POSITION)
@@ -78,7 +92,7 @@ def rejected_checks(messages: DataFrame) -> DataFrame:
     """Invalid messages with their reason, one row per topic position (the quarantine)."""
     return (
         classify_messages(messages)
-        .where(F.col("reason").isNotNull())
+        .where(~F.col("valid"))
         .select("topic", "partition", "offset", "message_key", "raw_value", "reason",
                 "message_timestamp")
         .dropDuplicates(POSITION)
@@ -99,8 +113,8 @@ def valid_checks(messages: DataFrame, strict: bool = False) -> DataFrame:
             F.col("partition").cast("string"), F.lit("/"), F.col("offset").cast("string"),
             F.lit(": "), F.col("reason")))
         classified = classified.where(
-            F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
-    return classified.where(F.col("reason").isNull()).select(
+            F.when(F.col("valid"), F.lit(True)).otherwise(failure.cast("boolean")))
+    return classified.where(F.col("valid")).select(
         "topic", "partition", "offset", "message_key", "individual_tax_number",
         "check_date_time", "message_timestamp")
 

@@ -49,3 +49,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used on small intermediate results (checks, decisions) that several
+    branches of a plan read: the plan then scans the copy instead of
+    re-deriving it from the raw tables in every branch. Unlike a local
+    checkpoint, the copy survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
