@@ -25,7 +25,6 @@ from lossguard.functions.ids import uuid_from
 from lossguard.functions.money import breaches, round_away_from_zero
 from lossguard.functions.times import minus_hours, trunc_to_second
 from lossguard.operators.running import running_totals_at
-from lossguard.session import materialize
 
 TAX = "individual_tax_number"
 ALERT_COLUMNS = ["message_key", TAX, "check_date_time", "amount", "from_date_time",
@@ -70,8 +69,6 @@ def period_totals(checks: DataFrame, rounds: DataFrame, policy: LossPolicy = Los
     """
     times = ["cutoff", "check_date_time"] if policy.bound_at_check else ["cutoff"]
     kwargs = {"bucket_seconds": bucket_seconds} if bucket_seconds else {}
-    # The checks feed several branches of the lookup; read them from one written copy.
-    checks = materialize(checks)
     looked = running_totals_at(rounds, checks, [TAX], times, **kwargs)
     if policy.bound_at_check:
         count = F.col("check_date_time_count") - F.col("cutoff_count")

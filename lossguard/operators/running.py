@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossguard.session import materialize
+
 DEFAULT_BUCKET_SECONDS = 60
 
 
@@ -72,9 +74,6 @@ def running_totals_at(
         .select(*keys, F.col(time_col).alias(tcol), F.col(value_col).alias("_v"))
         .withColumn("_b", _bucket(F.col(tcol), bucket_seconds))
     )
-    if restrict_to_probe_keys:
-        fact_rows = fact_rows.join(probes.select(*keys).distinct(), keys, "left_semi")
-
     # One row per (probe, probe time column).
     long_parts = []
     for i, p in enumerate(probe_times):
@@ -84,7 +83,12 @@ def running_totals_at(
     for part in long_parts[1:]:
         long = long.unionByName(part)
     long = long.where(F.col("_pt").isNotNull()).withColumn("_b", _bucket(F.col("_pt"), bucket_seconds))
+    # The probe rows feed several branches below; write them once instead of
+    # re-deriving them (and everything upstream) in each branch.
+    long = materialize(long)
     probe_buckets = long.select(*keys, "_b").distinct()
+    if restrict_to_probe_keys:
+        fact_rows = fact_rows.join(long.select(*keys).distinct(), keys, "left_semi")
 
     # 1-2. Per-bucket summaries and totals of all earlier buckets.
     summary = fact_rows.groupBy(*keys, "_b").agg(
@@ -93,7 +97,9 @@ def running_totals_at(
     summary = summary.join(probe_buckets.withColumn("_probed", F.lit(True)), [*keys, "_b"], "full_outer")
     by_key = Window.partitionBy(*keys).orderBy("_b")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_key.rowsBetween(1, Window.unboundedFollowing)
+    # "Every later bucket" as a growing frame over the reverse order: Spark
+    # recomputes a frame that ends at UNBOUNDED FOLLOWING for every row.
+    after = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     prefix = summary.select(
         *keys, "_b", "_probed",
@@ -121,7 +127,8 @@ def running_totals_at(
     # Facts at the probe time sort before the probe, so they count as "<= p".
     order = Window.partitionBy(*keys, "_b").orderBy("_ord", "_is_probe")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    from_here = Window.partitionBy(*keys, "_b").orderBy(F.desc("_ord"), F.desc("_is_probe")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     local = in_bucket_facts.unionByName(in_bucket_probes).select(
         *keys, "_b", "_is_probe", "_probe", "_side",
         F.sum("_v").over(upto).alias("_in_s"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossguard.config import LossPolicy
-from lossguard.operators import approx, ledger as ledger_ops, profile, providers, wallet as wallet_ops
+from lossguard.operators import approx, ledger as ledger_ops, profile, providers, trailing, wallet as wallet_ops
 from lossguard.operators.checks import decoded_checks, latest_checks
 from lossguard.operators.evaluate import ALERT_COLUMNS, alert_rows, check_cutoffs, evaluate_checks
 from lossguard.operators.history import last_alerts
@@ -143,3 +143,15 @@ def approx_frequent_players(spark: SparkSession, base_dir: str) -> DataFrame:
 def person_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return profile.person_summary(t.ledger, t.limits, t.history, decoded_checks(t.messages))
+
+
+# Per-round checks ---------------------------------------------------------
+
+def first_breach_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return trailing.first_breach_times(t.ledger, t.limits)
+
+
+def continuous_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return trailing.continuous_loss_alerts(t.ledger, t.limits)

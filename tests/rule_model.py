@@ -90,3 +90,37 @@ def run_batches(batches, limits, history_last, ledger, **policy):
             last[a["individual_tax_number"]] = max(prev, a["to_date_time"]) if prev else a["to_date_time"]
         out.extend(new)
     return out
+
+
+def per_round(rows, limits, reset: bool):
+    """First breach (reset=False) or every alert with restart (reset=True), per person.
+
+    ``rows``: (tax, result_date, amount). Returns a list of
+    (tax, at, rounded net, first summed round time, limit, window hours).
+    """
+    dated = defaultdict(list)
+    for tax, when, amount in rows:
+        if when is not None:
+            dated[tax].append((when, amount))
+    out = []
+    for tax, items in dated.items():
+        items.sort(key=lambda r: r[0])
+        lim = limits.get(tax, {})
+        limit = lim.get("losses_limit") or DEFAULT_LIMIT
+        hours = lim.get("losses_time_window")
+        hours = hours if hours is not None and hours > 0 else DEFAULT_HOURS
+        window = dt.timedelta(hours=hours)
+        last_reset = None
+        for d in sorted({w for w, _ in items}):
+            lower = d - window
+            if reset and last_reset is not None and last_reset > lower:
+                lower = last_reset
+            summed = [(w, a) for w, a in items if lower < w <= d and a is not None]
+            total = sum((a for _, a in summed), Decimal(0))
+            net = round_away(total)
+            if net < 0 and float(abs(net)) > limit:
+                out.append((tax, d, net, min(w for w, _ in summed) if summed else None, limit, hours))
+                if not reset:
+                    break
+                last_reset = d
+    return out
