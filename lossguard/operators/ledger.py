@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossguard.functions.times import minus_hours, utc_day
@@ -13,7 +13,7 @@ LEDGER_COLUMNS = ["individual_tax_number", "game_round_id", "provider_id", "resu
 TOTAL = "decimal(38,6)"
 
 
-def _sum0(c) -> F.Column:
+def _sum0(c) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
 
 
@@ -90,18 +90,20 @@ def ledger_duplicates(ledger: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
 
 
-REJECT_REASON = (
-    F.when(F.col("result_date").isNull(), F.lit("null_date"))
-    .when(F.col("amount").isNull(), F.lit("null_amount"))
-    .when(~F.coalesce(F.col("result_type").isin("win", "loss"), F.lit(False)), F.lit("bad_type"))
-    .when(((F.col("result_type") == "win") & (F.col("amount") < 0))
-          | ((F.col("result_type") == "loss") & (F.col("amount") > 0)), F.lit("sign_mismatch"))
-)
+def reject_reason() -> Column:
+    """First reason a ledger row cannot be trusted for loss sums, NULL when it can."""
+    return (
+        F.when(F.col("result_date").isNull(), F.lit("null_date"))
+        .when(F.col("amount").isNull(), F.lit("null_amount"))
+        .when(~F.coalesce(F.col("result_type").isin("win", "loss"), F.lit(False)), F.lit("bad_type"))
+        .when(((F.col("result_type") == "win") & (F.col("amount") < 0))
+              | ((F.col("result_type") == "loss") & (F.col("amount") > 0)), F.lit("sign_mismatch"))
+    )
 
 
 def ledger_rejects(ledger: DataFrame) -> DataFrame:
     """Rows that cannot be trusted for loss sums, with the first reason that applies."""
-    return ledger.select(*LEDGER_COLUMNS, REJECT_REASON.alias("reason")) \
+    return ledger.select(*LEDGER_COLUMNS, reject_reason().alias("reason")) \
         .where(F.col("reason").isNotNull())
 
 

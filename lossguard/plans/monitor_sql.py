@@ -247,3 +247,17 @@ SELECT event_id, individual_tax_number AS key,
        || ',"fromDateTime":"' || strftime(from_date_time, '%Y-%m-%d %H:%M:%S')
        || '","toDateTime":"' || strftime(to_date_time, '%Y-%m-%d %H:%M:%S') || '"}}' AS value
 FROM alerts_once"""
+
+# The streamed checks table ends equal to the batch decoding.
+STREAM_DECODED_CHECKS_SQL = DECODED_CHECKS_SQL
+
+ALERT_HISTORY_ROWS_SQL = f"""WITH {_DEFAULT}
+SELECT individual_tax_number, from_date_time, to_date_time, event_id,
+       CAST(abs(amount) AS DECIMAL(18,2)) AS loss_amount
+FROM alerts"""
+ALERT_HISTORY_MERGE_SQL = f"""WITH {_DEFAULT}{_ALERTS.replace('alerts_once AS', ', alerts_once AS', 1)}
+SELECT individual_tax_number, from_date_time, to_date_time, event_id, loss_amount FROM alerts_once
+WHERE event_id NOT IN (SELECT event_id FROM alerts)
+UNION ALL
+SELECT individual_tax_number, from_date_time, to_date_time, event_id,
+       CAST(abs(amount) AS DECIMAL(18,2)) FROM alerts"""

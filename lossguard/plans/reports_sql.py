@@ -229,3 +229,12 @@ LEFT JOIN r ON r.individual_tax_number = p.individual_tax_number
 LEFT JOIN h ON h.individual_tax_number = p.individual_tax_number
 LEFT JOIN c ON c.individual_tax_number = p.individual_tax_number
 WHERE p.individual_tax_number IS NOT NULL"""
+
+# The streamed round table ends equal to the batch settlement.
+STREAM_SETTLED_ROUNDS_SQL = SETTLED_ROUNDS_SQL
+
+LEDGER_BY_DAY_SQL = """
+SELECT individual_tax_number, game_round_id, provider_id, result_type,
+       timezone('UTC', result_date) AS result_date, amount,
+       CAST(timezone('UTC', result_date) AS DATE) AS result_day
+FROM game_round_results"""

@@ -23,6 +23,7 @@ from lossguard.sources.writers import (AlertHistory, FileMessageSink, overwrite_
                                        upsert_by_key, write_snapshot)
 from lossguard.streaming.checks import CheckDecoderStream
 from lossguard.streaming.monitor import LossMonitorStream, run_daily_backfill
+from lossguard.streaming.settle import RoundSettlementStream
 
 STREAM_ID = "loss_monitor"
 
@@ -88,3 +89,11 @@ def ledger_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write ledger rows unfit for loss sums to a quarantine table and return it."""
     t = _tables(spark, base_dir)
     return write_snapshot(ledger_ops.ledger_rejects(t.ledger), f"{new_work_dir(spark, 'ledger-quarantine')}/rows")
+
+
+def stream_settled_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settle rounds from the whole wallet feed as a stream; return the upserted round table."""
+    use_utc(spark)
+    job = RoundSettlementStream(new_work_dir(spark, "round-settlement"))
+    job.start(table_stream(spark, base_dir, "wallet_transactions"), availableNow=True).awaitTermination()
+    return job.rounds(spark)

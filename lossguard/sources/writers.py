@@ -137,7 +137,7 @@ def upsert_by_key(existing: DataFrame, updates: DataFrame, key: list[str]) -> Da
     same updates again gives the same table.
     """
     kept = existing.dropDuplicates(key).join(updates.select(*key).distinct(), key, "left_anti")
-    return kept.unionByName(updates.dropDuplicates(key))
+    return kept.select(*existing.columns).unionByName(updates.dropDuplicates(key))
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
