@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lossguard.config import LossPolicy
 from lossguard.operators.evaluate import TAX, alert_rows, cutoff_expr, evaluate_checks
-from lossguard.operators.history import last_alerts
+from lossguard.operators.history import last_alert_ends
 from lossguard.operators.limits import effective_limits
 from lossguard.session import materialize
 
@@ -45,7 +45,7 @@ def evaluate_batches(batch_checks: DataFrame, limits: DataFrame, history: DataFr
     if policy.bound_at_check:
         raise ValueError("alert feedback in one plan needs rounds without an upper bound")
     effective = effective_limits(batch_checks, limits, policy).where(F.col(TAX).isNotNull())
-    stored = last_alerts(history).select(TAX, F.col("last_to_date_time").alias("_stored_last"))
+    stored = last_alert_ends(history).withColumnRenamed("last_to_date_time", "_stored_last")
     latest_round = (
         ledger.where(F.col("result_date").isNotNull())
         .join(effective.select(TAX).distinct(), TAX, "left_semi")

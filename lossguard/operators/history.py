@@ -14,6 +14,11 @@ def distinct_alerts(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(["event_id"])
 
 
+def last_alert_ends(history: DataFrame) -> DataFrame:
+    """Each person's latest alert end time, with its full precision."""
+    return history.groupBy("individual_tax_number").agg(F.max("to_date_time").alias("last_to_date_time"))
+
+
 def last_alerts(history: DataFrame) -> DataFrame:
     """Each person's latest alert end time (full precision) and number of distinct alerts."""
     return history.groupBy("individual_tax_number").agg(

@@ -32,7 +32,7 @@ def _effective(t: MonitorTables, policy: LossPolicy) -> DataFrame:
 
 
 def _cutoffs(t: MonitorTables, policy: LossPolicy) -> DataFrame:
-    return cutoffs_op(_effective(t, policy), history_ops.last_alerts(t.history), policy)
+    return cutoffs_op(_effective(t, policy), history_ops.last_alert_ends(t.history), policy)
 
 
 def _evaluated(t: MonitorTables, policy: LossPolicy) -> DataFrame:
@@ -138,7 +138,7 @@ def check_evaluations(spark: SparkSession, base_dir: str) -> DataFrame:
     policy = LossPolicy()
     effective = _effective(t, policy)
     decided = evaluate_checks(
-        cutoffs_op(effective, history_ops.last_alerts(t.history), policy), t.ledger, policy)
+        cutoffs_op(effective, history_ops.last_alert_ends(t.history), policy), t.ledger, policy)
     columns = ["message_key", "individual_tax_number", "check_date_time", "loss_limit",
                "window_hours", "cutoff", "round_count", "net_amount", "breach"]
     without_tax = effective.where(F.col("individual_tax_number").isNull()).select(

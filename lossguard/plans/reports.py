@@ -9,7 +9,7 @@ from lossguard.config import LossPolicy
 from lossguard.operators import approx, ledger as ledger_ops, profile, providers, trailing, wallet as wallet_ops
 from lossguard.operators.checks import decoded_checks, latest_checks
 from lossguard.operators.evaluate import ALERT_COLUMNS, alert_rows, check_cutoffs, evaluate_checks
-from lossguard.operators.history import last_alerts
+from lossguard.operators.history import last_alert_ends
 from lossguard.operators.limits import effective_limits
 from lossguard.session import use_utc
 from lossguard.sources.tables import MonitorTables
@@ -58,7 +58,7 @@ def _evaluate_at_latest_round(t: MonitorTables, policy: LossPolicy = LossPolicy(
     checks = ledger_ops.latest_round_checks(t.ledger).withColumn(
         "message_key", F.col("individual_tax_number"))
     effective = effective_limits(checks, t.limits, policy)
-    return evaluate_checks(check_cutoffs(effective, last_alerts(t.history), policy), t.ledger, policy)
+    return evaluate_checks(check_cutoffs(effective, last_alert_ends(t.history), policy), t.ledger, policy)
 
 
 def latest_round_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def settled_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     policy = LossPolicy()
     effective = effective_limits(latest_checks(t.messages), t.limits, policy)
     settled = wallet_ops.settled_rounds(t.wallet)
-    decided = evaluate_checks(check_cutoffs(effective, last_alerts(t.history), policy), settled, policy)
+    decided = evaluate_checks(check_cutoffs(effective, last_alert_ends(t.history), policy), settled, policy)
     return alert_rows(decided, "settled").select(*ALERT_COLUMNS)
 
 

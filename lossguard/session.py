@@ -52,12 +52,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Compute ``df`` once for all the branches of a plan that read it.
 
     Used on small intermediate results (checks, decisions) that several
-    branches of a plan read: the plan then scans the copy instead of
-    re-deriving it from the raw tables in every branch. Unlike a local
-    checkpoint, the copy survives the loss of an executor.
+    branches read: the plan then reads the stored copy instead of
+    re-deriving it from the raw tables in every branch. The copy is written
+    to the shared checkpoint folder, so it survives the loss of an executor
+    and the returned DataFrame stays valid however late it is used.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -47,7 +47,7 @@ class BatchCommits:
         return rows.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def mark(self, batch_id: int) -> None:
-        row = self.spark.createDataFrame([(True, batch_id)], self.SCHEMA)
+        row = self.spark.range(1).select(F.lit(True).alias("done"), F.lit(batch_id).cast("long").alias("batch_id"))
         overwrite_partitions(row, self.path, ["batch_id"])
 
 

@@ -106,30 +106,33 @@ class LossMonitorStream:
             return
         batch = batch.persist()
         try:
-            classified = classify_messages(batch)
-            rejected = classified.where(~F.col("valid")).select(
-                *REJECTED_CHECKS.fieldNames()).dropDuplicates(POSITION)
-            if self.strict and rejected.limit(1).count() > 0:
-                first = rejected.first()
-                raise InvalidCheckMessages(
-                    f"invalid check message at {first.topic}/{first.partition}/{first.offset}: {first.reason}")
-            overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                                 self.quarantine_path, ["batch_id"])
-            valid = classified.where(F.col("valid"))
-            checks = latest_per_key(with_batch_start(valid, self.batch_seconds), [BATCH, "message_key"])
-            checks = checks.persist()
-            ledger = _pruned_ledger(self.tables, checks, self.policy)
-            alerts = evaluate_batches(checks, self.tables.limits, self.history(spark, batch_id), ledger,
-                                      self.stream_id, self.policy)
-            overwrite_partitions(alerts.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                                 self.alerts_path, ["batch_id"])
-            stored = self.stored_alerts(spark).where(F.col("batch_id") == batch_id)
-            self.sink.publish(alert_messages(stored), batch_id)
-            commits.mark(batch_id)
-            checks.unpersist()
+            self._decide_and_publish(batch, batch_id, commits)
         finally:
             batch.unpersist()
 
+    def _decide_and_publish(self, batch: DataFrame, batch_id: int, commits: BatchCommits) -> None:
+        spark = batch.sparkSession
+        classified = classify_messages(batch)
+        rejected = classified.where(~F.col("valid")).select(
+            *REJECTED_CHECKS.fieldNames()).dropDuplicates(POSITION)
+        if self.strict and rejected.limit(1).count() > 0:
+            first = rejected.first()
+            raise InvalidCheckMessages(
+                f"invalid check message at {first.topic}/{first.partition}/{first.offset}: {first.reason}")
+        overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                             self.quarantine_path, ["batch_id"])
+        valid = classified.where(F.col("valid"))
+        checks = latest_per_key(with_batch_start(valid, self.batch_seconds), [BATCH, "message_key"]).persist()
+        ledger = _pruned_ledger(self.tables, checks, self.policy)
+        alerts = evaluate_batches(checks, self.tables.limits, self.history(spark, batch_id), ledger,
+                                  self.stream_id, self.policy)
+        overwrite_partitions(alerts.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                             self.alerts_path, ["batch_id"])
+        stored = self.stored_alerts(spark).where(F.col("batch_id") == batch_id)
+        self.sink.publish(alert_messages(stored), batch_id)
+        commits.mark(batch_id)
+        checks.unpersist()
+
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
         """Start the query on a stream of raw check messages (``trigger`` as in ``DataStreamWriter.trigger``)."""
         deduped = messages.withWatermark("timestamp", self.dedup_delay).dropDuplicatesWithinWatermark(POSITION)
@@ -149,11 +152,11 @@ def run_daily_backfill(tables: MonitorTables, work_dir: str, run_id: str,
     """
     spark = tables.spark
     use_utc(spark)
+    path = f"{work_dir}/alerts"
     valid = classify_messages(tables.messages).where(F.col("valid"))
     days = valid.withColumn(BATCH, F.to_timestamp(utc_day(F.col("message_timestamp"))))
     checks = latest_per_key(days, [BATCH, "message_key"])
     alerts = evaluate_batches(checks, tables.limits, tables.history, tables.ledger, run_id, policy)
-    path = f"{work_dir}/alerts"
     overwrite_partitions(alerts.withColumn("batch_day", F.to_date(F.col(BATCH))), path, ["batch_day"])
     schema = T.StructType(ALERT_STORE.fields[:-1] + [T.StructField("batch_day", T.DateType())])
     return read_partitioned(spark, path, schema).select(*BATCH_ALERT_COLUMNS)
