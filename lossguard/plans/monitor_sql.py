@@ -261,3 +261,80 @@ WHERE event_id NOT IN (SELECT event_id FROM alerts)
 UNION ALL
 SELECT individual_tax_number, from_date_time, to_date_time, event_id,
        CAST(abs(amount) AS DECIMAL(18,2)) FROM alerts"""
+
+
+def _batched(batch_start: str, run_id: str) -> str:
+    """Alerts of batches decided in order with feedback, batches given by ``batch_start``.
+
+    Every alert a run stores for a person ends at that person's latest round,
+    so a check sees either the stored history alone or the stored history plus
+    that round, depending on whether the person alerted in an earlier batch.
+    """
+    start = "c.check_date_time - to_hours(CAST(coalesce(c.window_hours, 12) AS BIGINT))"
+    reset = f"greatest({start}, coalesce(c.last_to, {start}))"
+    cutoff = f"date_trunc('second', CASE WHEN c.window_hours IS NOT NULL THEN {reset} ELSE {start} END)"
+    return f"""{_CLASSIFIED},
+batch_checks AS (
+    SELECT {batch_start} AS batch_start, message_key, individual_tax_number, check_date_time
+    FROM decoded
+    QUALIFY row_number() OVER (PARTITION BY {batch_start}, message_key
+                               ORDER BY check_date_time DESC, "partition", "offset") = 1
+),
+effective AS (
+    SELECT l.batch_start, l.message_key, l.individual_tax_number, l.check_date_time,
+           coalesce(n.losses_limit, 2000.0) AS loss_limit, n.losses_time_window AS window_hours
+    FROM batch_checks l LEFT JOIN limits_norm n ON l.individual_tax_number = n.individual_tax_number
+    WHERE l.individual_tax_number IS NOT NULL
+),
+stored AS (SELECT individual_tax_number, max(timezone('UTC', to_date_time)) AS stored_last
+           FROM big_loss_events GROUP BY 1),
+latest_round AS (SELECT individual_tax_number, max(result_date) AS latest FROM rounds GROUP BY 1),
+variants AS (
+    SELECT e.*, false AS after, s.stored_last AS last_to
+    FROM effective e LEFT JOIN stored s ON s.individual_tax_number = e.individual_tax_number
+    UNION ALL
+    SELECT e.*, true AS after,
+           CASE WHEN s.stored_last IS NULL THEN r.latest WHEN r.latest IS NULL THEN s.stored_last
+                ELSE greatest(s.stored_last, r.latest) END AS last_to
+    FROM effective e LEFT JOIN stored s ON s.individual_tax_number = e.individual_tax_number
+    LEFT JOIN latest_round r ON r.individual_tax_number = e.individual_tax_number
+),
+cut AS (SELECT c.*, {cutoff} AS cutoff FROM variants c),
+sums AS (
+    SELECT c.batch_start, c.message_key, c.after, count(*) AS n, coalesce(sum(r.amount), 0) AS total,
+           min(r.result_date) AS from_date_time, max(r.result_date) AS to_date_time
+    FROM cut c JOIN rounds r ON r.individual_tax_number = c.individual_tax_number AND r.result_date > c.cutoff
+    GROUP BY c.batch_start, c.message_key, c.after
+),
+decided AS (
+    SELECT c.*, s.from_date_time, s.to_date_time,
+           CAST(CASE WHEN s.total < 0 THEN floor(s.total * 100) ELSE ceil(s.total * 100) END * 0.01
+                AS DECIMAL(18,2)) AS amount
+    FROM cut c JOIN sums s ON s.batch_start = c.batch_start AND s.after = c.after
+     AND s.message_key IS NOT DISTINCT FROM c.message_key
+),
+flagged AS (SELECT *, amount < 0 AND abs(amount) > loss_limit AS breach FROM decided),
+first_alert AS (SELECT individual_tax_number, min(batch_start) AS b1 FROM flagged
+                WHERE breach AND NOT after GROUP BY 1),
+chosen AS (
+    SELECT f.* FROM flagged f LEFT JOIN first_alert a ON a.individual_tax_number = f.individual_tax_number
+    WHERE f.breach AND CASE WHEN f.window_hours IS NULL OR a.b1 IS NULL OR f.batch_start <= a.b1
+                            THEN NOT f.after ELSE f.after END
+),
+hashed AS (
+    SELECT *, md5(concat_ws(chr(31), 'v{run_id}', 'v' || CAST(batch_start AS VARCHAR),
+                            coalesce('v' || message_key, 'n'))) AS h
+    FROM chosen
+)
+SELECT batch_start, message_key, individual_tax_number, check_date_time, amount, from_date_time,
+       to_date_time,
+       concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), '8' || substr(h, 14, 3),
+                 substr('89ab', ((strpos('0123456789abcdef', substr(h, 17, 1)) - 1) % 4) + 1, 1)
+                     || substr(h, 18, 3),
+                 substr(h, 21, 12)) AS event_id
+FROM hashed"""
+
+
+DAILY_BACKFILL_ALERTS_SQL = "WITH " + _batched("date_trunc('day', message_timestamp)", "daily_backfill")
+LOSS_MONITOR_STREAM_SQL = "WITH " + _batched(
+    "make_timestamp(epoch_us(message_timestamp) - epoch_us(message_timestamp) % 10000000)", "loss_monitor")

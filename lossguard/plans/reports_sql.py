@@ -238,3 +238,28 @@ SELECT individual_tax_number, game_round_id, provider_id, result_type,
        timezone('UTC', result_date) AS result_date, amount,
        CAST(timezone('UTC', result_date) AS DATE) AS result_day
 FROM game_round_results"""
+
+FIRST_BREACH_TIMES_SQL = f"""WITH {_CLASSIFIED},
+rules AS (
+    SELECT p.individual_tax_number, coalesce(n.losses_limit, 2000.0) AS loss_limit,
+           CASE WHEN n.losses_time_window > 0 THEN n.losses_time_window ELSE 12 END AS window_hours
+    FROM (SELECT DISTINCT individual_tax_number FROM game_round_results) p
+    LEFT JOIN limits_norm n ON n.individual_tax_number = p.individual_tax_number
+),
+points AS (SELECT DISTINCT individual_tax_number, result_date AS d FROM rounds),
+sums AS (
+    SELECT p.individual_tax_number, p.d, r.loss_limit, r.window_hours, coalesce(sum(x.amount), 0) AS total
+    FROM points p JOIN rules r ON r.individual_tax_number = p.individual_tax_number
+    JOIN rounds x ON x.individual_tax_number = p.individual_tax_number
+     AND x.result_date > p.d - to_hours(CAST(r.window_hours AS BIGINT)) AND x.result_date <= p.d
+    GROUP BY p.individual_tax_number, p.d, r.loss_limit, r.window_hours
+),
+rounded AS (
+    SELECT *, CAST(CASE WHEN total < 0 THEN floor(total * 100) ELSE ceil(total * 100) END * 0.01
+                   AS DECIMAL(18,2)) AS net
+    FROM sums
+)
+SELECT individual_tax_number, d AS first_breach_at, net AS trailing_net, loss_limit,
+       CAST(window_hours AS INTEGER) AS window_hours
+FROM rounded WHERE net < 0 AND abs(net) > loss_limit
+QUALIFY row_number() OVER (PARTITION BY individual_tax_number ORDER BY d) = 1"""
