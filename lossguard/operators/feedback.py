@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lossguard.config import LossPolicy
 from lossguard.operators.evaluate import TAX, alert_rows, cutoff_expr, evaluate_checks
 from lossguard.operators.history import last_alert_ends
+from lossguard.functions.times import minus_hours, minus_seconds
 from lossguard.operators.limits import effective_limits
 from lossguard.session import materialize
 
@@ -40,26 +41,29 @@ def evaluate_batches(batch_checks: DataFrame, limits: DataFrame, history: DataFr
 
     ``batch_checks`` holds one row per (batch_start, message_key) with the
     check's tax number and time. ``history`` is the alert history before the
-    first batch. Returns one row per alert, with ``batch_start``.
+    first batch. Returns one row per alert, with ``batch_start``. The ledger
+    is read only after the earliest possible cutoff of these checks.
     """
     if policy.bound_at_check:
         raise ValueError("alert feedback in one plan needs rounds without an upper bound")
-    effective = effective_limits(batch_checks, limits, policy).where(F.col(TAX).isNotNull())
     stored = last_alert_ends(history).withColumnRenamed("last_to_date_time", "_stored_last")
+    checks = materialize(
+        effective_limits(batch_checks, limits, policy).where(F.col(TAX).isNotNull()).join(stored, TAX, "left"))
+    rounds = rounds_after(ledger, earliest_cutoff(checks, policy))
     latest_round = (
-        ledger.where(F.col("result_date").isNotNull())
-        .join(effective.select(TAX).distinct(), TAX, "left_semi")
+        rounds.where(F.col("result_date").isNotNull())
+        .join(checks.select(TAX).distinct(), TAX, "left_semi")
         .groupBy(TAX).agg(F.max("result_date").alias("_latest_round"))
     )
-    checks = materialize(effective.join(stored, TAX, "left").join(latest_round, TAX, "left"))
+    history_moves = F.lit(True) if policy.always_reset else F.col("window_hours").isNotNull()
     before = checks.withColumn("_after", F.lit(False)).withColumn("last_to_date_time", F.col("_stored_last"))
-    after = checks.withColumn("_after", F.lit(True)).withColumn(
-        "last_to_date_time", F.greatest(F.col("_stored_last"), F.col("_latest_round")))
-    both = before.unionByName(after).withColumn("cutoff", cutoff_expr(policy)).drop(
-        "_stored_last", "_latest_round")
-    decided = materialize(evaluate_checks(both, ledger, policy))
+    # Only persons whose cutoff can move with their history need the "after" decision.
+    after = checks.where(history_moves).join(latest_round, TAX, "left").withColumn(
+        "_after", F.lit(True)).withColumn(
+        "last_to_date_time", F.greatest(F.col("_stored_last"), F.col("_latest_round"))).drop("_latest_round")
+    both = before.unionByName(after).withColumn("cutoff", cutoff_expr(policy)).drop("_stored_last")
+    decided = materialize(evaluate_checks(both, rounds, policy))
 
-    history_moves = F.lit(True) if policy.always_reset else F.col("window_hours").isNotNull()
     # Earliest batch whose "before" decision alerts, per person: a small
     # aggregate (partially combined in every task) joined back by person.
     first_alerts = decided.where(~F.col("_after") & F.col("breach")).groupBy(TAX).agg(
@@ -71,18 +75,22 @@ def evaluate_batches(batch_checks: DataFrame, limits: DataFrame, history: DataFr
     return alert_rows(chosen, run_id, BATCH).select(*BATCH_ALERT_COLUMNS)
 
 
-def earliest_cutoff(batch_checks: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()):
-    """A time no later than any cutoff of these checks, or None when there are none.
+def rounds_after(ledger: DataFrame, lower) -> DataFrame:
+    """Ledger rows that can count for cutoffs at or after ``lower`` (all rows when None).
+
+    ``lower`` is a literal, so the filter reaches the parquet scan and skips
+    files and row groups that end before it.
+    """
+    return ledger if lower is None else ledger.where(F.col("result_date") > F.lit(lower))
+
+
+def earliest_cutoff(checks: DataFrame, policy: LossPolicy = LossPolicy()):
+    """A time no later than any cutoff of these checks (with limits resolved), or None.
 
     A cutoff is never earlier than the check time minus its window (the last
     alert can only move it forward; truncation moves it back by less than a
     second), so ledger rows at or before this bound can never be counted.
-    Filtering the ledger with it as a literal lets the scan skip old files
-    and row groups.
     """
-    from lossguard.functions.times import minus_hours, minus_seconds
-
-    effective = effective_limits(batch_checks, limits, policy).where(F.col(TAX).isNotNull())
     hours = F.coalesce(F.col("window_hours"), F.lit(policy.default_window_hours))
     bound = minus_seconds(minus_hours(F.col("check_date_time"), hours), F.lit(1))
-    return effective.agg(F.min(bound)).first()[0]
+    return checks.agg(F.min(bound)).first()[0]

@@ -14,6 +14,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A parquet file is split by row group, so a small table written as one
+    row group is read by one task. Costly per-row work after the scan (JSON
+    parsing of check messages) then runs in one task; a round-robin
+    repartition spreads it. Scans that already have enough splits are
+    returned unchanged, so large inputs pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class MonitorTables:
     """The monitor's inputs, opened lazily from one folder."""
@@ -26,7 +41,7 @@ class MonitorTables:
 
     @property
     def messages(self) -> DataFrame:
-        return self._read("loss_check_messages")
+        return spread(self._read("loss_check_messages"))
 
     @property
     def ledger(self) -> DataFrame:

@@ -31,7 +31,7 @@ from lossguard.functions.times import utc_day
 from lossguard.operators.alerts import HISTORY_COLUMNS, alert_messages, history_rows
 from lossguard.operators.checks import (POSITION, InvalidCheckMessages, classify_messages, latest_per_key,
                                         with_batch_start)
-from lossguard.operators.feedback import BATCH, BATCH_ALERT_COLUMNS, earliest_cutoff, evaluate_batches
+from lossguard.operators.feedback import BATCH, BATCH_ALERT_COLUMNS, evaluate_batches
 from lossguard.schemas import ALERT_MONEY, REJECTED_CHECKS
 from lossguard.session import use_utc
 from lossguard.sources.tables import MonitorTables
@@ -51,14 +51,6 @@ ALERT_STORE = T.StructType([
 QUARANTINE = T.StructType(REJECTED_CHECKS.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def _pruned_ledger(tables: MonitorTables, checks: DataFrame, policy: LossPolicy) -> DataFrame:
-    lower = earliest_cutoff(checks, tables.limits, policy)
-    ledger = tables.ledger
-    if lower is not None:
-        ledger = ledger.where(F.col("result_date") > F.lit(lower))
-    return ledger
-
-
 @dataclass
 class LossMonitorStream:
     """The streaming loss monitor writing under ``work_dir``."""
@@ -106,6 +98,9 @@ class LossMonitorStream:
             return
         batch = batch.persist()
         try:
+            if batch.isEmpty():  # a batch that only advances the watermark
+                commits.mark(batch_id)
+                return
             self._decide_and_publish(batch, batch_id, commits)
         finally:
             batch.unpersist()
@@ -123,8 +118,7 @@ class LossMonitorStream:
                              self.quarantine_path, ["batch_id"])
         valid = classified.where(F.col("valid"))
         checks = latest_per_key(with_batch_start(valid, self.batch_seconds), [BATCH, "message_key"]).persist()
-        ledger = _pruned_ledger(self.tables, checks, self.policy)
-        alerts = evaluate_batches(checks, self.tables.limits, self.history(spark, batch_id), ledger,
+        alerts = evaluate_batches(checks, self.tables.limits, self.history(spark, batch_id), self.tables.ledger,
                                   self.stream_id, self.policy)
         overwrite_partitions(alerts.withColumn("batch_id", F.lit(batch_id).cast("long")),
                              self.alerts_path, ["batch_id"])

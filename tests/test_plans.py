@@ -11,7 +11,8 @@ from lossguard.config import LossPolicy
 from lossguard.operators.checks import latest_per_key, valid_checks, with_batch_start
 from lossguard.plans import monitor, reports
 from lossguard.sources.tables import MonitorTables
-from lossguard.streaming.monitor import _pruned_ledger
+from lossguard.operators.feedback import earliest_cutoff, rounds_after
+from lossguard.operators.limits import effective_limits
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -47,5 +48,6 @@ def test_stream_batches_push_the_earliest_cutoff_into_the_ledger_scan(spark):
     t = MonitorTables(spark, data_dir("sf0.001"))
     checks = latest_per_key(with_batch_start(valid_checks(t.messages)), ["batch_start", "message_key"])
     checks = checks.where(F.col("batch_start") >= F.lit(dt.datetime(2025, 3, 20)))
-    ledger = _pruned_ledger(t, checks, LossPolicy())
+    effective = effective_limits(checks, t.limits)
+    ledger = rounds_after(t.ledger, earliest_cutoff(effective, LossPolicy()))
     assert "GreaterThan(result_date" in _plan(ledger)
