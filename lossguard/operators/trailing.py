@@ -32,6 +32,7 @@ from lossguard.session import materialize
 
 TAX = "individual_tax_number"
 MICRO_UNITS = 1_000_000  # amounts move through the scan as integer millionths
+POINTS_PER_TASK = 250_000  # round times one scan task walks through
 
 
 def person_rules(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
@@ -135,7 +136,11 @@ def _micros(c: str) -> F.Column:
 
 def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy(),
                            partitions: int | None = None) -> DataFrame:
-    """Alerts if the loss check ran after every round, each alert restarting the sum."""
+    """Alerts if the loss check ran after every round, each alert restarting the sum.
+
+    ``partitions`` fixes the number of scan tasks; by default it follows the
+    number of round times, about ``POINTS_PER_TASK`` per task.
+    """
     spark = ledger.sparkSession
     looked = trailing_points(ledger, limits, policy, summed_only=True)
     points = looked.select(
@@ -145,8 +150,12 @@ def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPol
         (F.col("lo_sum") * F.lit(MICRO_UNITS)).cast("long").alias("lo_units"),
         _micros("lo_next").alias("lo_next_us"), _micros("d_next").alias("d_next_us"),
     )
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = materialize(points.repartitionByRange(n, TAX, "d_us").sortWithinPartitions(TAX, "d_us"))
+    # Written once: the range partitioner samples it and the scan reads it.
+    points = materialize(points)
+    if partitions is None:
+        cap = 20 * spark.sparkContext.defaultParallelism
+        partitions = max(1, min(cap, -(-points.count() // POINTS_PER_TASK)))
+    ordered = materialize(points.repartitionByRange(partitions, TAX, "d_us").sortWithinPartitions(TAX, "d_us"))
     ordered = ordered.withColumn("pid", F.spark_partition_id())
 
     entries: dict[int, tuple] = {}   # starting state of each partition's latest run

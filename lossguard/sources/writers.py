@@ -43,8 +43,9 @@ class BatchCommits:
     SCHEMA = T.StructType([T.StructField("done", T.BooleanType()), T.StructField("batch_id", T.LongType())])
 
     def done(self, batch_id: int) -> bool:
-        rows = read_partitioned(self.spark, self.path, self.SCHEMA)
-        return rows.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        # Read only this batch's folder: listing every batch would grow with the stream's age.
+        one = T.StructType(self.SCHEMA.fields[:1])
+        return read_partitioned(self.spark, f"{self.path}/batch_id={batch_id}", one).limit(1).count() > 0
 
     def mark(self, batch_id: int) -> None:
         row = self.spark.range(1).select(F.lit(True).alias("done"), F.lit(batch_id).cast("long").alias("batch_id"))
