@@ -73,6 +73,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def classify_for_stream(messages: DataFrame) -> DataFrame:
+    """Classified messages that keep the raw text only when it is needed (rejections).
+
+    Streams de-duplicate positions in their state store; decoding first means
+    the state and its shuffle carry a few small columns per valid message
+    instead of the whole value.
+    """
+    return classify_messages(messages).withColumn(
+        "raw_value", F.when(~F.col("valid"), F.col("raw_value")))
+
+
 def decoded_checks(messages: DataFrame) -> DataFrame:
     """Valid messages as typed check requests, one row per topic position.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lossguard.operators.checks import POSITION, classify_messages
+from lossguard.operators.checks import POSITION, classify_for_stream
 from lossguard.schemas import CHECKS, REJECTED_CHECKS
 from lossguard.session import use_utc
 from lossguard.sources.writers import overwrite_partitions, read_partitioned
@@ -37,7 +37,7 @@ class CheckDecoderStream:
         use_utc(batch.sparkSession)
         batch = batch.persist()
         try:
-            classified = classify_messages(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            classified = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             valid = classified.where(F.col("valid")).select(*CHECKS.fieldNames(), "batch_id")
             rejected = classified.where(~F.col("valid")).select(
                 *REJECTED_CHECKS.fieldNames(), "batch_id")
@@ -47,7 +47,8 @@ class CheckDecoderStream:
             batch.unpersist()
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
-        deduped = messages.withWatermark("timestamp", self.dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+        deduped = classify_for_stream(messages).withWatermark(
+            "message_timestamp", self.dedup_delay).dropDuplicatesWithinWatermark(POSITION)
         writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_path)
         if trigger:
             writer = writer.trigger(**trigger)

@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lossguard.config import BATCH_INTERVAL_SECONDS, LossPolicy
 from lossguard.functions.times import utc_day
 from lossguard.operators.alerts import HISTORY_COLUMNS, alert_messages, history_rows
-from lossguard.operators.checks import (POSITION, InvalidCheckMessages, classify_messages, latest_per_key,
-                                        with_batch_start)
+from lossguard.operators.checks import (POSITION, InvalidCheckMessages, classify_for_stream, classify_messages,
+                                        latest_per_key, with_batch_start)
 from lossguard.operators.feedback import BATCH, BATCH_ALERT_COLUMNS, evaluate_batches
 from lossguard.schemas import ALERT_MONEY, REJECTED_CHECKS
 from lossguard.session import use_utc
@@ -91,6 +91,7 @@ class LossMonitorStream:
         return self.tables.history.select(*HISTORY_COLUMNS).unionByName(history_rows(own))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of decoded messages (``classify_for_stream`` rows)."""
         spark = batch.sparkSession
         use_utc(spark)
         commits = self._commits(spark)
@@ -107,7 +108,7 @@ class LossMonitorStream:
 
     def _decide_and_publish(self, batch: DataFrame, batch_id: int, commits: BatchCommits) -> None:
         spark = batch.sparkSession
-        classified = classify_messages(batch)
+        classified = batch
         rejected = classified.where(~F.col("valid")).select(
             *REJECTED_CHECKS.fieldNames()).dropDuplicates(POSITION)
         if self.strict and rejected.limit(1).count() > 0:
@@ -128,8 +129,13 @@ class LossMonitorStream:
         checks.unpersist()
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
-        """Start the query on a stream of raw check messages (``trigger`` as in ``DataStreamWriter.trigger``)."""
-        deduped = messages.withWatermark("timestamp", self.dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+        """Start the query on a stream of raw check messages (``trigger`` as in ``DataStreamWriter.trigger``).
+
+        Messages are decoded before the de-duplication state, so the state
+        keeps small decoded rows; ``process`` receives decoded batches.
+        """
+        deduped = classify_for_stream(messages).withWatermark(
+            "message_timestamp", self.dedup_delay).dropDuplicatesWithinWatermark(POSITION)
         writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_path)
         if trigger:
             writer = writer.trigger(**trigger)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from support import data_dir
 
 from lossguard.functions.times import utc_day
-from lossguard.operators.checks import latest_per_key, valid_checks, with_batch_start
+from lossguard.operators.checks import classify_for_stream, latest_per_key, valid_checks, with_batch_start
 from lossguard.operators.feedback import evaluate_batches
 from lossguard.operators.limits import normalized_limits
 from lossguard.sources.streams import file_stream
@@ -107,7 +107,7 @@ class _FailingSink(MessageSink):
 def test_retried_batch_keeps_its_alerts_and_ids(spark, scratch_dir):
     t = MonitorTables(spark, data_dir("sf0.001"))
     work = os.path.join(scratch_dir, "monitor")
-    batch = t.messages
+    batch = classify_for_stream(t.messages)
     failing = LossMonitorStream(t, work, _FailingSink(), "retry")
     with pytest.raises(RuntimeError):
         failing.process(batch, 0)
