@@ -23,8 +23,8 @@ PUBLISH_RETRIES = 5
 class LossPolicy:
     """How a loss check is decided.
 
-    The defaults reproduce the production monitor, including three of its
-    quirks; each quirk has a flag that corrects it:
+    The defaults follow the established rule, including three behaviours
+    that are easy to find surprising; each has a flag that changes it:
 
     * ``always_reset``: an earlier alert restarts the sum for every person.
       By default it only does so for persons with a personal window, so a

@@ -113,9 +113,8 @@ def rejected_checks(messages: DataFrame) -> DataFrame:
 def valid_checks(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Valid checks without de-duplication, for operators that copies cannot change.
 
-    In strict mode the query fails at run time on the first invalid message,
-    as the production monitor does; the check sits in a filter so that column
-    pruning cannot remove it.
+    In strict mode the query fails at run time on the first invalid message;
+    the check sits in a filter so that column pruning cannot remove it.
     """
     classified = classify_messages(messages)
     if strict:

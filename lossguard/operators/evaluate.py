@@ -10,7 +10,7 @@ For a check of person p at time t:
     net    = exact sum of their amounts, rounded away from zero to cents
     alert  iff rounds exist and net < 0 and |net| > limit
 
-``LossPolicy`` switches the three quirks of this rule on or off. All checks
+``LossPolicy`` switches three behaviours of this rule on or off. All checks
 of a run are decided together in one plan; sums come from
 ``running_totals_at`` so a check never pairs with every round after it.
 """

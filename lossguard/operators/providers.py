@@ -9,7 +9,7 @@ from lossguard.functions.money import breaches, round_away_from_zero
 from lossguard.functions.times import minus_seconds
 from lossguard.operators.running import running_totals_at
 
-# provider_thresholds is a reference list of game providers; more rows than
+# provider_thresholds is a short list of game providers; more rows than
 # this means the table is not what the job expects.
 MAX_PROVIDERS = 100_000
 

@@ -11,7 +11,7 @@ partitioned points, so one person's history may span many tasks. A task
 starts with an empty state; when a partition continues a person from the
 previous one, it is re-run with that partition's final state, until no
 starting state changes. Only one small state row per partition ever reaches
-the driver.
+Spark's driver.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the batch monitor's queries.
+"""Result statements (DuckDB SQL) for the monitor's queries.
 
 Each constant states what one query returns, written the direct way: range
 joins and plain aggregates over views named after the tables. The tests run

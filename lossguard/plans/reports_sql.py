@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the report queries; see ``monitor_sql`` for conventions."""
+"""Result statements (DuckDB SQL) for the report queries; see ``monitor_sql`` for conventions."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: table folders, DuckDB reference runs, multiset comparison."""
+"""Helpers shared by the tests: table folders, DuckDB runs, multiset comparison."""
 
 from __future__ import annotations
 

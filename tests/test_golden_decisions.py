@@ -12,7 +12,7 @@ from lossguard.operators.evaluate import check_cutoffs, evaluate_checks
 from lossguard.operators.history import last_alerts
 from lossguard.operators.limits import effective_limits
 
-P = "0000000042"
+P = "0000000042"  # a made-up tax number
 
 # (limits row or None, prior alert end or None, rounds, expected alert (amount, from, to) or None)
 CASES = {
@@ -72,7 +72,7 @@ def test_golden_decision(spark, case):
         assert row.to_date_time == at(expected[2])
 
 
-def test_corrections_change_the_quirky_cases(spark):
+def test_corrections_change_the_flagged_cases(spark):
     assert decide(spark, "no_reset_on_default_window", LossPolicy(always_reset=True)) == []
     assert decide(spark, "last_round_counted_again", LossPolicy(exact_cutoff=True)) == []
     assert decide(spark, "no_upper_bound", LossPolicy(bound_at_check=True)) == []

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running it."""
+"""Every query with a result statement returns the same rows as DuckDB running that statement."""
 
 import pytest
 from support import data_dir, diff, duck_rows, same_rows, spark_rows
@@ -23,14 +23,14 @@ def _pairs():
 PAIRS = sorted(_pairs())
 
 
-def test_every_reference_statement_has_a_query():
+def test_every_statement_has_a_query():
     names = {n for n, _, _ in PAIRS}
     assert len(names) >= 45
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,query,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_query_matches_reference_sql(spark, scale, name, query, sql):
+def test_query_matches_its_statement(spark, scale, name, query, sql):
     base = data_dir(scale)
     got = spark_rows(query(spark, base))
     expected = duck_rows(sql, base)
