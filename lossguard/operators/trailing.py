@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,38 +94,86 @@ _SCAN_OUT = T.StructType([
 
 
 def _scan(entries: dict):
-    """Per-partition scan; ``entries`` maps a partition to the state it starts with."""
+    """Per-partition scan; ``entries`` maps a partition to the state it starts with.
+
+    The helpers are defined inside, so the whole scan ships to Python
+    workers by value.
+    """
+
+    def _cents(units: np.ndarray) -> np.ndarray:
+        """Whole cents of negative amounts in millionths, rounded away from zero."""
+        return -((-units + 9_999) // 10_000)
+
+    def _scan_block(cols: dict, entry):
+        """Alerts of one time-ordered block of points, and the state it ends with.
+
+        Vectorised: breaches without a reset are flagged for all rows at once,
+        and the loop only jumps from one alert to the next. After an alert at
+        time r, rows with d < r + window sum from r instead (the "tethered"
+        rows); only that stretch is searched with the alert's own base.
+        ``entry`` is (person, r, total up to r, first summed time after r) or None.
+        """
+        tax, d, w, limit = cols[TAX], cols["d_us"], cols["w_us"], cols["loss_limit"]
+        c_d, c_lo = cols["d_units"], cols["lo_units"]
+        lo_next, d_next = cols["lo_next_us"], cols["d_next_us"]
+        n = len(d)
+        x0 = c_d - c_lo
+        cents0 = _cents(x0)
+        hits0 = np.flatnonzero((x0 < 0) & (-cents0 / 100 > limit))
+        starts = np.flatnonzero(np.r_[True, tax[1:] != tax[:-1]]) if n else np.array([], dtype=int)
+        ends = np.r_[starts[1:], n]
+        alerts, state = [], None
+        for s, e in zip(starts, ends):
+            state = entry[1:] if s == 0 and entry is not None and entry[0] == tax[s] else None
+            i = s
+            while i < e:
+                if state is not None:
+                    r, c_r, f_r = state
+                    k = i + int(np.searchsorted(d[i:e], r + w[s], side="left"))
+                    if k > i:
+                        x = c_d[i:k] - c_r
+                        cents = _cents(x)
+                        hit = np.flatnonzero((x < 0) & (-cents / 100 > limit[i:k]))
+                        if len(hit):
+                            j = i + int(hit[0])
+                            alerts.append((tax[j], int(d[j]), int(cents[hit[0]]), f_r))
+                            state, i = (int(d[j]), int(c_d[j]), d_next[j]), j + 1
+                            continue
+                    if k < e:
+                        state = None
+                    i = k
+                    if i >= e:
+                        break
+                p = int(np.searchsorted(hits0, i))
+                if p == len(hits0) or hits0[p] >= e:
+                    break
+                j = int(hits0[p])
+                alerts.append((tax[j], int(d[j]), int(cents0[j]), lo_next[j]))
+                state, i = (int(d[j]), int(c_d[j]), d_next[j]), j + 1
+        last = (tax[n - 1], *state) if n and state is not None else None
+        return alerts, last
+
+    def _optional(values) -> list:
+        return [None if v is None or v != v else int(v) for v in values]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        alerts, pid, first_tax, tax = [], None, None, None
-        reset = None  # (time, total up to it, first summed time after it)
+        rows, pid, first_tax, last_tax, carry = [], None, None, None, None
         for pdf in batches:
-            cols = [pdf[c].tolist() for c in ("pid", TAX, "d_us", "w_us", "loss_limit", "d_units",
-                                               "lo_units", "lo_next_us", "d_next_us")]
-            for p, who, d, w, limit, c_d, c_lo, lo_next, d_next in zip(*cols):
-                if pid is None:
-                    pid, first_tax = p, who
-                    entry = entries.get(p)
-                    if entry is not None and entry[0] == who:
-                        reset = entry[1:]
-                    tax = who
-                if who != tax:
-                    tax, reset = who, None
-                if reset is not None and reset[0] > d - w:
-                    base, start = reset[1], reset[2]
-                else:
-                    base, start = c_lo, lo_next
-                x = c_d - base
-                if x >= 0:
-                    continue
-                cents = -((-x + 9_999) // 10_000)  # away from zero, to whole cents
-                if -cents / 100 > limit:
-                    alerts.append(("alert", pid, who, d, cents, start, None, None, None, None))
-                    reset = (d, c_d, d_next)
-        rows = alerts
+            if pdf.empty:
+                continue
+            if pid is None:
+                pid, first_tax = int(pdf["pid"].iloc[0]), pdf[TAX].iloc[0]
+                carry = entries.get(pid)
+            cols = {c: pdf[c].to_numpy() for c in (TAX, "d_us", "w_us", "loss_limit", "d_units", "lo_units")}
+            cols["lo_next_us"] = _optional(pdf["lo_next_us"].tolist())
+            cols["d_next_us"] = _optional(pdf["d_next_us"].tolist())
+            alerts, carry = _scan_block(cols, carry)
+            rows += [("alert", pid, who, at, cents, start, None, None, None, None)
+                     for who, at, cents, start in alerts]
+            last_tax = pdf[TAX].iloc[-1]
         if pid is not None:
-            r = reset or (None, None, None)
-            rows = rows + [("state", pid, tax, None, None, None, first_tax, r[0], r[1], r[2])]
+            state = carry[1:] if carry is not None and carry[0] == last_tax else (None, None, None)
+            rows.append(("state", pid, last_tax, None, None, None, first_tax, *state))
         yield pd.DataFrame(rows, columns=_SCAN_OUT.fieldNames())
 
     return run

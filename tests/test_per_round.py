@@ -30,3 +30,16 @@ def test_continuous_alerts_survive_any_partitioning(spark, odd, partitions):
     expected = [(a, b, c, d) for a, b, c, d, e, f in rm.per_round(rows, limits, reset=True)]
     got = [tuple(r) for r in trailing.continuous_loss_alerts(t.ledger, t.limits, partitions=partitions).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_continuous_alerts_carry_state_across_arrow_batches(spark, odd):
+    t, limits, rows = odd
+    expected = [(a, b, c, d) for a, b, c, d, e, f in rm.per_round(rows, limits, reset=True)]
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        got = [tuple(r) for r in trailing.continuous_loss_alerts(t.ledger, t.limits, partitions=4).collect()]
+    finally:
+        spark.conf.set(key, previous)
+    assert sorted(got) == sorted(expected)
