@@ -119,8 +119,11 @@ class LossMonitorStream:
                              self.quarantine_path, ["batch_id"])
         valid = classified.where(F.col("valid"))
         checks = latest_per_key(with_batch_start(valid, self.batch_seconds), [BATCH, "message_key"]).persist()
-        alerts = evaluate_batches(checks, self.tables.limits, self.history(spark, batch_id), self.tables.ledger,
-                                  self.stream_id, self.policy)
+        # A batch checks few persons: only their limits and alerts need to be shuffled.
+        persons = checks.where(F.col("individual_tax_number").isNotNull()).select("individual_tax_number").distinct()
+        limits = self.tables.limits.join(persons, "individual_tax_number", "left_semi")
+        history = self.history(spark, batch_id).join(persons, "individual_tax_number", "left_semi")
+        alerts = evaluate_batches(checks, limits, history, self.tables.ledger, self.stream_id, self.policy)
         overwrite_partitions(alerts.withColumn("batch_id", F.lit(batch_id).cast("long")),
                              self.alerts_path, ["batch_id"])
         stored = self.stored_alerts(spark).where(F.col("batch_id") == batch_id)
