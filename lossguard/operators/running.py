@@ -91,10 +91,16 @@ def running_totals_at(
         fact_rows = fact_rows.join(long.select(*keys).distinct(), keys, "left_semi")
 
     # 1-2. Per-bucket summaries and totals of all earlier buckets.
-    summary = fact_rows.groupBy(*keys, "_b").agg(
-        F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_n"),
-        F.min(tcol).alias("_tmin"), F.max(tcol).alias("_tmax"))
-    summary = summary.join(probe_buckets.withColumn("_probed", F.lit(True)), [*keys, "_b"], "full_outer")
+    # One aggregate over the facts and a marker row per probe: every bucket
+    # that holds facts or probes, with the facts' totals.
+    markers = long.select(*keys, "_b", F.lit(None).cast("timestamp").alias(tcol),
+                          F.lit(None).cast(fact_rows.schema["_v"].dataType).alias("_v"),
+                          F.lit(True).alias("_probe_mark"))
+    summary = fact_rows.withColumn("_probe_mark", F.lit(None).cast("boolean")).unionByName(markers).groupBy(
+        *keys, "_b").agg(
+        F.sum("_v").alias("_s"), F.count(tcol).alias("_n"),
+        F.min(tcol).alias("_tmin"), F.max(tcol).alias("_tmax"),
+        F.max("_probe_mark").alias("_probed"))
     by_key = Window.partitionBy(*keys).orderBy("_b")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     # "Every later bucket" as a growing frame over the reverse order: Spark
@@ -111,7 +117,7 @@ def running_totals_at(
         F.coalesce(F.sum("_n").over(whole), F.lit(0)).alias("key_count"),
         F.min("_tmin").over(whole).alias("key_first"),
         F.max("_tmax").over(whole).alias("key_last"),
-    ).where(F.col("_probed")).drop("_probed")
+    ).where(F.col("_probed").isNotNull()).drop("_probed")
 
     # 3. Inside each probed bucket: facts up to the probe time.
     in_bucket_facts = fact_rows.join(probe_buckets, [*keys, "_b"], "left_semi").select(

@@ -247,3 +247,18 @@ def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPol
         (F.col("cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("amount"),
         F.timestamp_micros(F.col("from_us")).alias("from_date_time"),
     )
+
+
+def unchecked_breaches(ledger: DataFrame, limits: DataFrame, checks: DataFrame,
+                       policy: LossPolicy = LossPolicy()) -> DataFrame:
+    """Persons whose trailing loss crossed their limit with no check requested at or after it.
+
+    The monitor only decides when a check is requested; these persons were
+    over their limit as of some round and were never checked afterwards, so
+    no alert could be raised for them. ``checks`` are decoded check requests.
+    """
+    last_check = checks.where(F.col(TAX).isNotNull()).groupBy(TAX).agg(
+        F.max("check_date_time").alias("last_check_at"))
+    return first_breach_times(ledger, limits, policy).join(last_check, TAX, "left").where(
+        F.col("last_check_at").isNull() | (F.col("last_check_at") < F.col("first_breach_at"))
+    ).select(TAX, "first_breach_at", "trailing_net", "loss_limit", "last_check_at")

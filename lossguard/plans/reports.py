@@ -155,3 +155,9 @@ def first_breach_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def continuous_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return trailing.continuous_loss_alerts(t.ledger, t.limits)
+
+
+def unchecked_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons over their loss limit as of some round who never requested a check afterwards."""
+    t = _tables(spark, base_dir)
+    return trailing.unchecked_breaches(t.ledger, t.limits, decoded_checks(t.messages))

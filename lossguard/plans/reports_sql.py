@@ -239,7 +239,7 @@ SELECT individual_tax_number, game_round_id, provider_id, result_type,
        CAST(timezone('UTC', result_date) AS DATE) AS result_day
 FROM game_round_results"""
 
-FIRST_BREACH_TIMES_SQL = f"""WITH {_CLASSIFIED},
+_TRAILING = f"""{_CLASSIFIED},
 rules AS (
     SELECT p.individual_tax_number, coalesce(n.losses_limit, 2000.0) AS loss_limit,
            CASE WHEN n.losses_time_window > 0 THEN n.losses_time_window ELSE 12 END AS window_hours
@@ -258,8 +258,21 @@ rounded AS (
     SELECT *, CAST(CASE WHEN total < 0 THEN floor(total * 100) ELSE ceil(total * 100) END * 0.01
                    AS DECIMAL(18,2)) AS net
     FROM sums
+),
+first_breach AS (
+    SELECT individual_tax_number, d AS first_breach_at, net AS trailing_net, loss_limit,
+           CAST(window_hours AS INTEGER) AS window_hours
+    FROM rounded WHERE net < 0 AND abs(net) > loss_limit
+    QUALIFY row_number() OVER (PARTITION BY individual_tax_number ORDER BY d) = 1
+)"""
+
+FIRST_BREACH_TIMES_SQL = f"WITH {_TRAILING} SELECT * FROM first_breach"
+
+UNCHECKED_BREACHES_SQL = f"""WITH {_TRAILING},
+last_check AS (
+    SELECT individual_tax_number, max(check_date_time) AS last_check_at
+    FROM decoded WHERE individual_tax_number IS NOT NULL GROUP BY 1
 )
-SELECT individual_tax_number, d AS first_breach_at, net AS trailing_net, loss_limit,
-       CAST(window_hours AS INTEGER) AS window_hours
-FROM rounded WHERE net < 0 AND abs(net) > loss_limit
-QUALIFY row_number() OVER (PARTITION BY individual_tax_number ORDER BY d) = 1"""
+SELECT b.individual_tax_number, b.first_breach_at, b.trailing_net, b.loss_limit, c.last_check_at
+FROM first_breach b LEFT JOIN last_check c ON c.individual_tax_number = b.individual_tax_number
+WHERE c.last_check_at IS NULL OR c.last_check_at < b.first_breach_at"""
