@@ -86,3 +86,23 @@ def loss_risk_scores(evaluated: DataFrame, history: DataFrame, policy: LossPolic
         .otherwise(F.lit("low"))
     )
     return scored.withColumn("risk_band", band)
+
+
+def risk_scores_as_of(ledger: DataFrame, limits: DataFrame, history: DataFrame, as_of,
+                      policy: LossPolicy = LossPolicy()) -> DataFrame:
+    """Risk scores of every person with rounds, using only what was known at ``as_of``.
+
+    Rounds and alerts after ``as_of`` are ignored, so the scores can be
+    compared with what happened next (a backtest).
+    """
+    from lossguard.operators.evaluate import check_cutoffs, evaluate_checks
+    from lossguard.operators.history import last_alert_ends
+    from lossguard.operators.limits import effective_limits
+
+    known_rounds = ledger.where(F.col("result_date") <= F.lit(as_of))
+    known_alerts = history.where(F.col("to_date_time") <= F.lit(as_of))
+    checks = known_rounds.select(TAX).distinct().select(
+        TAX, F.col(TAX).alias("message_key"), F.lit(as_of).cast("timestamp").alias("check_date_time"))
+    effective = effective_limits(checks, limits, policy)
+    evaluated = evaluate_checks(check_cutoffs(effective, last_alert_ends(known_alerts), policy), known_rounds, policy)
+    return loss_risk_scores(evaluated, known_alerts, policy)

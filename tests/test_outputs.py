@@ -63,3 +63,23 @@ def test_risk_scores_agree_with_the_decision(spark):
         assert s.risk_score >= 0
         if s.risk_band == "low":
             assert s.risk_score < 0.8 and not s.breach
+
+
+def test_risk_bands_predict_next_day_alerts_on_held_out_days(spark):
+    import datetime as dt
+
+    from lossguard.operators import profile, trailing
+
+    t = MonitorTables(spark, data_dir("sf0.01"))
+    alerts = trailing.continuous_loss_alerts(t.ledger, t.limits).collect()
+    counts = {"low": [0, 0], "other": [0, 0]}
+    for day in (10, 15, 20):
+        as_of = dt.datetime(2025, 3, day)
+        following = {a.individual_tax_number for a in alerts if as_of < a.alert_at <= as_of + dt.timedelta(days=1)}
+        for s in profile.risk_scores_as_of(t.ledger, t.limits, t.history, as_of).collect():
+            band = "low" if s.risk_band == "low" else "other"
+            counts[band][0] += s.individual_tax_number in following
+            counts[band][1] += 1
+    low_rate = counts["low"][0] / counts["low"][1]
+    other_rate = counts["other"][0] / counts["other"][1]
+    assert other_rate > 2 * low_rate
