@@ -63,7 +63,8 @@ def running_totals_at(
     * ``p_next``: least fact time > p;
 
     and, for the key as a whole, ``key_sum``, ``key_count``, ``key_first``
-    and ``key_last``. A NULL probe time gives NULL lookups.
+    and ``key_last``. A NULL probe time gives NULL lookups for that column; a
+    probe whose only probe time is NULL is dropped.
     """
     payload = [c for c in probes.columns if c not in keys]
     tcol = "_t"
