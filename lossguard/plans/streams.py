@@ -18,8 +18,7 @@ from lossguard.plans.monitor import BATCH_RUN_ID, decide_loss_alerts
 from lossguard.session import new_work_dir, use_utc
 from lossguard.sources.streams import table_stream
 from lossguard.sources.tables import MonitorTables
-from lossguard.sources.writers import (AlertHistory, FileMessageSink, overwrite_partitions, read_partitioned,
-                                       upsert_by_key, write_snapshot)
+from lossguard.sources.writers import AlertHistory, BatchTable, FileMessageSink, upsert_by_key, write_snapshot
 from lossguard.streaming.checks import CheckDecoderStream
 from lossguard.streaming.monitor import LossMonitorStream, run_daily_backfill
 from lossguard.streaming.settle import RoundSettlementStream
@@ -77,11 +76,11 @@ def alert_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the ledger partitioned by UTC result day; return the written table."""
     t = _tables(spark, base_dir)
-    path = f"{new_work_dir(spark, 'ledger-by-day')}/game_round_results"
-    overwrite_partitions(ledger_ops.with_result_day(t.ledger).sortWithinPartitions("result_day"), path,
-                         ["result_day"])
-    schema = T.StructType(schemas.GAME_ROUND_RESULTS.fields + [T.StructField("result_day", T.DateType())])
-    return read_partitioned(spark, path, schema)
+    table = BatchTable(spark, f"{new_work_dir(spark, 'ledger-by-day')}/game_round_results",
+                       schemas.GAME_ROUND_RESULTS, "result_day", T.DateType())
+    # Rewriting a day replaces it: each day is a batch of the table.
+    table.commit(table.write(ledger_ops.with_result_day(t.ledger).sortWithinPartitions("result_day")))
+    return table.read()
 
 
 def ledger_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Sinks. Every write is idempotent per batch, so retried batches add nothing.
-
-Each batch of output lands in its own partition, written with dynamic
-partition overwrite: rewriting a batch replaces that partition only, and a
-failed write leaves no partition behind. A batch is marked done in a small
-commit table after all its outputs are written.
+"""Sinks. Every write is idempotent per batch and nothing is ever deleted.
+
+A ``BatchTable`` receives its rows one batch at a time. Each write of a
+batch lands in a new attempt folder (``<batch>=<b>/attempt=<id>``) and counts
+only once the attempt is committed in the table's small commit log. Readers
+see, per batch, the latest committed attempt: rewriting a batch (a retry, a
+rerun of a day) replaces it for every reader without removing the earlier
+files, and an attempt that failed half-way is never seen.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +19,13 @@ from pyspark.sql import types as T
 
 from lossguard.config import ALERT_TOPIC, PUBLISH_RETRIES
 
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).format(fmt).save(path))
+ATTEMPT = "attempt"
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table written by ``overwrite_partitions``; empty when nothing was written."""
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table written by this module; empty when nothing was written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except Exception as err:  # the folder does not exist before the first write
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -34,22 +33,72 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 @dataclass(frozen=True)
-class BatchCommits:
-    """Which batches of a job finished writing all their outputs."""
+class BatchTable:
+    """A parquet table written batch by batch, with a commit log of attempts.
+
+    ``schema`` is the row schema without the batch column; ``batch_col`` of
+    type ``batch_type`` names the batch (a micro-batch id, a day, a run).
+    """
 
     spark: SparkSession
     path: str
-
-    SCHEMA = T.StructType([T.StructField("done", T.BooleanType()), T.StructField("batch_id", T.LongType())])
-
-    def done(self, batch_id: int) -> bool:
-        # Read only this batch's folder: listing every batch would grow with the stream's age.
-        one = T.StructType(self.SCHEMA.fields[:1])
-        return read_partitioned(self.spark, f"{self.path}/batch_id={batch_id}", one).limit(1).count() > 0
-
-    def mark(self, batch_id: int) -> None:
-        row = self.spark.range(1).select(F.lit(True).alias("done"), F.lit(batch_id).cast("long").alias("batch_id"))
-        overwrite_partitions(row, self.path, ["batch_id"])
+    schema: T.StructType
+    batch_col: str
+    batch_type: T.DataType = T.LongType()
+
+    @property
+    def _commits_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    @property
+    def _commit_schema(self) -> T.StructType:
+        return T.StructType([T.StructField(ATTEMPT, T.StringType()),
+                             T.StructField("committed_at", T.TimestampType()),
+                             T.StructField(self.batch_col, self.batch_type)])
+
+    def write(self, df: DataFrame, batch=None) -> str:
+        """Write ``df`` as a new attempt; ``batch`` fills the batch column unless ``df`` has it."""
+        attempt = uuid.uuid4().hex
+        rows = df if batch is None else df.withColumn(self.batch_col, F.lit(batch).cast(self.batch_type))
+        (rows.withColumn(ATTEMPT, F.lit(attempt)).write.mode("append")
+         .partitionBy(self.batch_col, ATTEMPT).parquet(f"{self.path}/data"))
+        return attempt
+
+    def commit(self, attempt: str, batches=None) -> None:
+        """Make ``attempt`` the current content of ``batches`` (default: every batch it holds)."""
+        if batches is None:
+            batches = [r[0] for r in self.attempt(attempt).select(self.batch_col).distinct().collect()]
+        if not batches:
+            return
+        values = F.array(*[F.lit(b).cast(self.batch_type) for b in batches])
+        rows = self.spark.range(0, len(batches), 1, 1).select(
+            F.lit(attempt).alias(ATTEMPT), F.current_timestamp().alias("committed_at"),
+            F.element_at(values, (F.col("id") + 1).cast("int")).alias(self.batch_col))
+        rows.write.mode("append").partitionBy(self.batch_col).parquet(self._commits_path)
+
+    def done(self, batch) -> bool:
+        """Whether ``batch`` has a committed attempt (reads only that batch's commit folder)."""
+        one = T.StructType(self._commit_schema.fields[:2])
+        return read_or_empty(self.spark, f"{self._commits_path}/{self.batch_col}={batch}", one) \
+            .limit(1).count() > 0
+
+    def _data(self) -> DataFrame:
+        schema = T.StructType(self.schema.fields + [T.StructField(self.batch_col, self.batch_type),
+                                                   T.StructField(ATTEMPT, T.StringType())])
+        return read_or_empty(self.spark, f"{self.path}/data", schema)
+
+    def attempt(self, attempt: str) -> DataFrame:
+        """Rows of one attempt, committed or not, with the batch column."""
+        return self._data().where(F.col(ATTEMPT) == attempt).drop(ATTEMPT)
+
+    def read(self) -> DataFrame:
+        """Rows of the latest committed attempt of every batch, with the batch column."""
+        commits = read_or_empty(self.spark, self._commits_path, self._commit_schema)
+        current = commits.groupBy(self.batch_col).agg(
+            F.max_by(ATTEMPT, "committed_at").alias("_current"))
+        data = self._data()
+        keep = (data[self.batch_col].eqNullSafe(current[self.batch_col])) & (data[ATTEMPT] == current["_current"])
+        return data.join(current, keep, "left_semi").drop(ATTEMPT)
 
 
 class MessageSink:
@@ -83,52 +132,47 @@ class KafkaMessageSink(MessageSink):
 
 @dataclass(frozen=True)
 class FileMessageSink(MessageSink):
-    """Publish messages as JSON files, one partition per batch (for offline runs)."""
+    """Publish messages as JSON files by batch (for offline runs); delivery is at least once."""
 
     path: str
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(messages.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             self.path, ["batch_id"], fmt="json")
+        (messages.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
+         .partitionBy("batch_id").json(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([T.StructField("event_id", T.StringType()),
                                T.StructField("key", T.StringType()),
                                T.StructField("value", T.StringType()),
                                T.StructField("batch_id", T.LongType())])
-        try:
-            return spark.read.schema(schema).json(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], schema)
-            raise
+        return read_or_empty(spark, self.path, schema, fmt="json")
 
 
 @dataclass(frozen=True)
 class AlertHistory:
     """An alert history: the given base table plus the runs appended to it.
 
-    Each run's rows live in their own partition, so appending a run again
-    replaces it instead of adding rows.
+    Each run is a batch of a ``BatchTable``, so appending a run again
+    replaces that run instead of adding rows.
     """
 
     spark: SparkSession
     base: DataFrame
     path: str
 
+    def _runs(self) -> BatchTable:
+        return BatchTable(self.spark, self.path, self.base.schema, "run_id", T.StringType())
+
     def append_run(self, rows: DataFrame, run_id: str) -> DataFrame:
-        overwrite_partitions(rows.withColumn("run_id", F.lit(run_id)), self.path, ["run_id"])
+        runs = self._runs()
+        runs.commit(runs.write(rows, run_id), [run_id])
         return self.run(run_id)
 
-    def _runs(self) -> DataFrame:
-        schema = T.StructType(self.base.schema.fields + [T.StructField("run_id", T.StringType())])
-        return read_partitioned(self.spark, self.path, schema)
-
     def run(self, run_id: str) -> DataFrame:
-        return self._runs().where(F.col("run_id") == run_id).drop("run_id")
+        return self._runs().read().where(F.col("run_id") == run_id).drop("run_id")
 
     def table(self) -> DataFrame:
-        return self.base.unionByName(self._runs().drop("run_id"))
+        return self.base.unionByName(self._runs().read().drop("run_id"))
 
 
 def upsert_by_key(existing: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
@@ -142,6 +186,6 @@ def upsert_by_key(existing: DataFrame, updates: DataFrame, key: list[str]) -> Da
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new table at ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new table at ``path`` (which must not exist) and return it read back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

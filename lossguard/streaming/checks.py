@@ -2,9 +2,10 @@
 
 Exact copies of a topic position are dropped by the stream's de-duplication
 state (bounded by a watermark on the append time); each micro-batch then
-writes its valid checks and its rejected messages into its own partitions,
-so a retried batch replaces what it wrote and a restart continues from the
-checkpoint without loss or duplicates.
+writes its valid checks and its rejected messages into its own batch,
+as new attempts of batch tables committed at the end, so a retried batch
+replaces what it wrote and a restart continues from the checkpoint without
+loss or duplicates.
 """
 
 from __future__ import annotations
@@ -13,16 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lossguard.operators.checks import POSITION, classify_for_stream
 from lossguard.schemas import CHECKS, REJECTED_CHECKS
 from lossguard.session import use_utc
-from lossguard.sources.writers import overwrite_partitions, read_partitioned
-
-_BATCH = T.StructField("batch_id", T.LongType())
-
+from lossguard.sources.writers import BatchTable
 
 @dataclass
 class CheckDecoderStream:
@@ -33,16 +30,24 @@ class CheckDecoderStream:
     def checkpoint_path(self) -> str:
         return f"{self.work_dir}/checkpoint"
 
+    def _checks(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.work_dir}/checks", CHECKS, "batch_id")
+
+    def _quarantine(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.work_dir}/quarantine", REJECTED_CHECKS, "batch_id")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        use_utc(batch.sparkSession)
+        spark = batch.sparkSession
+        use_utc(spark)
+        checks, quarantine = self._checks(spark), self._quarantine(spark)
+        if checks.done(batch_id):
+            return
         batch = batch.persist()
         try:
-            classified = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            valid = classified.where(F.col("valid")).select(*CHECKS.fieldNames(), "batch_id")
-            rejected = classified.where(~F.col("valid")).select(
-                *REJECTED_CHECKS.fieldNames(), "batch_id")
-            overwrite_partitions(valid, f"{self.work_dir}/checks", ["batch_id"])
-            overwrite_partitions(rejected, f"{self.work_dir}/quarantine", ["batch_id"])
+            valid = batch.where(F.col("valid")).select(*CHECKS.fieldNames())
+            rejected = batch.where(~F.col("valid")).select(*REJECTED_CHECKS.fieldNames())
+            quarantine.commit(quarantine.write(rejected, batch_id), [batch_id])
+            checks.commit(checks.write(valid, batch_id), [batch_id])
         finally:
             batch.unpersist()
 
@@ -55,9 +60,7 @@ class CheckDecoderStream:
         return writer.start()
 
     def checks(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(CHECKS.fields + [_BATCH])
-        return read_partitioned(spark, f"{self.work_dir}/checks", schema).drop("batch_id")
+        return self._checks(spark).read().drop("batch_id")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(REJECTED_CHECKS.fields + [_BATCH])
-        return read_partitioned(spark, f"{self.work_dir}/quarantine", schema).drop("batch_id")
+        return self._quarantine(spark).read().drop("batch_id")

@@ -10,15 +10,16 @@ Every micro-batch of check messages is handled by one ``foreachBatch`` call:
    batches of this stream (see ``operators.feedback``);
 4. the alerts are written to the stream's alert history, then published.
 
-Outputs are written per micro-batch with partition overwrite and a batch is
-marked done only after publishing, so a retried batch rewrites the same
-alerts with the same ids and adds no history rows; a finished batch is never
-redone. Limits, ledger and history are re-opened for every batch, so the
+Outputs are written per micro-batch as new attempts of batch tables, and a
+batch's alerts are committed only after publishing, so a retried batch
+writes the same alerts with the same ids and the history sees them once; a
+finished batch is never redone. Limits, ledger and history are re-opened for every batch, so the
 stream sees the tables as they are when the batch runs.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,9 @@ from lossguard.operators.feedback import BATCH, BATCH_ALERT_COLUMNS, evaluate_ba
 from lossguard.schemas import ALERT_MONEY, REJECTED_CHECKS
 from lossguard.session import use_utc
 from lossguard.sources.tables import MonitorTables
-from lossguard.sources.writers import BatchCommits, MessageSink, overwrite_partitions, read_partitioned
+from lossguard.sources.writers import BatchTable, MessageSink
 
-ALERT_STORE = T.StructType([
+ALERT_ROWS = T.StructType([
     T.StructField(BATCH, T.TimestampType()),
     T.StructField("message_key", T.StringType()),
     T.StructField("individual_tax_number", T.StringType()),
@@ -46,9 +47,7 @@ ALERT_STORE = T.StructType([
     T.StructField("from_date_time", T.TimestampType()),
     T.StructField("to_date_time", T.TimestampType()),
     T.StructField("event_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
 ])
-QUARANTINE = T.StructType(REJECTED_CHECKS.fields + [T.StructField("batch_id", T.LongType())])
 
 
 @dataclass
@@ -64,24 +63,22 @@ class LossMonitorStream:
     strict: bool = False
     dedup_delay: str = "1 hour"
 
-    @property
-    def alerts_path(self) -> str:
-        return f"{self.work_dir}/alerts"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.work_dir}/quarantine"
-
     @property
     def checkpoint_path(self) -> str:
         return f"{self.work_dir}/checkpoint"
 
-    def _commits(self, spark: SparkSession) -> BatchCommits:
-        return BatchCommits(spark, f"{self.work_dir}/commits")
+    def _alerts(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.work_dir}/alerts", ALERT_ROWS, "batch_id")
+
+    def _quarantine(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.work_dir}/quarantine", REJECTED_CHECKS, "batch_id")
 
     def stored_alerts(self, spark: SparkSession) -> DataFrame:
-        """Every alert the stream has stored, with its arrival batch."""
-        return read_partitioned(spark, self.alerts_path, ALERT_STORE)
+        """Every alert the stream has stored (committed), with its micro-batch id."""
+        return self._alerts(spark).read()
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        return self._quarantine(spark).read().drop("batch_id")
 
     def history(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """The alert history as the stream sees it: stored history plus its own earlier alerts."""
@@ -94,41 +91,37 @@ class LossMonitorStream:
         """Handle one micro-batch of decoded messages (``classify_for_stream`` rows)."""
         spark = batch.sparkSession
         use_utc(spark)
-        commits = self._commits(spark)
-        if commits.done(batch_id):
+        alerts = self._alerts(spark)
+        if alerts.done(batch_id):
             return
         batch = batch.persist()
         try:
             if batch.isEmpty():  # a batch that only advances the watermark
-                commits.mark(batch_id)
+                alerts.commit(uuid.uuid4().hex, [batch_id])
                 return
-            self._decide_and_publish(batch, batch_id, commits)
+            self._decide_and_publish(batch, batch_id, alerts)
         finally:
             batch.unpersist()
 
-    def _decide_and_publish(self, batch: DataFrame, batch_id: int, commits: BatchCommits) -> None:
+    def _decide_and_publish(self, batch: DataFrame, batch_id: int, alert_table: BatchTable) -> None:
         spark = batch.sparkSession
-        classified = batch
-        rejected = classified.where(~F.col("valid")).select(
-            *REJECTED_CHECKS.fieldNames()).dropDuplicates(POSITION)
+        rejected = batch.where(~F.col("valid")).select(*REJECTED_CHECKS.fieldNames()).dropDuplicates(POSITION)
         if self.strict and rejected.limit(1).count() > 0:
             first = rejected.first()
             raise InvalidCheckMessages(
                 f"invalid check message at {first.topic}/{first.partition}/{first.offset}: {first.reason}")
-        overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             self.quarantine_path, ["batch_id"])
-        valid = classified.where(F.col("valid"))
+        quarantine = self._quarantine(spark)
+        quarantine.commit(quarantine.write(rejected, batch_id), [batch_id])
+        valid = batch.where(F.col("valid"))
         checks = latest_per_key(with_batch_start(valid, self.batch_seconds), [BATCH, "message_key"]).persist()
         # A batch checks few persons: only their limits and alerts need to be shuffled.
         persons = checks.where(F.col("individual_tax_number").isNotNull()).select("individual_tax_number").distinct()
         limits = self.tables.limits.join(persons, "individual_tax_number", "left_semi")
         history = self.history(spark, batch_id).join(persons, "individual_tax_number", "left_semi")
-        alerts = evaluate_batches(checks, limits, history, self.tables.ledger, self.stream_id, self.policy)
-        overwrite_partitions(alerts.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             self.alerts_path, ["batch_id"])
-        stored = self.stored_alerts(spark).where(F.col("batch_id") == batch_id)
-        self.sink.publish(alert_messages(stored), batch_id)
-        commits.mark(batch_id)
+        decided = evaluate_batches(checks, limits, history, self.tables.ledger, self.stream_id, self.policy)
+        attempt = alert_table.write(decided, batch_id)
+        self.sink.publish(alert_messages(alert_table.attempt(attempt)), batch_id)
+        alert_table.commit(attempt, [batch_id])
         checks.unpersist()
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
@@ -155,11 +148,11 @@ def run_daily_backfill(tables: MonitorTables, work_dir: str, run_id: str,
     """
     spark = tables.spark
     use_utc(spark)
-    path = f"{work_dir}/alerts"
     valid = classify_messages(tables.messages).where(F.col("valid"))
     days = valid.withColumn(BATCH, F.to_timestamp(utc_day(F.col("message_timestamp"))))
     checks = latest_per_key(days, [BATCH, "message_key"])
     alerts = evaluate_batches(checks, tables.limits, tables.history, tables.ledger, run_id, policy)
-    overwrite_partitions(alerts.withColumn("batch_day", F.to_date(F.col(BATCH))), path, ["batch_day"])
-    schema = T.StructType(ALERT_STORE.fields[:-1] + [T.StructField("batch_day", T.DateType())])
-    return read_partitioned(spark, path, schema).select(*BATCH_ALERT_COLUMNS)
+    store = BatchTable(spark, f"{work_dir}/alerts", ALERT_ROWS, "batch_day", T.DateType())
+    day_list = [r[0] for r in checks.select(F.to_date(F.col(BATCH))).distinct().collect()]
+    store.commit(store.write(alerts.withColumn("batch_day", F.to_date(F.col(BATCH)))), day_list)
+    return store.read().select(*BATCH_ALERT_COLUMNS)

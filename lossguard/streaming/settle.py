@@ -9,8 +9,8 @@ the rounds it touched; their settled values are derived from the set with
 built-in array functions, and finished rounds are upserted.
 
 The target table is upserted merge-on-read: every micro-batch writes its
-snapshots into its own partition (replaced if the batch is retried), and the
-current table keeps, per round, the snapshot of the latest batch. Rounds are
+snapshots as its own batch (a retried batch replaces it), and the current
+table keeps, per round, the snapshot of the latest batch. Rounds are
 small and keyed by customer and round, so no single person's activity lands
 in one state partition.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lossguard.session import use_utc
-from lossguard.sources.writers import overwrite_partitions, read_partitioned
+from lossguard.sources.writers import BatchTable
 
 ROUND_KEY = ["individual_tax_number", "game_round_id"]
 
@@ -69,14 +69,15 @@ class RoundSettlementStream:
     def checkpoint_path(self) -> str:
         return f"{self.work_dir}/checkpoint"
 
-    @property
-    def changes_path(self) -> str:
-        return f"{self.work_dir}/rounds"
+    def _changes(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, f"{self.work_dir}/rounds", SETTLED, "batch_id")
 
     def _write(self, touched: DataFrame, batch_id: int) -> None:
-        use_utc(touched.sparkSession)
-        overwrite_partitions(settle_round_sets(touched).withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             self.changes_path, ["batch_id"])
+        spark = touched.sparkSession
+        use_utc(spark)
+        changes = self._changes(spark)
+        if not changes.done(batch_id):
+            changes.commit(changes.write(settle_round_sets(touched), batch_id), [batch_id])
 
     def start(self, wallet: DataFrame, **trigger) -> StreamingQuery:
         tx = F.struct("transaction_id", "transaction_date", "is_final", "amount", "provider_name")
@@ -94,8 +95,7 @@ class RoundSettlementStream:
 
     def rounds(self, spark: SparkSession) -> DataFrame:
         """The target table now: per round, the snapshot of the latest batch that changed it."""
-        changes = read_partitioned(spark, self.changes_path,
-                                   T.StructType(SETTLED.fields + [T.StructField("batch_id", T.LongType())]))
+        changes = self._changes(spark).read()
         latest = changes.groupBy(*ROUND_KEY).agg(
             F.max_by(F.struct(*[c for c in SETTLED.fieldNames() if c not in ROUND_KEY]), F.col("batch_id"))
             .alias("r"))

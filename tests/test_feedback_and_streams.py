@@ -111,13 +111,18 @@ def test_retried_batch_keeps_its_alerts_and_ids(spark, scratch_dir):
     failing = LossMonitorStream(t, work, _FailingSink(), "retry")
     with pytest.raises(RuntimeError):
         failing.process(batch, 0)
-    before = sorted((r.event_id, r.amount) for r in failing.stored_alerts(spark).collect())
-    assert before
+    # the failed attempt wrote its alerts but never committed them: nobody sees them
+    assert failing.stored_alerts(spark).count() == 0
     ok = LossMonitorStream(t, work, FileMessageSink(os.path.join(scratch_dir, "out")), "retry")
     ok.process(batch, 0)
     after = sorted((r.event_id, r.amount) for r in ok.stored_alerts(spark).collect())
-    assert after == before
+    assert after
+    # an independent run of the same batch gives the same alerts and ids
+    fresh = LossMonitorStream(t, os.path.join(scratch_dir, "fresh"),
+                              FileMessageSink(os.path.join(scratch_dir, "out2")), "retry")
+    fresh.process(batch, 0)
+    assert sorted((r.event_id, r.amount) for r in fresh.stored_alerts(spark).collect()) == after
     history_rows = ok.history(spark).count()
     ok.process(batch, 0)  # a finished batch is not redone
     assert ok.history(spark).count() == history_rows
-    assert sorted((r.event_id, r.amount) for r in ok.stored_alerts(spark).collect()) == before
+    assert sorted((r.event_id, r.amount) for r in ok.stored_alerts(spark).collect()) == after
