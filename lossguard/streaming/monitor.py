@@ -13,8 +13,10 @@ Every micro-batch of check messages is handled by one ``foreachBatch`` call:
 Outputs are written per micro-batch as new attempts of batch tables, and a
 batch's alerts are committed only after publishing, so a retried batch
 writes the same alerts with the same ids and the history sees them once; a
-finished batch is never redone. Limits, ledger and history are re-opened for every batch, so the
-stream sees the tables as they are when the batch runs.
+finished batch is never redone. Limits, ledger and history are re-opened for
+every batch, so the stream sees the tables as they are when the batch runs.
+A micro-batch may hold several arrival batches (after a pause or on a
+restart); they are decided in order within the one plan.
 """
 
 from __future__ import annotations
