@@ -23,7 +23,7 @@ from lossguard.schemas import LOSS_CHECK_MESSAGES
 from lossguard.streaming.monitor import LossMonitorStream
 
 
-def _model_alerts(spark, tables, tagged):
+def _model_alerts(spark, tables, tagged, **policy):
     checks = latest_per_key(tagged, ["batch_start", "message_key"]).collect()
     batches = defaultdict(list)
     for r in checks:
@@ -32,7 +32,7 @@ def _model_alerts(spark, tables, tagged):
     hist = {r[0]: r[1] for r in tables.history.groupBy("individual_tax_number").agg(F.max("to_date_time")).collect()}
     ledger = rm.Ledger([tuple(r) for r in tables.ledger.select(
         "individual_tax_number", "result_date", "amount").collect()])
-    return rm.run_batches(list(batches.items()), limits, hist, ledger)
+    return rm.run_batches(list(batches.items()), limits, hist, ledger, **policy)
 
 
 def _key(a):
@@ -126,3 +126,26 @@ def test_retried_batch_keeps_its_alerts_and_ids(spark, scratch_dir):
     ok.process(batch, 0)  # a finished batch is not redone
     assert ok.history(spark).count() == history_rows
     assert sorted((r.event_id, r.amount) for r in ok.stored_alerts(spark).collect()) == after
+
+
+@pytest.mark.parametrize("policy", [{"always_reset": True}, {"exact_cutoff": True},
+                                    {"always_reset": True, "exact_cutoff": True}])
+def test_batch_feedback_under_each_policy(spark, policy):
+    from lossguard.config import LossPolicy
+
+    t = MonitorTables(spark, data_dir("odd"))
+    tagged = valid_checks(t.messages).withColumn(
+        "batch_start", F.to_timestamp(utc_day(F.col("message_timestamp"))))
+    expected = _model_alerts(spark, t, tagged, **policy)
+    got = evaluate_batches(latest_per_key(tagged, ["batch_start", "message_key"]), t.limits, t.history,
+                           t.ledger, "test", LossPolicy(**policy)).collect()
+    assert sorted(map(_key, (r.asDict() for r in got))) == sorted(map(_key, expected))
+
+
+def test_batch_feedback_rejects_an_upper_bound(spark):
+    from lossguard.config import LossPolicy
+
+    t = MonitorTables(spark, data_dir("sf0.001"))
+    with pytest.raises(ValueError):
+        evaluate_batches(latest_per_key(with_batch_start(valid_checks(t.messages)), ["batch_start", "message_key"]),
+                         t.limits, t.history, t.ledger, "test", LossPolicy(bound_at_check=True))
