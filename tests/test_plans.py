@@ -51,3 +51,10 @@ def test_stream_batches_push_the_earliest_cutoff_into_the_ledger_scan(spark):
     effective = effective_limits(checks, t.limits)
     ledger = rounds_after(t.ledger, earliest_cutoff(effective, LossPolicy()))
     assert "GreaterThan(result_date" in _plan(ledger)
+
+
+def test_latest_check_per_key_is_a_partial_aggregate_not_a_window(spark):
+    plan = _plan(monitor.latest_checks(spark, data_dir("sf0.001")))
+    assert "Window" not in plan
+    assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2  # partial and final
+
