@@ -23,34 +23,42 @@ def _tables(spark: SparkSession, base_dir: str) -> MonitorTables:
 # Ledger -----------------------------------------------------------------
 
 def daily_person_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounds and net, loss and win sums per person and UTC day."""
     return ledger_ops.daily_person_results(_tables(spark, base_dir).ledger)
 
 
 def provider_daily_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounds, distinct players and net result per provider and UTC day."""
     return ledger_ops.provider_daily_results(_tables(spark, base_dir).ledger)
 
 
 def top_net_losers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 persons with the largest net loss over the whole ledger."""
     return ledger_ops.top_net_losers(_tables(spark, base_dir).ledger)
 
 
 def rolling_12h_net(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every round, the person's net result and round count over the trailing 12 hours."""
     return ledger_ops.rolling_net(_tables(spark, base_dir).ledger, hours=12)
 
 
 def ledger_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger rows stored more than once, with their copy count."""
     return ledger_ops.ledger_duplicates(_tables(spark, base_dir).ledger)
 
 
 def ledger_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write ledger rows unfit for loss sums to a quarantine table, with a reason, and return it."""
     return ledger_ops.ledger_rejects(_tables(spark, base_dir).ledger)
 
 
 def ledger_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily data-quality counts of the ledger (NULLs, sub-cent amounts, extra copies)."""
     return ledger_ops.ledger_quality_report(_tables(spark, base_dir).ledger)
 
 
 def latest_round_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One check per person at the time of their latest round."""
     return ledger_ops.latest_round_checks(_tables(spark, base_dir).ledger)
 
 
@@ -68,6 +76,7 @@ def latest_round_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loss_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each active person's share of their loss limit already lost, banded, before any alert."""
     t = _tables(spark, base_dir)
     return profile.loss_risk_scores(_evaluate_at_latest_round(t), t.history)
 
@@ -75,29 +84,35 @@ def loss_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 # Wallet -----------------------------------------------------------------
 
 def settled_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished wallet rounds settled into ledger-shaped round results."""
     return wallet_ops.settled_rounds(_tables(spark, base_dir).wallet)
 
 
 def unfinished_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wallet rounds with transactions but no final settlement."""
     return wallet_ops.unfinished_rounds(_tables(spark, base_dir).wallet)
 
 
 def wallet_ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wallet rounds missing from or disagreeing with the ledger, and ledger rounds unfinished in the wallet."""
     t = _tables(spark, base_dir)
     return wallet_ops.wallet_ledger_reconciliation(t.wallet, t.ledger)
 
 
 def daily_wallet_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deposits and withdrawals per customer and UTC day."""
     return wallet_ops.daily_wallet_flows(_tables(spark, base_dir).wallet)
 
 
 def bet_limit_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks whose person's bets since their bet window began exceed their bet limit."""
     t = _tables(spark, base_dir)
     return wallet_ops.personal_limit_alerts(latest_checks(t.messages), t.limits, t.wallet,
                                             "bet", "bets_limit", "bets_time_window")
 
 
 def deposit_limit_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks whose person's deposits since their deposit window began exceed their deposit limit."""
     t = _tables(spark, base_dir)
     return wallet_ops.personal_limit_alerts(latest_checks(t.messages), t.limits, t.wallet,
                                             "deposit", "deposits_limit", "deposits_time_window")
@@ -116,6 +131,7 @@ def settled_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Providers ----------------------------------------------------------------
 
 def provider_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks whose person lost more than a provider's threshold with that provider."""
     t = _tables(spark, base_dir)
     return providers.provider_loss_alerts(latest_checks(t.messages), t.ledger, t.providers)
 
@@ -123,24 +139,29 @@ def provider_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Estimates --------------------------------------------------------------
 
 def approx_players_by_provider_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact rounds and estimated distinct players per provider and day (HyperLogLog++)."""
     return approx.players_by_provider_day(_tables(spark, base_dir).ledger)
 
 
 def approx_round_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of round results per provider."""
     return approx.round_amount_quantiles(_tables(spark, base_dir).ledger)
 
 
 def approx_check_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated daily percentiles of how late check messages arrive."""
     return approx.check_lag_quantiles(_tables(spark, base_dir).messages)
 
 
 def approx_frequent_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons holding at least 1% of all ledger rows, each count within 0.1% of the total."""
     return approx.frequent_players(_tables(spark, base_dir).ledger)
 
 
 # People -----------------------------------------------------------------
 
 def person_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile row per person seen in the ledger, limits, alert history or checks."""
     t = _tables(spark, base_dir)
     return profile.person_summary(t.ledger, t.limits, t.history, decoded_checks(t.messages))
 
@@ -148,11 +169,13 @@ def person_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # Per-round checks ---------------------------------------------------------
 
 def first_breach_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first round time at which each person's trailing net loss exceeded their limit."""
     t = _tables(spark, base_dir)
     return trailing.first_breach_times(t.ledger, t.limits)
 
 
 def continuous_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts if the loss check ran after every round, each alert restarting the sum."""
     t = _tables(spark, base_dir)
     return trailing.continuous_loss_alerts(t.ledger, t.limits)
 

@@ -41,6 +41,7 @@ def loss_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_backfill_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-run the monitor over past checks one UTC day at a time; write and return the alerts."""
     t = _tables(spark, base_dir)
     return run_daily_backfill(t, new_work_dir(spark, "daily-backfill"), "daily_backfill")
 
