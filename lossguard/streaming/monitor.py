@@ -155,6 +155,8 @@ def run_daily_backfill(tables: MonitorTables, work_dir: str, run_id: str,
     checks = latest_per_key(days, [BATCH, "message_key"])
     alerts = evaluate_batches(checks, tables.limits, tables.history, tables.ledger, run_id, policy)
     store = BatchTable(spark, f"{work_dir}/alerts", ALERT_ROWS, "batch_day", T.DateType())
-    day_list = [r[0] for r in checks.select(F.to_date(F.col(BATCH))).distinct().collect()]
+    # Every day with messages is committed, so a rerun replaces days that no longer alert;
+    # only the append time is read for this.
+    day_list = [r[0] for r in tables.messages.select(utc_day(F.col("timestamp"))).distinct().collect()]
     store.commit(store.write(alerts.withColumn("batch_day", F.to_date(F.col(BATCH)))), day_list)
     return store.read().select(*BATCH_ALERT_COLUMNS)
