@@ -122,11 +122,11 @@ class KafkaMessageSink(MessageSink):
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
+        # Spark's Kafka writer sends a "headers" column as record headers when present.
         (messages.select(*cols).write.format("kafka")
          .option("kafka.bootstrap.servers", self.bootstrap_servers)
          .option("topic", self.topic)
          .option("kafka.retries", str(self.retries))
-         .option("includeHeaders", str("headers" in cols).lower())
          .save())
 
 
