@@ -71,11 +71,26 @@ class BatchTable:
         if not batches:
             return
         values = F.array(*[F.lit(b).cast(self.batch_type) for b in batches])
-        rows = self.spark.range(0, len(batches), 1, 1).select(
-            F.lit(attempt).alias(ATTEMPT), F.current_timestamp().alias("committed_at"),
-            F.element_at(values, (F.col("id") + 1).cast("int")).alias(self.batch_col))
+        self._commit_frame(attempt, self.spark.range(0, len(batches), 1, 1).select(
+            F.element_at(values, (F.col("id") + 1).cast("int")).alias(self.batch_col)))
+
+    def _commit_frame(self, attempt: str, batches: DataFrame) -> None:
+        rows = batches.select(F.lit(attempt).alias(ATTEMPT), F.current_timestamp().alias("committed_at"),
+                              F.col(self.batch_col).cast(self.batch_type).alias(self.batch_col))
         rows.write.mode("append").partitionBy(self.batch_col).parquet(self._commits_path)
 
+    def compact(self, target_path: str) -> "BatchTable":
+        """Copy the current content into a fresh table at ``target_path``, one attempt for all batches.
+
+        Readers of the copy list one folder per batch instead of one per
+        attempt. The source table is left as it is; nothing is deleted.
+        """
+        target = BatchTable(self.spark, target_path, self.schema, self.batch_col, self.batch_type)
+        committed = read_or_empty(self.spark, self._commits_path, self._commit_schema).select(
+            self.batch_col).distinct()
+        target._commit_frame(target.write(self.read()), committed)
+        return target
+
     def done(self, batch) -> bool:
         """Whether ``batch`` has a committed attempt (reads only that batch's commit folder)."""
         one = T.StructType(self._commit_schema.fields[:2])

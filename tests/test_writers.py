@@ -65,3 +65,14 @@ def test_snapshots_never_overwrite(spark, scratch_dir):
     write_snapshot(spark.createDataFrame([("a", 1)], ROWS), path)
     with pytest.raises(Exception):
         write_snapshot(spark.createDataFrame([("b", 2)], ROWS), path)
+
+
+def test_compaction_keeps_the_current_content_and_deletes_nothing(spark, scratch_dir):
+    table = BatchTable(spark, os.path.join(scratch_dir, "t"), ROWS, "batch_id")
+    for batch, rows in ((1, [("a", 1)]), (2, [("b", 2)]), (1, [("c", 3)]), (3, [])):
+        table.commit(table.write(spark.createDataFrame(rows, ROWS), batch), [batch])
+    before = _files(table.path)
+    compacted = table.compact(os.path.join(scratch_dir, "c"))
+    assert sorted(tuple(r) for r in compacted.read().collect()) == [("b", 2, 2), ("c", 3, 1)]
+    assert all(compacted.done(b) for b in (1, 2, 3))
+    assert _files(table.path) == before
