@@ -108,12 +108,13 @@ class LossMonitorStream:
     def _decide_and_publish(self, batch: DataFrame, batch_id: int, alert_table: BatchTable) -> None:
         spark = batch.sparkSession
         rejected = batch.where(~F.col("valid")).select(*REJECTED_CHECKS.fieldNames()).dropDuplicates(POSITION)
-        if self.strict and rejected.limit(1).count() > 0:
-            first = rejected.first()
-            raise InvalidCheckMessages(
-                f"invalid check message at {first.topic}/{first.partition}/{first.offset}: {first.reason}")
-        quarantine = self._quarantine(spark)
-        quarantine.commit(quarantine.write(rejected, batch_id), [batch_id])
+        first = rejected.first()
+        if first is not None:  # most batches have nothing to quarantine
+            if self.strict:
+                raise InvalidCheckMessages(
+                    f"invalid check message at {first.topic}/{first.partition}/{first.offset}: {first.reason}")
+            quarantine = self._quarantine(spark)
+            quarantine.commit(quarantine.write(rejected, batch_id), [batch_id])
         valid = batch.where(F.col("valid"))
         checks = latest_per_key(with_batch_start(valid, self.batch_seconds), [BATCH, "message_key"]).persist()
         # A batch checks few persons: only their limits and alerts need to be shuffled.
