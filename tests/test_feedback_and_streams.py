@@ -149,3 +149,22 @@ def test_batch_feedback_rejects_an_upper_bound(spark):
     with pytest.raises(ValueError):
         evaluate_batches(latest_per_key(with_batch_start(valid_checks(t.messages)), ["batch_start", "message_key"]),
                          t.limits, t.history, t.ledger, "test", LossPolicy(bound_at_check=True))
+
+
+def test_strict_stream_fails_on_an_invalid_message(spark, scratch_dir):
+    from builders import message, messages
+
+    from lossguard.operators.checks import InvalidCheckMessages
+
+    t = MonitorTables(spark, data_dir("sf0.001"))
+    # a made-up malformed message next to a valid one
+    rows = messages(spark, [message("0000000042", "2024-01-02 20:00:00", offset=1),
+                            message(None, None, key="k", offset=2, raw="{bad")])
+    strict = LossMonitorStream(t, os.path.join(scratch_dir, "strict"),
+                               FileMessageSink(os.path.join(scratch_dir, "out")), "strict", strict=True)
+    with pytest.raises(InvalidCheckMessages):
+        strict.process(classify_for_stream(rows), 0)
+    lenient = LossMonitorStream(t, os.path.join(scratch_dir, "lenient"),
+                                FileMessageSink(os.path.join(scratch_dir, "out2")), "lenient")
+    lenient.process(classify_for_stream(rows), 0)
+    assert [r.reason for r in lenient.quarantined(spark).collect()] == ["bad_json"]
