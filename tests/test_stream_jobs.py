@@ -53,3 +53,15 @@ def test_stream_decoding_equals_batch_decoding(spark, scratch_dir):
     t = MonitorTables(spark, base)
     assert normalise(spark_rows(job.checks(spark))) == normalise(spark_rows(decoded_checks(t.messages)))
     assert normalise(spark_rows(job.quarantine(spark))) == normalise(spark_rows(rejected_checks(t.messages)))
+
+
+def test_decoder_batches_are_written_once(spark, scratch_dir):
+    from lossguard.operators.checks import classify_for_stream
+
+    t = MonitorTables(spark, data_dir("sf0.001"))
+    job = CheckDecoderStream(os.path.join(scratch_dir, "decode"))
+    batch = classify_for_stream(t.messages).dropDuplicates(["topic", "partition", "offset"])
+    job.process(batch, 0)
+    first = job.checks(spark).count()
+    job.process(batch, 0)  # the same batch again, as after a retry
+    assert job.checks(spark).count() == first == decoded_checks(t.messages).count()
