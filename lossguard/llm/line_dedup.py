@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossguard.llm.texts import let, replace_text
-from lossguard.session import materialize
+from lossguard.llm.texts import let, replace_text, stored
 
 #: Shorter lines ("Yes.", a closing bracket) repeat for good reasons and stay.
 MIN_WORDS = 8
@@ -53,8 +52,8 @@ def _halves(w: Column) -> Column:
     return F.array(*keys)
 
 
-def _variants(w: Column) -> Column:
-    """The line and what is left without each of its words, as ``kind`` and ``variant`` (a hash).
+def _variants(w: Column, start: Column, end: Column) -> Column:
+    """The line and what is left without each word from ``start`` to ``end``, as ``kind`` and ``variant`` (a hash).
 
     A text's hash is the sum of the hashes of its neighbouring word pairs, so
     leaving out word i takes away two pairs and adds one. Kind 0 is the whole
@@ -75,7 +74,7 @@ def _variants(w: Column) -> Column:
             return let(left, lambda x: F.array(entry(1, F.xxhash64(F.size(w) - 1, x)), entry(2, F.xxhash64(F.size(w), x, i))))
 
         whole = F.array(entry(0, F.xxhash64(F.size(w), total)))
-        return F.concat(whole, F.flatten(F.transform(F.sequence(F.lit(0), F.size(w) - 1), without)))
+        return F.concat(whole, F.flatten(F.transform(F.sequence(start, end), without)))
 
     total = F.aggregate(F.sequence(F.lit(0), F.size(w)), F.lit(0).cast("long"),
                         lambda acc, i: (acc + pair(i - 1, i)).bitwiseAND(F.lit(_WRAP)))
@@ -103,23 +102,28 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     lines = (_lines(docs).select("doc_id", "line_no", _line_words(F.col("text")).alias("words"))
              .where(F.size("words") >= min_words))
-    seen = materialize(lines.select("doc_id", "line_no", F.xxhash64("words").alias("line"),
-                                    _halves(F.col("words")).alias("halves")))
+    seen = stored(lines.select("doc_id", "line_no", F.xxhash64("words").alias("line"),
+                               _halves(F.col("words")).alias("halves")), "lines")
     place = F.struct("doc_id", "line_no")
-    distinct = materialize(seen.groupBy("line").agg(F.min(place).alias("first"), F.first("halves").alias("halves")))
+    distinct = stored(seen.groupBy("line").agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "lines")
 
-    halves = distinct.select("line", F.explode("halves").alias("half"))
+    halves = distinct.select("line", F.posexplode("halves").alias("side", "half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    possible = (halves.join(shared, "half", "left_semi").select("line").distinct()
-                .join(distinct.select("line", "first"), "line").select("line", "first.*"))
-    wanted = possible.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
-    texts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id")
-                        .select("doc_id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("at"))
-                        .select("at.line", F.struct("doc_id", "at.line_no").alias("first"),
-                                _line_words(F.get("all", F.col("at.line_no"))).alias("words"))
-                        .where(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]))
-
-    variants = texts.select("line", "first", F.inline(_variants(F.col("words"))))
+    # Where the first half is shared, the differing word is in the second, and the other way round.
+    possible = (halves.join(shared.select("half"), "half").groupBy("line")
+                .agg(F.max(F.col("side") % 2 == 0).alias("in_second"), F.max(F.col("side") % 2 == 1).alias("in_first"))
+                .join(distinct.select("line", "first"), "line"))
+    wanted = stored(possible.groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("first.line_no", "line", "in_first", "in_second")).alias("wanted")), "lines")
+    texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id")
+                   .select("doc_id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("at"))
+                   .select("at.line", F.struct("doc_id", "at.line_no").alias("first"), "at.in_first", "at.in_second",
+                           _line_words(F.get("all", F.col("at.line_no"))).alias("words"))
+                   .where(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]), "lines")
+
+    start = F.when(F.col("in_first"), 0).otherwise(F.floor((F.size("words") - 1) / 2).cast("int"))
+    end = F.when(F.col("in_second"), F.size("words") - 1).otherwise(F.floor(F.size("words") / 2).cast("int"))
+    variants = texts.select("line", "first", F.inline(_variants(F.col("words"), start, end)))
     owners = variants.groupBy("variant").agg(*(
         F.min(F.when(F.col("kind") == kind, F.struct("first", "line"))).alias(f"owner_{kind}") for kind in range(3)))
     partner = F.when(F.col("kind") == 0, F.col("owner_1")).when(F.col("kind") == 1, F.col("owner_0")).otherwise(F.col("owner_2"))

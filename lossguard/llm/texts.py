@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossguard.session import new_work_dir
+
 SPACES = r"[\x20\x09-\x0D]+"
 NO_SPACES = r"[^\x20\x09-\x0D]+"
 
@@ -41,3 +43,14 @@ def replace_text(docs: DataFrame, text: Column) -> DataFrame:
     """Give documents a new text and bring their length column, if any, up to date."""
     docs = docs.withColumn("text", text)
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a table in the shared folder and read it from there.
+
+    For larger intermediate tables: columns that a later step doesn't need are
+    not read, and the planner knows the table's size.
+    """
+    target = f"{new_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
