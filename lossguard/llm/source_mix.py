@@ -131,7 +131,7 @@ def apply_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     """
     mixed = (mix_sources(docs, seed=seed).where("taken > 0")
              .groupBy(F.col("doc_id").alias("mixed_id"), F.col("text_hash").alias("mixed_text"))
-             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("copies")))
+             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("mix_copies")))
     joined = docs.join(mixed, (docs["doc_id"].eqNullSafe(F.col("mixed_id")))
                        & (F.xxhash64(docs["text"]) == F.col("mixed_text")))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return joined.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns)
