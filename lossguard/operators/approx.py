@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lossguard.functions.times import utc_day
 from lossguard.operators.checks import check_lateness
 
-# Relative standard error of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2^14 registers: a relative standard error below 1%, and small counts are exact.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 1000
 
@@ -24,7 +24,7 @@ def players_by_provider_day(ledger: DataFrame) -> DataFrame:
         .groupBy("provider_id", utc_day(F.col("result_date")).alias("result_day"))
         .agg(
             F.count(F.lit(1)).alias("round_count"),
-            F.approx_count_distinct("individual_tax_number", DISTINCT_RSD).cast("double")
+            F.hll_sketch_estimate(F.hll_sketch_agg("individual_tax_number", SKETCH_BITS)).cast("double")
             .alias("player_estimate"),
         )
     )

@@ -42,16 +42,19 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("raw_value"),
         F.col("timestamp").alias("message_timestamp"),
         F.col("value").isNull().alias("_null"),
-        F.try_parse_json(F.col("value").cast("string")).alias("_doc"),
+        # The parser ignores text after a value. In an array with a mark behind
+        # it, such text moves or removes the mark.
+        F.md5("value").alias("_mark"),
+        F.try_parse_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit(',"'), F.md5("value"), F.lit('"]'))).alias("_doc"),
     )
     doc = F.col("_doc")
     text = F.col("raw_value")
     fields = parsed.select(
         "topic", "partition", "offset", "message_key", "raw_value", "message_timestamp", "_null",
-        (doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(text)).alias("_object"),
-        F.try_variant_get(doc, "$.checkDateTime", "variant").alias("_time_field"),
-        F.try_variant_get(doc, "$.checkDateTime", "string").alias("_time_text"),
-        F.try_variant_get(doc, "$.individualTaxNumber", "string").alias("_tax"),
+        (F.coalesce(F.try_variant_get(doc, "$[1]", "string") == F.col("_mark"), F.lit(False)) & text.rlike(r"^[ \t\r\n]*\{") & F.is_valid_utf8(text)).alias("_object"),
+        F.try_variant_get(doc, "$[0].checkDateTime", "variant").alias("_time_field"),
+        F.try_variant_get(doc, "$[0].checkDateTime", "string").alias("_time_text"),
+        F.try_variant_get(doc, "$[0].individualTaxNumber", "string").alias("_tax"),
     )
     timed = fields.withColumn("_time", parse_check_time(F.col("_time_text")))
     time_field = F.col("_time_field")

@@ -9,10 +9,6 @@ from lossguard.functions.money import breaches, round_away_from_zero
 from lossguard.functions.times import minus_seconds
 from lossguard.operators.running import running_totals_at
 
-# provider_thresholds is a short list of game providers; more rows than
-# this means the table is not what the job expects.
-MAX_PROVIDERS = 100_000
-
 
 def active_thresholds(providers: DataFrame) -> DataFrame:
     return providers.where(F.col("window_seconds").isNotNull() & F.col("loss_threshold").isNotNull()) \
@@ -24,16 +20,12 @@ def provider_loss_alerts(latest: DataFrame, ledger: DataFrame, providers: DataFr
 
     Each check is paired only with the providers its person actually played
     (an equi-join through the person's distinct providers), never with the
-    whole provider list. The provider list is broadcast after its size is
-    checked.
+    whole provider list.
     """
     thresholds = active_thresholds(providers)
-    n = thresholds.count()
-    if n > MAX_PROVIDERS:
-        raise ValueError(f"provider_thresholds has {n} usable rows, more than {MAX_PROVIDERS}")
     played = ledger.where(F.col("provider_id").isNotNull()).select(
         "individual_tax_number", "provider_id").distinct()
-    played = played.join(F.broadcast(thresholds), "provider_id")
+    played = played.join(thresholds, "provider_id")
     checks = latest.where(F.col("individual_tax_number").isNotNull()).select(
         "individual_tax_number", "message_key", "check_date_time")
     probes = checks.join(played, "individual_tax_number").select(

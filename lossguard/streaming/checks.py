@@ -24,7 +24,6 @@ from lossguard.sources.writers import BatchTable
 @dataclass
 class CheckDecoderStream:
     work_dir: str
-    dedup_delay: str = "1 hour"
 
     @property
     def checkpoint_path(self) -> str:
@@ -52,8 +51,7 @@ class CheckDecoderStream:
             batch.unpersist()
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
-        deduped = classify_for_stream(messages).withWatermark(
-            "message_timestamp", self.dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+        deduped = classify_for_stream(messages).dropDuplicates(POSITION)
         writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_path)
         if trigger:
             writer = writer.trigger(**trigger)

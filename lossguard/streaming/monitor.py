@@ -63,7 +63,6 @@ class LossMonitorStream:
     policy: LossPolicy = field(default_factory=LossPolicy)
     batch_seconds: int = BATCH_INTERVAL_SECONDS
     strict: bool = False
-    dedup_delay: str = "1 hour"
 
     @property
     def checkpoint_path(self) -> str:
@@ -130,11 +129,11 @@ class LossMonitorStream:
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
         """Start the query on a stream of raw check messages (``trigger`` as in ``DataStreamWriter.trigger``).
 
-        Messages are decoded before the de-duplication state, so the state
-        keeps small decoded rows; ``process`` receives decoded batches.
+        The state that removes copies keeps every topic position for good: with
+        a time limit, a partition that lags behind the others would lose its
+        messages. ``process`` receives decoded batches.
         """
-        deduped = classify_for_stream(messages).withWatermark(
-            "message_timestamp", self.dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+        deduped = classify_for_stream(messages).dropDuplicates(POSITION)
         writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint_path)
         if trigger:
             writer = writer.trigger(**trigger)

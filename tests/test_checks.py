@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from builders import DAY, message, messages
 
+from lossguard.operators.checks import classify_messages
 from lossguard.operators import checks as C
 
 
@@ -100,3 +101,14 @@ def test_key_payload_mismatches(spark):
             message(None, None, key="B", offset=4, raw='{"checkDateTime":"2024-01-02 10:00:00"}')]
     kinds = sorted((r.offset, r.kind) for r in C.key_payload_mismatches(messages(spark, rows)).collect())
     assert kinds == [(2, "null_key"), (3, "different"), (4, "null_tax")]
+
+
+def test_text_after_the_object_or_the_time_is_rejected(spark):
+    # Message values made up for the test.
+    good = '{"individualTaxNumber": "0000000001", "checkDateTime": "2025-03-01 10:00:00"}'
+    values = [good, f" {good} ", f"{good} trailing", good + good, f"{good},{good}", good + "]", f"[{good}]",
+              good.replace('00"}', '00\\n"}')]
+    rows = [("t", 0, i, None, value.encode(), dt.datetime(2025, 3, 1)) for i, value in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    valid = classify_messages(messages).where("valid").select("offset").collect()
+    assert sorted(r.offset for r in valid) == [0, 1]
