@@ -3,8 +3,9 @@
 Documents with the same set of 5-grams (shingles) count as one set, so copies
 cost nothing. The join is size-aware:
 
-* Small sets list every pair out of their rarest shingles; two similar sets
-  share such a pair, and unrelated sets hardly ever do.
+* Small sets list pairs of shared shingles that stand close together when the
+  rarest comes first; two similar sets share such a pair, and unrelated sets
+  hardly ever do.
 * For large sets the pairs would be too many. They enter the inverted lists of
   their rarest shingles instead.
 * The size at which one gives way to the other is the one that makes the fewest
@@ -69,10 +70,22 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
             .withColumn("need", need.cast("int")).where(F.size("rare") >= F.col("need")))
 
 
+def _reach() -> Column:
+    """How far apart two shingles of a listed pair stand in ``rare``.
+
+    Similar sets have ``need`` shingles in common, in the same order, and only
+    the others, ``free`` of them, can stand in between. So fewer than half of
+    the gaps between common neighbours are wider than this in either set, and
+    at least one gap is narrow enough in both.
+    """
+    free = F.size("rare") - F.col("need")
+    return (F.floor(free / F.greatest(F.floor(F.col("need") / 2), F.lit(1))) + 1).cast("int")
+
+
 def _pair_limit(possible: DataFrame) -> int:
     """The set size up to which listing pairs makes fewer entries than scanning lists."""
     free = F.size("rare") - F.col("need")
-    pairs = (free + 2) * (free + 1) / 2
+    pairs = _reach() * F.size("rare") - _reach() * (_reach() + 1) / 2
     scanned = F.aggregate(F.slice("rare", F.lit(1), free + 1), F.lit(0).cast("long"), lambda acc, s: acc + s["sets"])
     costs = (possible.groupBy(F.least("n_shingles", F.lit(1000)).alias("size"))
              .agg(F.sum(pairs - scanned).alias("extra")).orderBy("size").collect())
@@ -86,9 +99,8 @@ def _neighbourhoods(possible: DataFrame, pair_limit: int) -> DataFrame:
     free = F.size("rare") - F.col("need")
     # A similar partner of a small set can be larger by this much.
     small = possible.where(F.col("n_shingles") * SIMILAR_PERCENT <= pair_limit * 100)
-    rare = F.slice("rare", F.lit(1), free + 2)
-    pairs = F.flatten(F.transform(rare, lambda x, i: F.transform(
-        F.slice(rare, i + 2, F.size(rare)), lambda y: F.xxhash64(x["shingle"], y["shingle"]))))
+    pairs = F.flatten(F.transform("rare", lambda x, i: F.transform(
+        F.slice("rare", i + 2, _reach()), lambda y: F.xxhash64(x["shingle"], y["shingle"]))))
     keys = small.select("node", F.explode(pairs).alias("key")).union(
         possible.where(F.col("n_shingles") > pair_limit).select(
             "node", F.explode(F.slice("rare", F.lit(1), free + 1)["shingle"]).alias("key")))
