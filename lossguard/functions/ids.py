@@ -2,7 +2,7 @@
 
 An alert id must be the same in the alert history and in the published
 message, and a retried batch must reproduce it. It is therefore derived from
-the identity of the check (run, batch and message key) rather than drawn at
+the identity of the check (run, batch, message key, person and time) rather than drawn at
 random, and shaped as an RFC 9562 version-8 UUID.
 """
 

@@ -97,12 +97,17 @@ def evaluate_checks(cutoffs: DataFrame, ledger: DataFrame, policy: LossPolicy =
 
 
 def alert_rows(evaluated: DataFrame, run_id: str, batch_col: str | None = None) -> DataFrame:
-    """Alerts of the breaching checks, with ids derived from run, batch and message key."""
+    """Alerts of the breaching checks, with ids derived from run, batch and the check itself.
+
+    The check's person and time keep the ids of one key's alerts apart when a
+    run is repeated on later checks.
+    """
     batch = F.col(batch_col) if batch_col else F.lit(None).cast("timestamp")
     alerts = evaluated.where(F.col("breach")).select(
         *([batch_col] if batch_col else []),
         "message_key", TAX, "check_date_time",
         F.col("net_amount").alias("amount"), "from_date_time", "to_date_time",
-        uuid_from(F.lit(run_id), batch, F.col("message_key")).alias("event_id"),
+        uuid_from(F.lit(run_id), batch, F.col("message_key"), F.col(TAX),
+                  F.unix_micros("check_date_time")).alias("event_id"),
     )
     return alerts

@@ -75,17 +75,17 @@ def evaluate_batches(batch_checks: DataFrame, limits: DataFrame, history: DataFr
     return alert_rows(chosen, run_id, BATCH).select(*BATCH_ALERT_COLUMNS)
 
 
-def rounds_after(ledger: DataFrame, lower) -> DataFrame:
+def rounds_after(ledger: DataFrame, lower: int | None) -> DataFrame:
     """Ledger rows that can count for cutoffs at or after ``lower`` (all rows when None).
 
-    ``lower`` is a literal, so the filter reaches the parquet scan and skips
+    ``lower`` is in microseconds since 1970. It is a literal, so the filter reaches the parquet scan and skips
     files and row groups that end before it.
     """
-    return ledger if lower is None else ledger.where(F.col("result_date") > F.lit(lower))
+    return ledger if lower is None else ledger.where(F.col("result_date") > F.timestamp_micros(F.lit(lower)))
 
 
-def earliest_cutoff(checks: DataFrame, policy: LossPolicy = LossPolicy()):
-    """A time no later than any cutoff of these checks (with limits resolved), or None.
+def earliest_cutoff(checks: DataFrame, policy: LossPolicy = LossPolicy()) -> int | None:
+    """A time (microseconds since 1970) no later than any cutoff of these checks (with limits resolved), or None.
 
     A cutoff is never earlier than the check time minus its window (the last
     alert can only move it forward; truncation moves it back by less than a
@@ -93,4 +93,4 @@ def earliest_cutoff(checks: DataFrame, policy: LossPolicy = LossPolicy()):
     """
     hours = F.coalesce(F.col("window_hours"), F.lit(policy.default_window_hours))
     bound = minus_seconds(minus_hours(F.col("check_date_time"), hours), F.lit(1))
-    return checks.agg(F.min(bound)).first()[0]
+    return checks.agg(F.unix_micros(F.min(bound))).first()[0]

@@ -66,13 +66,17 @@ def trailing_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = L
                              restrict_to_probe_keys=False)
 
 
-def first_breach_times(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
-    """First round time at which each person's trailing net loss exceeds their limit."""
+def _breaching_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy) -> DataFrame:
+    """Round times ``d`` at which a person's trailing net loss exceeds their limit."""
     looked = trailing_points(ledger, limits, policy)
     net = round_away_from_zero(F.col("d_sum") - F.col("lo_sum"))
-    breached = looked.select(TAX, "d", "loss_limit", "window_hours", net.alias("net")).where(
+    return looked.select(TAX, "d", "loss_limit", "window_hours", net.alias("net")).where(
         breaches(F.col("net"), F.col("loss_limit")))
-    first = breached.groupBy(TAX).agg(
+
+
+def first_breach_times(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
+    """First round time at which each person's trailing net loss exceeds their limit."""
+    first = _breaching_points(ledger, limits, policy).groupBy(TAX).agg(
         F.min_by(F.struct("d", "net", "loss_limit", "window_hours"), F.col("d")).alias("f"))
     return first.select(
         TAX, F.col("f.d").alias("first_breach_at"), F.col("f.net").alias("trailing_net"),
@@ -190,7 +194,6 @@ def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPol
     ``partitions`` fixes the number of scan tasks; by default it follows the
     number of round times, about ``POINTS_PER_TASK`` per task.
     """
-    spark = ledger.sparkSession
     looked = trailing_points(ledger, limits, policy, summed_only=True)
     points = looked.select(
         TAX, _micros("d").alias("d_us"),
@@ -202,8 +205,7 @@ def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPol
     # Written once: the range partitioner samples it and the scan reads it.
     points = materialize(points)
     if partitions is None:
-        cap = 20 * spark.sparkContext.defaultParallelism
-        partitions = max(1, min(cap, -(-points.count() // POINTS_PER_TASK)))
+        partitions = max(1, -(-points.count() // POINTS_PER_TASK))
     ordered = materialize(points.repartitionByRange(partitions, TAX, "d_us").sortWithinPartitions(TAX, "d_us"))
     ordered = ordered.withColumn("pid", F.spark_partition_id())
 
@@ -251,14 +253,18 @@ def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPol
 
 def unchecked_breaches(ledger: DataFrame, limits: DataFrame, checks: DataFrame,
                        policy: LossPolicy = LossPolicy()) -> DataFrame:
-    """Persons whose trailing loss crossed their limit with no check requested at or after it.
+    """Persons over their loss limit as of a round that ended after their last check.
 
-    The monitor only decides when a check is requested; these persons were
-    over their limit as of some round and were never checked afterwards, so
-    no alert could be raised for them. ``checks`` are decoded check requests.
+    The monitor only decides when a check is requested, so no alert could be
+    raised for such a round, whether the person was within the limit at the
+    last check or over it already. ``first_breach_at`` is the first such round.
+    Persons who were never checked count from their first breach. ``checks``
+    are decoded check requests.
     """
     last_check = checks.where(F.col(TAX).isNotNull()).groupBy(TAX).agg(
         F.max("check_date_time").alias("last_check_at"))
-    return first_breach_times(ledger, limits, policy).join(last_check, TAX, "left").where(
-        F.col("last_check_at").isNull() | (F.col("last_check_at") < F.col("first_breach_at"))
-    ).select(TAX, "first_breach_at", "trailing_net", "loss_limit", "last_check_at")
+    missed = _breaching_points(ledger, limits, policy).join(last_check, TAX, "left").where(
+        F.col("last_check_at").isNull() | (F.col("d") > F.col("last_check_at")))
+    first = missed.groupBy(TAX).agg(F.min_by(F.struct("d", "net", "loss_limit", "last_check_at"), "d").alias("f"))
+    return first.select(TAX, F.col("f.d").alias("first_breach_at"), F.col("f.net").alias("trailing_net"),
+                        "f.loss_limit", "f.last_check_at")

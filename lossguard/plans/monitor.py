@@ -16,7 +16,8 @@ from lossguard.operators import checks as check_ops
 from lossguard.operators import history as history_ops
 from lossguard.operators import limits as limit_ops
 from lossguard.operators.evaluate import ALERT_COLUMNS, alert_rows, check_cutoffs as cutoffs_op, evaluate_checks
-from lossguard.session import use_utc
+from lossguard.operators.feedback import earliest_cutoff, rounds_after
+from lossguard.session import materialize, use_utc
 from lossguard.sources.tables import MonitorTables
 
 BATCH_RUN_ID = "batch"
@@ -36,7 +37,13 @@ def _cutoffs(t: MonitorTables, policy: LossPolicy) -> DataFrame:
 
 
 def _evaluated(t: MonitorTables, policy: LossPolicy) -> DataFrame:
-    return evaluate_checks(_cutoffs(t, policy), t.ledger, policy)
+    return _evaluate(_cutoffs(t, policy), t, policy)
+
+
+def _evaluate(cutoffs: DataFrame, t: MonitorTables, policy: LossPolicy) -> DataFrame:
+    """Decide the checks; the ledger is read only after their earliest cutoff."""
+    cutoffs = materialize(cutoffs)
+    return evaluate_checks(cutoffs, rounds_after(t.ledger, earliest_cutoff(cutoffs, policy)), policy)
 
 
 def decide_loss_alerts(t: MonitorTables, policy: LossPolicy = LossPolicy(),
@@ -154,9 +161,8 @@ def check_evaluations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit row for every latest check, including checks without a tax number."""
     t = _tables(spark, base_dir)
     policy = LossPolicy()
-    effective = _effective(t, policy)
-    decided = evaluate_checks(
-        cutoffs_op(effective, history_ops.last_alert_ends(t.history), policy), t.ledger, policy)
+    effective = materialize(_effective(t, policy))
+    decided = _evaluate(cutoffs_op(effective, history_ops.last_alert_ends(t.history), policy), t, policy)
     columns = ["message_key", "individual_tax_number", "check_date_time", "loss_limit",
                "window_hours", "cutoff", "round_count", "net_amount", "breach"]
     without_tax = effective.where(F.col("individual_tax_number").isNull()).select(

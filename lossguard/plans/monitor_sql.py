@@ -127,7 +127,8 @@ evaluated AS (
       ON c.message_key IS NOT DISTINCT FROM p.message_key
 ),
 hashed AS (
-    SELECT *, md5(concat_ws(chr(31), 'v{run_id}', 'n', coalesce('v' || message_key, 'n'))) AS h
+    SELECT *, md5(concat_ws(chr(31), 'v{run_id}', 'n', coalesce('v' || message_key, 'n'),
+                            'v' || individual_tax_number, 'v' || epoch_us(check_date_time))) AS h
     FROM evaluated WHERE breach
 ),
 alerts AS (
@@ -323,7 +324,8 @@ chosen AS (
 ),
 hashed AS (
     SELECT *, md5(concat_ws(chr(31), 'v{run_id}', 'v' || CAST(batch_start AS VARCHAR),
-                            coalesce('v' || message_key, 'n'))) AS h
+                            coalesce('v' || message_key, 'n'), 'v' || individual_tax_number,
+                            'v' || epoch_us(check_date_time))) AS h
     FROM chosen
 )
 SELECT batch_start, message_key, individual_tax_number, check_date_time, amount, from_date_time,

@@ -181,6 +181,6 @@ def continuous_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unchecked_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Persons over their loss limit as of some round who never requested a check afterwards."""
+    """Persons over their loss limit as of a round that ended after their last check."""
     t = _tables(spark, base_dir)
     return trailing.unchecked_breaches(t.ledger, t.limits, decoded_checks(t.messages))

@@ -273,6 +273,7 @@ last_check AS (
     SELECT individual_tax_number, max(check_date_time) AS last_check_at
     FROM decoded WHERE individual_tax_number IS NOT NULL GROUP BY 1
 )
-SELECT b.individual_tax_number, b.first_breach_at, b.trailing_net, b.loss_limit, c.last_check_at
-FROM first_breach b LEFT JOIN last_check c ON c.individual_tax_number = b.individual_tax_number
-WHERE c.last_check_at IS NULL OR c.last_check_at < b.first_breach_at"""
+SELECT b.individual_tax_number, b.d AS first_breach_at, b.net AS trailing_net, b.loss_limit, c.last_check_at
+FROM rounded b LEFT JOIN last_check c ON c.individual_tax_number = b.individual_tax_number
+WHERE b.net < 0 AND abs(b.net) > b.loss_limit AND (c.last_check_at IS NULL OR b.d > c.last_check_at)
+QUALIFY row_number() OVER (PARTITION BY b.individual_tax_number ORDER BY b.d) = 1"""

@@ -14,21 +14,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A parquet file is split by row group, so a small table written as one
-    row group is read by one task. Costly per-row work after the scan (JSON
-    parsing of check messages) then runs in one task; hashing the rows on
-    ``cols`` spreads it, and adaptive execution picks the number of tasks.
-    Scans that already have enough splits are returned unchanged, so large
-    inputs pay no shuffle.
-    """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(*cols)
-    return df
-
-
 @dataclass(frozen=True)
 class MonitorTables:
     """The monitor's inputs, opened lazily from one folder."""
@@ -41,7 +26,12 @@ class MonitorTables:
 
     @property
     def messages(self) -> DataFrame:
-        return spread(self._read("loss_check_messages"), "partition", "offset")
+        """Check messages, dealt by position.
+
+        Removing copies of a position needs this shuffle anyway; placed before
+        the decoding, it also spreads the JSON work of a file that is read by one task.
+        """
+        return self._read("loss_check_messages").repartition("partition", "offset")
 
     @property
     def ledger(self) -> DataFrame:

@@ -8,12 +8,14 @@ Every micro-batch of check messages is handled by one ``foreachBatch`` call:
 3. the checks are decided against the limits, the ledger and the alert
    history, which is the stored history plus the alerts of all earlier
    batches of this stream (see ``operators.feedback``);
-4. the alerts are written to the stream's alert history, then published.
-
-Outputs are written per micro-batch as new attempts of batch tables, and a
-batch's alerts are committed only after publishing, so a retried batch
-writes the same alerts with the same ids and the history sees them once; a
-finished batch is never redone. Limits, ledger and history are re-opened for
+4. the alerts are committed to the stream's alert history, then published
+   from there.
+
+Outputs are written per micro-batch as new attempts of batch tables. A batch
+that fails before its alerts are committed is decided again; one that fails
+while publishing publishes the stored alerts again and decides nothing, so
+history and messages always hold the same alerts. A published batch is never
+redone. Limits, ledger and history are re-opened for
 every batch, so the stream sees the tables as they are when the batch runs.
 A micro-batch may hold several arrival batches (after a pause or on a
 restart); they are decided in order within the one plan.
@@ -74,6 +76,10 @@ class LossMonitorStream:
     def _quarantine(self, spark: SparkSession) -> BatchTable:
         return BatchTable(spark, f"{self.work_dir}/quarantine", REJECTED_CHECKS, "batch_id")
 
+    def _published(self, spark: SparkSession) -> BatchTable:
+        """Commit log of the micro-batches whose alerts are out; it holds no rows."""
+        return BatchTable(spark, f"{self.work_dir}/published", ALERT_ROWS, "batch_id")
+
     def stored_alerts(self, spark: SparkSession) -> DataFrame:
         """Every alert the stream has stored (committed), with its micro-batch id."""
         return self._alerts(spark).read()
@@ -92,19 +98,23 @@ class LossMonitorStream:
         """Handle one micro-batch of decoded messages (``classify_for_stream`` rows)."""
         spark = batch.sparkSession
         use_utc(spark)
-        alerts = self._alerts(spark)
-        if alerts.done(batch_id):
+        alerts, published = self._alerts(spark), self._published(spark)
+        if published.done(batch_id):
             return
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():  # a batch that only advances the watermark
-                alerts.commit(uuid.uuid4().hex, [batch_id])
-                return
-            self._decide_and_publish(batch, batch_id, alerts)
-        finally:
-            batch.unpersist()
-
-    def _decide_and_publish(self, batch: DataFrame, batch_id: int, alert_table: BatchTable) -> None:
+        if not alerts.done(batch_id):
+            batch = batch.persist()
+            try:
+                if batch.isEmpty():
+                    published.commit(uuid.uuid4().hex, [batch_id])
+                    return
+                self._decide(batch, batch_id, alerts)
+            finally:
+                batch.unpersist()
+        stored = alerts.read().where(F.col("batch_id") == batch_id)
+        self.sink.publish(alert_messages(stored), batch_id)
+        published.commit(uuid.uuid4().hex, [batch_id])
+
+    def _decide(self, batch: DataFrame, batch_id: int, alert_table: BatchTable) -> None:
         spark = batch.sparkSession
         rejected = batch.where(~F.col("valid")).select(*REJECTED_CHECKS.fieldNames()).dropDuplicates(POSITION)
         first = rejected.first()
@@ -121,9 +131,7 @@ class LossMonitorStream:
         limits = self.tables.limits.join(persons, "individual_tax_number", "left_semi")
         history = self.history(spark, batch_id).join(persons, "individual_tax_number", "left_semi")
         decided = evaluate_batches(checks, limits, history, self.tables.ledger, self.stream_id, self.policy)
-        attempt = alert_table.write(decided, batch_id)
-        self.sink.publish(alert_messages(alert_table.attempt(attempt)), batch_id)
-        alert_table.commit(attempt, [batch_id])
+        alert_table.commit(alert_table.write(decided, batch_id), [batch_id])
         checks.unpersist()
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:

@@ -104,28 +104,28 @@ class _FailingSink(MessageSink):
         raise RuntimeError("broker unavailable")
 
 
-def test_retried_batch_keeps_its_alerts_and_ids(spark, scratch_dir):
-    t = MonitorTables(spark, data_dir("sf0.001"))
-    work = os.path.join(scratch_dir, "monitor")
-    batch = classify_for_stream(t.messages)
-    failing = LossMonitorStream(t, work, _FailingSink(), "retry")
+def test_failed_publish_is_retried_from_the_stored_alerts(spark, scratch_dir):
+    from builders import at, history, ledger, limits, message, messages
+
+    class Tables:
+        def __init__(self, rounds):
+            self.spark, self.ledger = spark, ledger(spark, rounds)
+            self.limits, self.history = limits(spark, [("0000000042", 100.0, 5)]), history(spark, [])
+
+    batch = classify_for_stream(messages(spark, [message("0000000042", "2024-01-02 20:00:00")]))
+    work, lost = os.path.join(scratch_dir, "monitor"), ("0000000042", at("19:00:00"), "-150.00")
+    failing = LossMonitorStream(Tables([lost]), work, _FailingSink(), "retry")
     with pytest.raises(RuntimeError):
         failing.process(batch, 0)
-    # the failed attempt wrote its alerts but never committed them: nobody sees them
-    assert failing.stored_alerts(spark).count() == 0
-    ok = LossMonitorStream(t, work, FileMessageSink(os.path.join(scratch_dir, "out")), "retry")
-    ok.process(batch, 0)
-    after = sorted((r.event_id, r.amount) for r in ok.stored_alerts(spark).collect())
-    assert after
-    # an independent run of the same batch gives the same alerts and ids
-    fresh = LossMonitorStream(t, os.path.join(scratch_dir, "fresh"),
-                              FileMessageSink(os.path.join(scratch_dir, "out2")), "retry")
-    fresh.process(batch, 0)
-    assert sorted((r.event_id, r.amount) for r in fresh.stored_alerts(spark).collect()) == after
-    history_rows = ok.history(spark).count()
-    ok.process(batch, 0)  # a finished batch is not redone
-    assert ok.history(spark).count() == history_rows
-    assert sorted((r.event_id, r.amount) for r in ok.stored_alerts(spark).collect()) == after
+    stored = failing.stored_alerts(spark).collect()
+    assert [str(r.amount) for r in stored] == ["-150.00"]
+    # A win that arrives before the retry must not change what is already in the history.
+    out = FileMessageSink(os.path.join(scratch_dir, "out"))
+    retry = LossMonitorStream(Tables([lost, ("0000000042", at("19:30:00"), "500.00")]), work, out, "retry")
+    retry.process(batch, 0)
+    retry.process(batch, 0)  # a published batch is not redone
+    assert retry.stored_alerts(spark).collect() == stored
+    assert [r.event_id for r in out.read(spark).collect()] == [r.event_id for r in stored]
 
 
 @pytest.mark.parametrize("policy", [{"always_reset": True}, {"exact_cutoff": True},

@@ -8,6 +8,7 @@ import pytest
 from support import data_dir
 
 from lossguard.operators.alerts import alert_messages, alert_messages_with_headers, history_rows
+from lossguard.operators.evaluate import alert_rows
 from lossguard.plans import monitor, reports
 from lossguard.sources.tables import MonitorTables
 
@@ -83,3 +84,11 @@ def test_risk_bands_predict_next_day_alerts_on_held_out_days(spark):
     low_rate = counts["low"][0] / counts["low"][1]
     other_rate = counts["other"][0] / counts["other"][1]
     assert other_rate > 2 * low_rate
+
+
+def test_alerts_of_one_key_on_two_days_have_different_ids(spark):
+    day = alert_rows(spark.sql("""
+        SELECT 'k' AS message_key, '1' AS individual_tax_number, t AS check_date_time, -5.00 AS net_amount,
+               t AS from_date_time, t AS to_date_time, true AS breach
+        FROM VALUES (TIMESTAMP'2024-01-02 10:00:00'), (TIMESTAMP'2024-01-03 10:00:00') AS days(t)"""), "batch")
+    assert day.select("event_id").distinct().count() == 2

@@ -2,6 +2,7 @@
 
 import pytest
 import rule_model as rm
+from builders import at, ledger, limits
 from support import data_dir
 
 from lossguard.operators import trailing
@@ -43,3 +44,14 @@ def test_continuous_alerts_carry_state_across_arrow_batches(spark, odd):
     finally:
         spark.conf.set(key, previous)
     assert sorted(got) == sorted(expected)
+
+
+def test_breach_after_the_last_check_is_unchecked_even_if_an_earlier_one_was_checked(spark):
+    rounds = ledger(spark, [("1", at("01:00:00"), "-150"), ("1", at("02:00:00"), "200"), ("1", at("09:00:00"), "-170"),
+                            ("2", at("01:00:00"), "-150"), ("3", at("01:00:00"), "-150")])
+    checks = spark.createDataFrame([("1", at("01:30:00")), ("2", at("01:00:00"))],
+                                   "individual_tax_number string, check_date_time timestamp")
+    rules = limits(spark, [(person, 100.0, 2) for person in "123"])
+    got = trailing.unchecked_breaches(rounds, rules, checks).collect()
+    assert sorted((r[0], r.first_breach_at, r.last_check_at) for r in got) == [
+        ("1", at("09:00:00"), at("01:30:00")), ("3", at("01:00:00"), None)]
