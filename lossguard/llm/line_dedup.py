@@ -7,8 +7,8 @@ and lines with an equal variant match. Variants are hashes, each worked out in
 constant time from the hash of the whole line.
 
 Variants of every line would outgrow the corpus, so they are made only where a
-partner is possible: when one word differs, the first half of the line or the
-second is the same in both, so lines that share no half with another are out.
+partner is possible: when one word differs, the first words of the line or the
+last are the same in both, so lines that share neither end with another are out.
 A variant belongs to its earliest line, and a line with an earlier owner goes.
 That takes one aggregate and no pairs, however many lines are alike.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossguard.llm.texts import let, replace_text, stored
+from lossguard.llm.texts import let, replace_text, split_by_id, stored
 
 #: Shorter lines ("Yes.", a closing bracket) repeat for good reasons and stay.
 MIN_WORDS = 8
@@ -37,19 +37,29 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
 
 
-def _halves(w: Column) -> Column:
-    """Hashes of the halves by which lines with one differing word find each other.
+def _shared_part(length: Column) -> Column:
+    """Words at each end by which lines of about this length find each other: at most half of them.
 
-    Cutting is by the length of the shorter line, which may be this line's
-    length or one less; each half carries that length and its side.
+    Half the length is cut to its two leading binary digits, so neighbouring lengths mostly get the same number.
     """
-    keys = []
-    for shorter in (F.size(w), F.size(w) - 1):
-        half = F.floor(shorter / 2).cast("int")
-        rest = shorter - half
-        keys.append(F.xxhash64(shorter, F.lit(0), F.slice(w, F.lit(1), half)))
-        keys.append(F.xxhash64(shorter, F.lit(1), F.slice(w, F.size(w) - rest + 1, rest)))
-    return F.array(*keys)
+    half = F.greatest(F.floor(length / 2), F.lit(1)).cast("int")
+    low_digits = F.greatest(F.length(F.bin(half)) - 2, F.lit(0))
+    step = F.pow(F.lit(2), low_digits).cast("int")
+    return (half - half % step).cast("int")
+
+
+def _ends(w: Column) -> Column:
+    """Hashes of the line's first words and of its last words, in turn.
+
+    A line with one word more than its partner may have longer ends than the
+    other; it then gives the shorter ones as well.
+    """
+    def ends(n: Column) -> Column:
+        return F.array(F.xxhash64(n, F.lit(0), F.slice(w, F.lit(1), n)),
+                       F.xxhash64(n, F.lit(1), F.slice(w, F.size(w) - n + 1, n)))
+
+    own, shorter = _shared_part(F.size(w)), _shared_part(F.size(w) - 1)
+    return F.when(own == shorter, ends(own)).otherwise(F.concat(ends(own), ends(shorter)))
 
 
 def _variants(w: Column, start: Column, end: Column) -> Column:
@@ -103,26 +113,28 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = (_lines(docs).select("doc_id", "line_no", _line_words(F.col("text")).alias("words"))
              .where(F.size("words") >= min_words))
     seen = stored(lines.select("doc_id", "line_no", F.xxhash64("words").alias("line"),
-                               _halves(F.col("words")).alias("halves")), "lines")
+                               _ends(F.col("words")).alias("ends")), "lines")
     place = F.struct("doc_id", "line_no")
-    distinct = stored(seen.groupBy("line").agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "lines")
+    distinct = stored(seen.groupBy("line").agg(F.min(place).alias("first"), F.first("ends").alias("ends")), "lines")
 
-    halves = distinct.select("line", F.posexplode("halves").alias("side", "half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    # Where the first half is shared, the differing word is in the second, and the other way round.
-    possible = (halves.join(shared.select("half"), "half").groupBy("line")
-                .agg(F.max(F.col("side") % 2 == 0).alias("in_second"), F.max(F.col("side") % 2 == 1).alias("in_first"))
+    ends = distinct.select("line", F.posexplode("ends").alias("side", "end"))
+    shared = ends.groupBy("end").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
+    # Where the first words are shared, the differing word is further back, and the other way round.
+    possible = (ends.join(shared.select("end"), "end").groupBy("line")
+                .agg(F.max(F.col("side") % 2 == 0).alias("same_start"), F.max(F.col("side") % 2 == 1).alias("same_end"))
                 .join(distinct.select("line", "first"), "line"))
     wanted = stored(possible.groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("first.line_no", "line", "in_first", "in_second")).alias("wanted")), "lines")
-    texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id")
+        F.collect_list(F.struct("first.line_no", "line", "same_start", "same_end")).alias("wanted")), "lines")
+    likely, _ = split_by_id(docs.select("doc_id", "text"), wanted)
+    texts = stored(likely.join(wanted, "doc_id")
                    .select("doc_id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("at"))
-                   .select("at.line", F.struct("doc_id", "at.line_no").alias("first"), "at.in_first", "at.in_second",
+                   .select("at.line", F.struct("doc_id", "at.line_no").alias("first"), "at.same_start", "at.same_end",
                            _line_words(F.get("all", F.col("at.line_no"))).alias("words"))
                    .where(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]), "lines")
 
-    start = F.when(F.col("in_first"), 0).otherwise(F.floor((F.size("words") - 1) / 2).cast("int"))
-    end = F.when(F.col("in_second"), F.size("words") - 1).otherwise(F.floor(F.size("words") / 2).cast("int"))
+    least = _shared_part(F.size("words") - 1)
+    start = F.when(F.col("same_end"), 0).otherwise(least)
+    end = F.size("words") - 1 - F.when(F.col("same_start"), 0).otherwise(least)
     variants = texts.select("line", "first", F.inline(_variants(F.col("words"), start, end)))
     owners = variants.groupBy("variant").agg(*(
         F.min(F.when(F.col("kind") == kind, F.struct("first", "line"))).alias(f"owner_{kind}") for kind in range(3)))
@@ -144,11 +156,13 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Every document stays, even one that has lost all its lines. NULL and empty
     texts stay as they are. Extra columns pass through.
     """
-    gone = (repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_from"))
-            .agg(F.collect_set("line_no").alias("gone_lines")))
+    gone = stored(repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_from"))
+                  .agg(F.collect_set("line_no").alias("gone_lines")), "lines")
     left = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda line, i: ~F.array_contains("gone_lines", i)), "\n")
-    joined = docs.join(gone, docs["doc_id"] == F.col("gone_from"), "left").drop("gone_from")
+    likely, others = split_by_id(docs, gone.select(F.col("gone_from").alias("doc_id")))
+    joined = (likely.join(gone, likely["doc_id"] == F.col("gone_from"), "left").drop("gone_from")
+              .unionByName(others.withColumn("gone_lines", F.lit(None).cast("array<int>"))))
     text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(left)
     return (replace_text(joined, text)
             .withColumn("removed_lines", F.coalesce(F.size("gone_lines"), F.lit(0))).drop("gone_lines"))

@@ -16,6 +16,8 @@ from lossguard.session import new_work_dir
 
 SPACES = r"[\x20\x09-\x0D]+"
 NO_SPACES = r"[^\x20\x09-\x0D]+"
+#: Bits of the filter that ``split_by_id`` broadcasts: 16 MB, whatever the number of ids.
+FILTER_BITS = 1 << 27
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,3 +56,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     target = f"{new_work_dir(df.sparkSession, name)}/table"
     df.write.parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose ``doc_id`` may be in ``ids``, and the others, which are not.
+
+    Only the first part's texts need to travel when a few documents are joined.
+    Hashed ids set bits in a filter of fixed size; with far more ids than bits
+    nearly all rows come out in the first part, which costs time alone.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    page, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    pages = stored(ids.groupBy(page.alias("filter_page")).agg(F.bitmap_construct_agg(bit).alias("filter_bits")), "ids")
+    byte = F.conv(F.hex(F.substring("filter_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (docs.join(F.broadcast(pages), page == F.col("filter_page"), "left")
+              .withColumn("is_likely", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))))
+    return tuple(marked.where(rows).select(*(docs[c] for c in docs.columns)) for rows in ("is_likely", "not is_likely"))
