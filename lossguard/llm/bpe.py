@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -48,6 +49,22 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+_LETTERS = {b: c for b, c in byte_letters().items() if chr(b) != c}
+_SPACE = byte_letters()[ord(" ")]
+
+
+def spelled(word: str) -> str:
+    """A word in the vocabulary's letters, one for each of its bytes."""
+    if word.isascii() and word.isprintable():
+        return word.replace(" ", _SPACE)
+    return word.encode("utf-8").decode("latin-1").translate(_LETTERS)
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Encodes texts with a word encoder, remembering each word and each stretch between spaces.
 
@@ -56,7 +73,7 @@ class TextEncoder:
 
     def __init__(self, encode_words: WordEncoder, special: dict[str, int]):
         self._encode_words = encode_words
-        self._special = {text: np.uint32(i).tobytes() for text, i in special.items()}
+        self._special = {text: packed([i]) for text, i in special.items()}
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self._words: dict[str, bytes] = {}
         self._stretches: dict[str, bytes] = {}
@@ -109,8 +126,6 @@ class SpeculativeBpe:
     """The word encoder that proposes, verifies and repairs."""
 
     def __init__(self, spec: dict):
-        letters = byte_letters()
-        self._letters = {b: c for b, c in letters.items() if chr(b) != c}
         self._ids: dict[str, int] = spec["model"]["vocab"]
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self._ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
@@ -120,8 +135,8 @@ class SpeculativeBpe:
         self._verdicts: dict[int, bool] = {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        spelled = [w.encode("utf-8").decode("latin-1").translate(self._letters) for w in words]
-        proposed = [self._propose(w) for w in spelled]
+        letters = [spelled(w) for w in words]
+        proposed = [self._propose(w) for w in letters]
         lengths = np.fromiter(map(len, proposed), dtype=np.int64, count=len(proposed))
         starts = np.cumsum(lengths) - lengths
         left = np.concatenate([np.asarray(p, dtype=np.int64) for p in proposed])
@@ -131,8 +146,7 @@ class SpeculativeBpe:
         pairs, at = np.unique(left * (self._end + 1) + right, return_inverse=True)
         valid = np.fromiter(map(self._fits, pairs.tolist()), dtype=bool, count=len(pairs))[at]
         good = np.logical_and.reduceat(valid, starts)
-        return [np.asarray(p if ok else self._merge(w), dtype="<u4").tobytes()
-                for w, p, ok in zip(spelled, proposed, good.tolist(), strict=True)]
+        return [packed(p if ok else self._merge(w)) for w, p, ok in zip(letters, proposed, good.tolist(), strict=True)]
 
     def _propose(self, word: str) -> list[int]:
         ids, found, start = self._ids, [], 0

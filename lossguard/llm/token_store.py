@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lossguard.llm.bpe import TextEncoder, WordEncoder, byte_letters, special_tokens
+from lossguard.llm.bpe import TextEncoder, WordEncoder, packed, special_tokens, spelled
 
 END_ID = 2
 BLOCK_IDS = 65_536
@@ -37,11 +37,9 @@ _SHARD = ("part int, shard int, n_ids long, doc_ids array<long>, lengths array<l
 def _library_words(path: str) -> WordEncoder:
     """Word encoder that asks the tokenizers library's BPE model."""
     model = Tokenizer.from_file(path).model
-    letters = {b: c for b, c in byte_letters().items() if chr(b) != c}
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array([t.id for t in model.tokenize(w.encode("utf-8").decode("latin-1").translate(letters))],
-                         dtype="<u4").tobytes() for w in words]
+        return [packed([t.id for t in model.tokenize(spelled(w))]) for w in words]
 
     return encode
 
@@ -75,7 +73,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, target: str) -> Non
         with open(tokenizer_path, encoding="utf-8") as file:
             encoder = TextEncoder(_library_words(tokenizer_path), special_tokens(json.load(file)))
         part, shard, held, doc_ids, lengths = TaskContext.get().partitionId(), 0, bytearray(), [], []
-        end = np.uint32(END_ID).tobytes()
+        end = packed([END_ID])
 
         def close() -> pd.DataFrame:
             frame_bytes, data = pack_ids(bytes(held))
