@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -95,20 +95,25 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, target: str) -> Non
     ordered.mapInPandas(pack, _SHARD).write.option("compression", "uncompressed").parquet(target)
 
 
-def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids`` of every stored document.
-
-    ``start`` counts the ids of all documents before it; ``ids`` are
-    little-endian unsigned 32-bit integers.
-    """
-    shards = spark.read.parquet(folder)
+def _shard_starts(shards: DataFrame) -> DataFrame:
+    """``part, shard, shard_start``: how many ids all shards before each one hold."""
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     # One row for each task that wrote the table.
     before = F.sum("part_ids").over(Window.orderBy("part")) - F.col("part_ids")
     inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("shard")) - F.col("n_ids")
-    starts = (shards.select("part", "shard", inside.alias("inside"))
-              .join(parts.select("part", before.alias("before")), "part")
-              .select("part", "shard", (F.col("before") + F.col("inside")).alias("shard_start")))
+    return (shards.select("part", "shard", inside.alias("inside"))
+            .join(parts.select("part", before.alias("before")), "part")
+            .select("part", "shard", (F.col("before") + F.col("inside")).alias("shard_start")))
+
+
+def read_token_shards(spark: SparkSession, folder: str, value: Column | None = None) -> DataFrame:
+    """``doc_id, start, n_tokens`` and ``ids`` of every stored document.
+
+    ``start`` counts the ids of all documents before it; ``ids`` are
+    little-endian unsigned 32-bit integers. A ``value`` made of ``ids`` takes
+    their place where they are read, so the ids themselves don't travel.
+    """
+    shards = spark.read.parquet(folder)
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,13 +123,14 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
                     "part": row.part, "shard": row.shard, "doc_id": row.doc_ids, "offset": ends - row.lengths,
                     "ids": [ids[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), row.lengths.tolist(), strict=True)]})
 
-    return (shards.select("part", "shard", "doc_ids", "lengths", "frame_bytes", "data")
-            .mapInPandas(unpack, "part int, shard int, doc_id long, offset long, ids binary")
-            .join(starts, ["part", "shard"])
-            .select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"),
-                    (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"))
+    value = F.col("ids") if value is None else value
+    stored = (shards.select("part", "shard", "doc_ids", "lengths", "frame_bytes", "data")
+              .mapInPandas(unpack, "part int, shard int, doc_id long, offset long, ids binary")
+              .select("part", "shard", "doc_id", "offset", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), value))
+    return stored.join(_shard_starts(shards), ["part", "shard"]).select(
+        "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", stored.columns[-1])
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every stored document."""
-    return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_shards(spark, folder, F.crc32("ids").alias("ids_crc32"))
