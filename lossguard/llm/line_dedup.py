@@ -1,7 +1,9 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for one word.
 
-Lines are compared as lower-case words between spaces. Two lines match when they are equal or
-one word is substituted, added or missing. The search joins deletion
+Lines are compared as lower-case words between white space; in scripts that put
+no spaces between words, each character is a word of its own. Two lines match
+when they are equal, however short, or when they are long enough and one word is
+substituted, added or missing. The search for the latter joins deletion
 neighbourhoods: a line stands for itself and for each variant without one word,
 and lines with an equal variant match. Variants are hashes, each worked out in
 constant time from the hash of the whole line.
@@ -18,18 +20,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossguard.llm.texts import let, replace_text, split_by_id, stored
+from lossguard.llm.texts import let, replace_text, split_by_id, stored, words
 
-#: Shorter lines ("Yes.", a closing bracket) repeat for good reasons and stay.
+#: In shorter lines one other word makes another statement, so only exact repeats go.
 MIN_WORDS = 8
+#: Letters of an average word: a line of few but long words is as long as one of ``MIN_WORDS`` words.
+WORD_LETTERS = 5
+#: A character of a script without spaces between words: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 #: Sums of hashes wrap here, within the range of a long.
 _WRAP = (1 << 61) - 1
 
 
 def _line_words(line: Column) -> Column:
-    """Lower-case words between spaces; other white space counts only at the ends of the line."""
-    found = F.split(F.btrim(F.lower(line), F.lit(" \t\x0b\f\r")), " ")
-    return F.when(F.contains(line, F.lit("  ")), F.filter(found, lambda word: word != "")).otherwise(found)
+    """Lower-case words between white space, and single characters of scripts without spaces; none for a blank line."""
+    lower = F.btrim(F.lower(line), F.lit(" \t\x0b\f\r"))
+    spaced = F.when(_is_ascii(line), lower).otherwise(F.regexp_replace(lower, UNSPACED, " $0 "))
+
+    def parts(text: Column) -> Column:
+        odd = (text == "") | F.contains(text, F.lit("  "))
+        for space in "\t\x0b\f\r":
+            odd = odd | F.contains(text, F.lit(space))
+        return F.when(odd, words(text)).otherwise(F.split(text, " "))
+
+    return let(spaced, parts)
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+def _letters(w: Column) -> Column:
+    return F.length(F.array_join(w, ""))
+
+
+def _is_long(line: Column, w: Column, min_words: int) -> Column:
+    """Whether a line can match another that differs by a word; two unspaced characters count as one word."""
+    # Such a character has two bytes more than an ASCII one, so counting them is rarely needed.
+    most = (F.octet_length(line) - F.length(line)) / 2
+    return ((F.size(w) - most / 2 >= min_words) | (_letters(w) >= min_words * WORD_LETTERS)
+            | (F.size(w) - F.floor(F.regexp_count(line, F.lit(UNSPACED)) / 2) >= min_words))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -62,9 +92,12 @@ def _ends(w: Column) -> Column:
     return F.when(own == shorter, ends(own)).otherwise(F.concat(ends(own), ends(shorter)))
 
 
-def _variants(w: Column, start: Column, end: Column) -> Column:
+def _variants(w: Column, start: Column, end: Column, min_words: int) -> Column:
     """The line and what is left without each word from ``start`` to ``end``, as ``kind`` and ``variant`` (a hash).
 
+    With fewer than ``min_words`` words, only a word that holds at most that
+    part of the line's letters is left out.
+
     A text's hash is the sum of the hashes of its neighbouring word pairs, so
     leaving out word i takes away two pairs and adds one. Kind 0 is the whole
     line, kind 1 a shortened one; these two match. Kind 2 is a shortened line
@@ -84,7 +117,9 @@ def _variants(w: Column, start: Column, end: Column) -> Column:
             return let(left, lambda x: F.array(entry(1, F.xxhash64(F.size(w) - 1, x)), entry(2, F.xxhash64(F.size(w), x, i))))
 
         whole = F.array(entry(0, F.xxhash64(F.size(w), total)))
-        return F.concat(whole, F.flatten(F.transform(F.sequence(start, end), without)))
+        places = F.sequence(start, end)
+        minor = let(_letters(w), lambda n: F.filter(places, lambda i: F.length(F.get(w, i)) * min_words <= n))
+        return F.concat(whole, F.flatten(F.transform(F.when(F.size(w) >= min_words, places).otherwise(minor), without)))
 
     total = F.aggregate(F.sequence(F.lit(0), F.size(w)), F.lit(0).cast("long"),
                         lambda acc, i: (acc + pair(i - 1, i)).bitwiseAND(F.lit(_WRAP)))
@@ -108,12 +143,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, line_no`` of each line that repeats an earlier one.
 
     Earlier means a smaller document id, then a smaller line number. Rows that
-    are alike in both have no order among them and stay or go together.
+    are alike in both have no order among them and stay or go together. Blank
+    lines stay. Lines of fewer than ``min_words`` words or so go only for exact repeats.
     """
-    lines = (_lines(docs).select("doc_id", "line_no", _line_words(F.col("text")).alias("words"))
-             .where(F.size("words") >= min_words))
-    seen = stored(lines.select("doc_id", "line_no", F.xxhash64("words").alias("line"),
-                               _ends(F.col("words")).alias("ends")), "lines")
+    def described(w: Column) -> Column:
+        ends = F.when(_is_long(F.col("text"), w, min_words), _ends(w))
+        return F.when(F.size(w) > 0, F.struct(F.xxhash64(w).alias("line"), ends.alias("ends")))
+
+    lines = _lines(docs).select("doc_id", "line_no", let(_line_words(F.col("text")), described).alias("found"))
+    # A filter ahead of the write would work out every line's words once more.
+    seen = stored(lines, "lines").where("found is not null").select("doc_id", "line_no", "found.*")
     place = F.struct("doc_id", "line_no")
     distinct = stored(seen.groupBy("line").agg(F.min(place).alias("first"), F.first("ends").alias("ends")), "lines")
 
@@ -135,7 +174,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     least = _shared_part(F.size("words") - 1)
     start = F.when(F.col("same_end"), 0).otherwise(least)
     end = F.size("words") - 1 - F.when(F.col("same_start"), 0).otherwise(least)
-    variants = texts.select("line", "first", F.inline(_variants(F.col("words"), start, end)))
+    variants = texts.select("line", "first", F.inline(_variants(F.col("words"), start, end, min_words)))
     owners = variants.groupBy("variant").agg(*(
         F.min(F.when(F.col("kind") == kind, F.struct("first", "line"))).alias(f"owner_{kind}") for kind in range(3)))
     partner = F.when(F.col("kind") == 0, F.col("owner_1")).when(F.col("kind") == 1, F.col("owner_0")).otherwise(F.col("owner_2"))

@@ -105,8 +105,9 @@ def test_repeated_lines_match_all_pairs(spark):
     for i, text, _ in rows:
         for n, line in enumerate((text or "").split("\n")):
             words = line.lower().split()
-            if len(words) >= 3:
-                expected |= {(i, n)} if any(_one_word_apart(words, s) for s in seen) else set()
+            if words:
+                near = any(_one_word_apart(words, s) for s in seen if min(len(words), len(s)) >= 3)
+                expected |= {(i, n)} if near or words in seen else set()
                 seen.append(words)
     docs = _docs(spark, rows)
     assert {tuple(r) for r in line_dedup.repeated_lines(docs, 3).collect()} == expected
@@ -116,6 +117,20 @@ def test_repeated_lines_match_all_pairs(spark):
         assert removed[i].text == left and removed[i].removed_lines == sum(d == i for d, _ in expected)
 
 
+def test_short_unspaced_and_tabbed_lines_repeat_too(spark):
+    # Lines made up for the test; each is followed by whether it repeats an earlier one.
+    lines = [("Read more", False), ("read  more", True), ("Read less", False), ("", False), ("", False), (" \t", False),
+             ("今天天气很好我们一起去公园散步然后回家吃晚饭", False), ("今天天气很好我们一起去公园散步然后回家吃午饭", True),
+             ("二零二零年报告", False), ("二零二一年报告", False),
+             ("id\tname\tcity\tstreet\tphone\tmail\tage\tnote", False), ("id\tname\tcity\tstreet\tphone\tmail\tage\ttext", True),
+             ("Internationale Umweltschutzorganisationen veröffentlichen 12 Empfehlungen", False),
+             ("Internationale Umweltschutzorganisationen veröffentlichen 15 Empfehlungen", True),
+             ("https://example.com/a/rather/long/address/of/one/page", False),
+             ("https://example.org/another/quite/long/address/of/a/page", False)]
+    docs = _docs(spark, [(i, line, "a") for i, (line, _) in enumerate(lines)])
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {i for i, (_, again) in enumerate(lines) if again}
+
+
 def test_quality_counts_match_plain_python(spark, odd_rows):
     texts = {i: t or "" for i, t, _ in odd_rows}
     got = quality_rules.judge_documents(_docs(spark, odd_rows)).collect()
