@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossguard.llm.components import connected_components
-from lossguard.llm.texts import let, lower_ascii, words
+from lossguard.llm.texts import let, lower_ascii, split_by_id, words
 from lossguard.session import materialize
 
 SHINGLE_WORDS = 5
@@ -165,6 +165,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, in the columns of ``docs``."""
-    others = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near duplicates, in the columns of ``docs``.
+
+    Of rows that repeat both id and text one stays.
+    """
+    groups = similar_groups(docs)
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated, single = split_by_id(kept, groups.groupBy("doc_id").count().where("count > 1"))
+    return repeated.dropDuplicates(["doc_id", "text"]).unionByName(single)

@@ -89,7 +89,7 @@ def test_near_duplicate_groups_match_all_pairs(spark, odd_rows):
     assert got == sorted((i, len(sets[i]), groups[i]) for i, _, _ in odd_rows)
     kept = jaccard_join.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(groups.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
 
 
 def _one_word_apart(a, b):
