@@ -9,7 +9,8 @@ that the pages' HTML holds:
 * Distrust flows against links from hosts whose pages the rules block: who
   links to blocked hosts is suspect.
 
-A host is blocked when its distrust reaches ``BLOCK_AT`` and exceeds its trust.
+What the rules say of a host's own pages stays with it in full; only the rest of
+its score comes from other hosts. A host is blocked when its distrust reaches ``BLOCK_AT`` and exceeds its trust.
 """
 
 from __future__ import annotations
@@ -63,17 +64,17 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Scores after ``rounds`` steps: each host keeps part of its seed and gets the rest over links.
+    """Scores after ``rounds`` steps: each host keeps its seed, and links fill up what the seed leaves open.
 
-    ``seeds`` is ``host, seed``; ``links`` is ``giver, taker, share``. A host that
-    nothing can flow to keeps its seed's part.
+    ``seeds`` is ``host, seed`` with seeds from 0 to 1; ``links`` is ``giver, taker, share``.
+    Each link passes on ``FOLLOW`` of the giver's score, so scores fade with distance from the seeds.
     """
     scores = seeds.select("host", F.col("seed").alias("score"))
     for step in range(1, rounds + 1):
         flow = (links.join(scores, links["giver"] == scores["host"])
                 .groupBy("taker").agg(F.sum(F.col("score") * F.col("share")).alias("flow")))
         scores = seeds.join(flow, seeds["host"] == flow["taker"], "left").select(
-            "host", ((1 - FOLLOW) * F.col("seed") + FOLLOW * F.coalesce("flow", F.lit(0.0))).alias("score"))
+            "host", (F.col("seed") + (1 - F.col("seed")) * FOLLOW * F.coalesce("flow", F.lit(0.0))).alias("score"))
         if step % WRITE_EVERY == 0:
             scores = materialize(scores)
     return scores

@@ -232,7 +232,7 @@ def test_url_rules_and_host_verdicts(spark):
     assert got == {
         1: ("shop.com", "/a", "com/", "allow"), 2: ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
         3: ("m.example.com", "/en/x", "example.com/en/", "block"), 4: ("www.bad.net", "/es/1", "net/es/", "block"),
-        5: ("friend.org", "/", None, got[5][3]), 6: ("plain.org", "", None, "allow"), 7: ("", "", None, "allow"),
+        5: ("friend.org", "/", None, "block"), 6: ("plain.org", "", None, "allow"), 7: ("", "", None, "allow"),
         8: ("", "", None, "allow"), 9: ("notcom", "/", None, "allow")}
 
 
