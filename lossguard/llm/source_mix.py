@@ -1,5 +1,8 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
+Blocks are at most a hundredth of the smallest target, so that a small source
+gets its share in a corpus of any size.
+
 Each source's documents form one stream in a seeded random order. The mix is a
 row of shards with the same number of equal blocks of words each; every block
 goes to the source with the highest quotient target / (2 * blocks so far + 1),
@@ -19,10 +22,12 @@ from lossguard.llm.texts import count_words
 from lossguard.session import materialize
 
 MAX_REPEATS = 3
-#: Blocks in the whole mix: a source's words come within one block of its quota.
+#: Least blocks in the whole mix, as far as there are words: a source's words come within one block of its quota.
 BLOCKS = 1_000_000
-#: Blocks in a shard.
-SHARD_BLOCKS = 10_000
+#: Least blocks in the smallest source's target, as far as there are words.
+SOURCE_BLOCKS = 100
+#: Least blocks in a shard, and most shards.
+SHARD_BLOCKS, SHARDS = 10_000, 100
 #: Slices of a source's stream whose sizes are summed first, so that no task holds a whole source.
 SLICES = 4096
 
@@ -70,6 +75,12 @@ def shard_quotas(targets: list[float], blocks: int, shard_blocks: int = SHARD_BL
     return [[b - a for a, b in zip(before, after, strict=True)] for before, after in zip(totals, totals[1:])]
 
 
+def _block_size(total: int, targets: list[float], blocks: int) -> int:
+    """Words in a block: small beside the whole mix and beside every source's target."""
+    smallest = min((t for t in targets if t > 0), default=1.0)
+    return max(1, min(-(-total // blocks), int(smallest / SOURCE_BLOCKS)))
+
+
 def _stream_position(docs: DataFrame, seed: int) -> DataFrame:
     """Add ``before``: words of the source ahead of each document in its seeded order.
 
@@ -104,8 +115,10 @@ def mix_sources(docs: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3), se
         return sized.select("doc_id", "text_hash", "size", F.lit(0).cast("long").alias("source_size"),
                             F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("taken"))
     targets = target_sizes(sizes, [weight_cycle[i % len(weight_cycle)] for i in range(len(found))])
-    block = max(1, -(-sum(sizes) // blocks))
-    quotas = np.sum(shard_quotas(targets, sum(sizes) // block), axis=0, dtype=int).tolist() if sum(sizes) else [0] * len(found)
+    block = _block_size(sum(sizes), targets, blocks)
+    count = sum(sizes) // block
+    per_shard = shard_quotas(targets, count, max(SHARD_BLOCKS, -(-count // SHARDS)))
+    quotas = np.sum(per_shard, axis=0, dtype=int).tolist()
     wanted = [min(int(q) * block, MAX_REPEATS * s) for q, s in zip(quotas, sizes, strict=True)]
     plan = docs.sparkSession.createDataFrame(
         [(i, r["source"], s, float(t), w) for i, (r, s, t, w) in enumerate(zip(found, sizes, targets, wanted, strict=True))],

@@ -180,6 +180,13 @@ def test_mix_meets_its_targets(spark, odd_rows):
     assert source_mix.apply_mix(docs).columns == docs.columns
 
 
+def test_small_source_gets_its_share_of_a_large_mix(spark):
+    # Made up for the test: blocks as large as in a corpus of billions of words beside a source of 500.
+    rows = [(1, "word " * 500, "a"), *((i, "word " * 50_000, "b") for i in range(2, 12))]
+    taken = {r.doc_id: r.taken for r in source_mix.mix_sources(_docs(spark, rows), (1, 1), blocks=100).collect()}
+    assert abs(taken[1] - 1500) <= 15 and abs(sum(taken.values()) - 500_500) <= 15
+
+
 def test_encoding_equals_the_tokenizers_library(spark, odd_rows):
     rng = random.Random(5)
     pieces = ["a", "the", " ", "  ", "\n", "\t", "'s", "é", "👍", "½", "́", "2024", "!!", "<|endoftext|>", "\x85", "　", "ing"]
