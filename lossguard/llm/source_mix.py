@@ -6,7 +6,8 @@ gets its share in a corpus of any size.
 Each source's documents form one stream in a seeded random order. The mix is a
 row of shards with the same number of equal blocks of words each; every block
 goes to the source with the highest quotient target / (2 * blocks so far + 1),
-which gives whole-number quotas per shard. A source's blocks are cut from its
+which gives whole-number quotas per shard. Their totals decide how much of each
+source is taken; documents are not dealt to shards. A source's blocks are cut from its
 stream in order, so which documents they hold depends on the seed alone. A
 source whose target exceeds its size runs through its stream again, up to
 ``MAX_REPEATS`` times.
