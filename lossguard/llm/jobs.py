@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lossguard.llm import (
     bpe,
+    fill_middle,
+    filter_audit,
     identifiers,
     jaccard_join,
     line_dedup,
@@ -80,3 +82,16 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = bpe.decode_column(F.col("ids"), path)
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode(decoded, "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def fill_middle_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle example, and of the text that it restores to."""
+    examples = fill_middle.fill_in_middle(_table(spark, base_dir, "documents"))
+    restored = fill_middle.original_text(F.col("text"), F.col("form"))
+    return examples.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
