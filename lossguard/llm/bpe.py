@@ -9,28 +9,23 @@ merged step by step.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
-import struct
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: How the vocabulary's training split text into words; white space as Unicode has it.
-_SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Characters of text that are cut into words at once, and entries a memo holds before it starts anew.
-_CHUNK_CHARS, _MEMO_ENTRIES = 2_000_000, 600_000
-#: Parts beyond which merging goes pass by pass.
-_LONG_WORD = 200
+from lossguard.llm.text_encoder import TextEncoder, byte_letters, packed, special_tokens, spelled
 
-WordEncoder = Callable[[list[str]], list[bytes]]
+#: Pairs of tokens whose verdict is remembered; each takes about 100 bytes.
+_VERDICTS = 300_000
+#: Letters beyond which a word is merged with a heap.
+_LONG_WORD = 100
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -38,90 +33,6 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves, the other bytes, in order,
-    for the characters from U+0100.
-    """
-    visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    hidden = (b for b in range(256) if b not in visible)
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-
-
-_LETTERS = {b: c for b, c in byte_letters().items() if chr(b) != c}
-_SPACE = byte_letters()[ord(" ")]
-
-
-def spelled(word: str) -> str:
-    """A word in the vocabulary's letters, one for each of its bytes."""
-    if word.isascii() and word.isprintable():
-        return word.replace(" ", _SPACE)
-    return word.encode("utf-8").decode("latin-1").translate(_LETTERS)
-
-
-def packed(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class TextEncoder:
-    """Encodes texts with a word encoder, remembering each word and each stretch between spaces.
-
-    Ids come as little-endian unsigned 32-bit integers in bytes.
-    """
-
-    def __init__(self, encode_words: WordEncoder, special: dict[str, int]):
-        self._encode_words = encode_words
-        self._special = {text: packed([i]) for text, i in special.items()}
-        self._split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self._words: dict[str, bytes] = {}
-        self._stretches: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        start, chars = 0, 0
-        for end, text in enumerate(texts, 1):
-            chars += len(text)
-            if chars > _CHUNK_CHARS or end == len(texts):
-                yield from self._encode_chunk(texts[start:end])
-                start, chars = end, 0
-
-    def _encode_chunk(self, texts: list[str]) -> Iterator[bytes]:
-        """A single space before a character that isn't white space starts a new word whatever surrounds it.
-
-        So texts are cut there, and stretches between spaces are looked up as a whole.
-        """
-        cut = [text.split(" ") for text in texts]
-        if len(self._stretches) > _MEMO_ENTRIES:
-            self._stretches.clear()
-        new = set().union(*(stretches[1:] for stretches in cut)).difference(self._stretches)
-        plain = [s for s in new if s and not s[0].isspace() and not self._has_special(s)]
-        self._stretches.update(zip(plain, self._encode_strings([" " + s for s in plain]), strict=True))
-        for text, stretches in zip(texts, cut, strict=True):
-            try:
-                rest = b"".join(map(self._stretches.__getitem__, stretches[1:]))
-            except KeyError:
-                yield self._encode_whole(text)
-                continue
-            yield self._encode_whole(stretches[0]) + rest
-
-    def _has_special(self, text: str) -> bool:
-        return any(s in text for s in self._special)
-
-    def _encode_whole(self, text: str) -> bytes:
-        parts = self._split_special.split(text) if self._has_special(text) else [text]
-        return b"".join(self._special[p] if p in self._special else self._encode_strings([p])[0] for p in parts)
-
-    def _encode_strings(self, strings: list[str]) -> list[bytes]:
-        words = [_SPLIT.findall(s) for s in strings]
-        if len(self._words) > _MEMO_ENTRIES:
-            self._words.clear()
-        new = list(set(chain.from_iterable(words)).difference(self._words))
-        if new:
-            self._words.update(zip(new, self._encode_words(new), strict=True))
-        return [b"".join(map(self._words.__getitem__, w)) for w in words]
-
-
 class SpeculativeBpe:
     """The word encoder that proposes, verifies and repairs."""
 
@@ -130,11 +41,16 @@ class SpeculativeBpe:
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self._ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
         self._tokens = {i: token for token, i in self._ids.items()}
-        self._longest = max(map(len, self._ids))
+        # The longest token for each two letters that tokens start with.
+        self._reach: dict[str, int] = {}
+        for token in self._ids:
+            self._reach[token[:2]] = max(len(token), self._reach.get(token[:2], 1))
         self._end = max(self._tokens) + 1
         self._verdicts: dict[int, bool] = {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
         letters = [spelled(w) for w in words]
         proposed = [self._propose(w) for w in letters]
         lengths = np.fromiter(map(len, proposed), dtype=np.int64, count=len(proposed))
@@ -149,9 +65,9 @@ class SpeculativeBpe:
         return [packed(p if ok else self._merge(w)) for w, p, ok in zip(letters, proposed, good.tolist(), strict=True)]
 
     def _propose(self, word: str) -> list[int]:
-        ids, found, start = self._ids, [], 0
+        ids, reach, found, start = self._ids, self._reach.get, [], 0
         while start < len(word):
-            end = min(len(word), start + self._longest)
+            end = min(len(word), start + reach(word[start:start + 2], 1))
             while word[start:end] not in ids:
                 end -= 1
             found.append(ids[word[start:end]])
@@ -161,7 +77,7 @@ class SpeculativeBpe:
     def _fits(self, pair: int) -> bool:
         known = self._verdicts.get(pair)
         if known is None:
-            if len(self._verdicts) > 4 * _MEMO_ENTRIES:
+            if len(self._verdicts) > _VERDICTS:
                 self._verdicts.clear()
             tokens = [t for t in divmod(pair, self._end + 1) if t != self._end]
             known = self._verdicts[pair] = self._merge("".join(self._tokens[t] for t in tokens)) == tokens
@@ -169,17 +85,10 @@ class SpeculativeBpe:
 
     def _merge(self, word: str) -> list[int]:
         """Exact BPE: join the neighbours of the lowest rank, leftmost first, until none can be joined."""
+        if len(word) > _LONG_WORD:
+            return [self._ids[p] for p in self._merged_by_heap(list(word)) if p]
         parts, rank, never = list(word), self._ranks.get, self._end * 2
         ranked = [rank(pair, never) for pair in zip(parts, parts[1:])]
-        while len(parts) > _LONG_WORD and (lowest := min(ranked)) < never:
-            # In a long word all places of that rank are joined in one pass.
-            joined, i = [], 0
-            while i < len(parts):
-                step = 2 if i < len(ranked) and ranked[i] == lowest else 1
-                joined.append("".join(parts[i:i + step]))
-                i += step
-            parts = joined
-            ranked = [rank(pair, never) for pair in zip(parts, parts[1:])]
         while ranked and (lowest := min(ranked)) < never:
             i = ranked.index(lowest)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
@@ -190,9 +99,50 @@ class SpeculativeBpe:
                 ranked[i] = rank((parts[i], parts[i + 1]), never)
         return [self._ids[p] for p in parts]
 
+    def _merged_by_heap(self, parts: list[str]) -> list[str]:
+        """The same for long words: places wait in a heap by rank, and links lead over joined parts.
+
+        A part that is joined to its left neighbour becomes empty; places whose
+        parts have changed since are passed over.
+        """
+        ranks, size = self._ranks, len(parts)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        heap = [(ranks[pair], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]
+        heapq.heapify(heap)
+        while heap:
+            rank, i = heapq.heappop(heap)
+            j = after[i]
+            if j == size or ranks.get((parts[i], parts[j])) != rank:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], ""
+            after[i] = after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < size and (parts[left], parts[right]) in ranks:
+                    heapq.heappush(heap, (ranks[parts[left], parts[right]], left))
+        return parts
+
+
+class Codec:
+    """Encodes and decodes texts with one vocabulary file."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special, values = special_tokens(spec), {letter: b for b, letter in byte_letters().items()}
+        self.encode = TextEncoder(SpeculativeBpe(spec), special).encode
+        self._tokens = {i: bytes(values[c] for c in t) for t, i in (spec["model"]["vocab"] | special).items()}
+
+    def decode(self, ids: bytes) -> str:
+        """The text that ids stand for; bytes that aren't UTF-8 become U+FFFD."""
+        return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
-def special_tokens(spec: dict) -> dict[str, int]:
-    return {t["content"]: t["id"] for t in spec["added_tokens"]}
+
+@lru_cache(maxsize=1)
+def _codec(path: str) -> Codec:
+    """A Python worker keeps its codec, and the words it knows, between tasks."""
+    return Codec(path)
 
 
 def encode_column(text: Column, path: str) -> Column:
@@ -200,11 +150,8 @@ def encode_column(text: Column, path: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        encoder = TextEncoder(SpeculativeBpe(spec), special_tokens(spec))
         for texts in batches:
-            yield pd.Series(list(encoder.encode(texts.fillna("").tolist())), dtype=object)
+            yield pd.Series(list(_codec(path).encode(texts.fillna("").tolist())), dtype=object)
 
     return encode(text)
 
@@ -214,18 +161,28 @@ def decode_column(ids: Column, path: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        values = {letter: b for b, letter in byte_letters().items()}
-        tokens = {i: bytes(values[c] for c in t) for t, i in (spec["model"]["vocab"] | special_tokens(spec)).items()}
         for batch in batches:
-            yield batch.map(lambda x: b"".join(map(
-                tokens.__getitem__, np.frombuffer(x, dtype="<u4").tolist())).decode("utf-8", "replace"))
+            yield batch.map(_codec(path).decode)
 
     return decode(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """``ids`` of a text and the text that they decode to, in one pass through Python."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = list(_codec(path).encode(texts.fillna("").tolist()))
+            yield pd.DataFrame({"ids": ids, "decoded": list(map(_codec(path).decode, ids))}, dtype=object)
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with ``ids`` and ``n_tokens`` in place of the text; an empty or NULL text has no ids."""
+    """``docs`` with ``ids`` and ``n_tokens`` in place of the text; an empty or NULL text has no ids.
+
+    The two replace columns of the same name.
+    """
     return (docs.withColumn("ids", encode_column(F.col("text"), path)).drop("text")
             .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))

@@ -77,11 +77,10 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    path = bpe.vocabulary_path()
-    encoded = bpe.encode_documents(_table(spark, base_dir, "documents"), path)
-    decoded = bpe.decode_column(F.col("ids"), path)
-    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.encode(decoded, "UTF-8"), 256).alias("decoded_sha256"))
+    docs = _table(spark, base_dir, "documents")
+    coded = docs.select("doc_id", bpe.round_trip(F.col("text"), bpe.vocabulary_path()).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ lost executor leaves no partial shard behind.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +20,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from lossguard.llm.bpe import TextEncoder, WordEncoder, packed, special_tokens, spelled
+from lossguard.llm.text_encoder import library_encoder, packed
 
 END_ID = 2
 BLOCK_IDS = 65_536
@@ -34,16 +32,6 @@ _SHARD = ("part int, shard int, n_ids long, doc_ids array<long>, lengths array<l
           "frame_bytes array<int>, data binary")
 
 
-def _library_words(path: str) -> WordEncoder:
-    """Word encoder that asks the tokenizers library's BPE model."""
-    model = Tokenizer.from_file(path).model
-
-    def encode(words: list[str]) -> list[bytes]:
-        return [packed([t.id for t in model.tokenize(spelled(w))]) for w in words]
-
-    return encode
-
-
 def pack_ids(ids: bytes) -> tuple[list[int], bytes]:
     """Byte planes of each block, compressed: the frames' lengths, and the frames in a row."""
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -70,8 +58,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, target: str) -> Non
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with open(tokenizer_path, encoding="utf-8") as file:
-            encoder = TextEncoder(_library_words(tokenizer_path), special_tokens(json.load(file)))
+        encode = library_encoder(tokenizer_path)
         part, shard, held, doc_ids, lengths = TaskContext.get().partitionId(), 0, bytearray(), [], []
         end = packed([END_ID])
 
@@ -81,7 +68,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, target: str) -> Non
                                 columns=["part", "shard", "n_ids", "doc_ids", "lengths", "frame_bytes", "data"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"].fillna("").tolist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].tolist(), encode(batch["text"].fillna("").tolist()), strict=True):
                 held += ids + end
                 doc_ids.append(doc_id)
                 lengths.append(len(ids) // 4 + 1)

@@ -191,6 +191,8 @@ def test_encoding_equals_the_tokenizers_library(spark, odd_rows):
     rng = random.Random(5)
     pieces = ["a", "the", " ", "  ", "\n", "\t", "'s", "é", "👍", "½", "́", "2024", "!!", "<|endoftext|>", "\x85", "　", "ing"]
     rows = odd_rows + [(1000 + i, "".join(rng.choices(pieces, k=9)), "a") for i in range(300)]
+    # Words far longer than any real one, made up for the test.
+    rows += [(2000 + n, "".join(rng.choices("abcdefgh", k=n)) + " " + "ab" * n, "a") for n in (99, 101, 5000, 20_000)]
     path = bpe.vocabulary_path()
     library = Tokenizer.from_file(path)
     texts = {i: t or "" for i, t, _ in rows}
@@ -199,6 +201,8 @@ def test_encoding_equals_the_tokenizers_library(spark, odd_rows):
     got = encoded.select("doc_id", "ids", bpe.decode_column(F.col("ids"), path).alias("back")).collect()
     assert len(got) == len(rows)
     assert all(bytes(r.ids) == ids[r.doc_id].tobytes() and r.back == texts[r.doc_id] for r in got)
+    both = _docs(spark, rows).select("doc_id", bpe.round_trip(F.col("text"), path).alias("r")).collect()
+    assert all(bytes(x.r.ids) == ids[x.doc_id].tobytes() and x.r.decoded == texts[x.doc_id] for x in both)
 
 
 def test_token_store_round_trip(spark, odd_rows, scratch_dir):
