@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from lossguard.llm import (
     link_trust,
     quality_model,
     quality_rules,
+    sequence_packing,
     source_mix,
     token_store,
     topk_search,
@@ -83,6 +86,13 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training sequence and place of every document's token ids, with a digest of them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = sequence_packing.encode_pieces(_table(spark, base_dir, "documents"), path)
+    return sequence_packing.pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each of five filters removes from every source, in every order of the filters."""
     return filter_audit.audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))

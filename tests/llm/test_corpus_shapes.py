@@ -3,12 +3,17 @@
 import collections
 import hashlib
 import itertools
+import os
 import random
 import re
+import zlib
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from lossguard.llm import fill_middle, filter_audit
+from lossguard.llm import fill_middle, filter_audit, sequence_packing
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, source string, part string, form string, length int, step int"
@@ -96,3 +101,51 @@ def test_no_documents_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert filter_audit.audit_filters(_docs(spark, []), none).count() == 0
     assert fill_middle.fill_in_middle(_docs(spark, [])).count() == 0
+    none = spark.createDataFrame([], "doc_id long, piece int, length long")
+    assert sequence_packing.pack_sequences(none).count() == 0
+
+
+def _check_packing(packed, capacity):
+    """Sequences are filled without gaps; returns how many there are."""
+    sequences = collections.defaultdict(list)
+    for r in packed:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for places in sequences.values():
+        end = 0
+        for offset, length in sorted(places):
+            assert offset == end
+            end += length
+        assert end <= capacity
+    return len(sequences)
+
+
+def test_documents_are_cut_encoded_and_packed(spark, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    odd = rows + [(400, "ΑΣ Σ <|endoftext|> İx\u0301 <|ENDOFTEXT|>", "a")]
+    pieces = sequence_packing.encode_pieces(_docs(spark, odd), path)
+    packed = sequence_packing.pack_sequences(pieces.withColumn("crc", F.crc32("ids")).drop("ids")).collect()
+    expected = []
+    for i, text, _ in odd:
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
+        expected += [(i, n, a, len(ids[a:a + 4096]), zlib.crc32(ids[a:a + 4096].tobytes())) for n, a in enumerate(range(0, len(ids), 4096))]
+    assert sorted(tuple(r)[:5] for r in packed) == sorted(expected)
+    assert _check_packing(packed, 4096) == -(-sum(r.length for r in packed) // 4096)
+
+
+@pytest.mark.parametrize("low, high, slack", [(1, 4096, 1.03), (1100, 2900, 1.06), (700, 701, 1.01), (2049, 4096, 1.0)])
+def test_packing_is_close_to_the_fewest_sequences(spark, low, high, slack):
+    lengths = np.random.default_rng(low).integers(low, high + 1, size=3000).tolist()
+    table = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
+    packed = sequence_packing.pack_sequences(table).collect()
+    assert sorted(r.length for r in packed) == sorted(lengths)
+    # No packing has fewer sequences than pieces that can't share one, nor than the ids fill.
+    least = max(-(-sum(lengths) // 4096), sum(n > 2048 for n in lengths), -(-len(lengths) // (4096 // low)))
+    assert _check_packing(packed, 4096) <= slack * least
+
+
+def test_fewest_fillings_are_found():
+    # Sizes 5, 4 and 3 in a capacity of 9: 5+4 ten times and 3+3+3 five times hold everything.
+    ways = [w for n in (1, 2, 3) for w in itertools.combinations_with_replacement(range(3), n) if sum((5, 4, 3)[i] for i in w) <= 9]
+    fillings = np.array([[w.count(size) for w in ways] for size in range(3)], dtype=float)
+    assert sequence_packing.cheapest_mix(fillings, np.array([10, 10, 15])).sum() == pytest.approx(15)
