@@ -1,8 +1,9 @@
 """Personal identifiers in text: fixed patterns, and more of them learnt from their contexts.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-form. These seeds teach the corpus's own habits: the two words before a seed are
-a lexical pattern ("passport no:"). Patterns and the strings that follow them
+form. These and long random strings of hex digits, as in keys and tokens, are
+seeds that teach the corpus's own habits: the two words before a seed are a
+lexical pattern ("passport no", "token ="). Patterns and the strings that follow them
 form a graph. Spark scores both sides in turn: a pattern is as good as the
 strings it introduces, a string as good as the best pattern that introduces it.
 What confident patterns introduce, and no fixed pattern covers, is marked as an
@@ -36,6 +37,8 @@ _DIGIT = re.compile(r"[0-9]")
 #: A string that may be an identifier: a word with three digits or more.
 _CANDIDATE = re.compile(r"(?<!\S)(?=[^\s0-9]*+[0-9][^\s0-9]*+[0-9][^\s0-9]*+[0-9])\S++")
 _EDGE = ".,;:!?()[]{}<>\"'"
+#: A secret's form: 20 hex digits or more, with at least three digits and three letters among them.
+_SECRET = re.compile(r"(?=(?:[a-f]*[0-9]){3})(?=(?:[0-9]*[a-f]){3})[0-9a-f]{20,}|(?=(?:[A-F]*[0-9]){3})(?=(?:[0-9]*[A-F]){3})[0-9A-F]{20,}")
 _SPAN = "struct<kind: string, start: int, end: int>"
 
 
@@ -65,7 +68,7 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         found += [("ip", *m.span()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(p) <= 3 and int(p or "0") <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
         found += [("card", *m.span()) for m in _CARD.finditer(text) if 12 <= len(m[0]) <= 37 and _is_card(m[0])]
         if "+" in text:
             found += [("phone", *m.span()) for m in _PHONE.finditer(text)
@@ -74,13 +77,17 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
 
 
 def _context(text: str, start: int) -> str:
-    """The two words before a place, in lower case and with 0 for every digit."""
-    return _DIGIT.sub("0", " ".join(text[max(0, start - 60):start].lower().split()[-2:]))
+    """The two words before a place, without marks next to it, in lower case and with 0 for every digit."""
+    size, words = 60, []
+    while len(words) <= 2 and size < 2 * start + 60:  # the first word found may be cut
+        words = text[max(0, start - size):start].rstrip(_EDGE + " \t\r\n").split()
+        size *= 2
+    return _DIGIT.sub("0", " ".join(words[-2:]).lower())
 
 
-def _mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str, bool]]:
-    """Start, end, context and text of each seed (True) and of each other string that may be an identifier."""
-    mentions = [(s, e, _context(text, s), text[s:e], True) for _, s, e in found]
+def _mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str, bool, bool]]:
+    """Start, end, context and text of each string that may be an identifier; whether it is a seed, and found by form."""
+    mentions = [(s, e, _context(text, s), text[s:e], True, True) for _, s, e in found]
     taken = [(s, e) for _, s, e in found]
     if _DIGIT.search(text):
         at = 0
@@ -90,20 +97,21 @@ def _mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, i
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
             if start < end and not any(s < end and e > start for s, e in taken[at:at + len(KINDS)]):
-                mentions.append((start, end, _context(text, start), text[start:end], False))
+                secret = _SECRET.fullmatch(text, start, end) is not None
+                mentions.append((start, end, _context(text, start), text[start:end], secret, False))
     return mentions
 
 
 def _scan_column(text: Column) -> Column:
     """Spans of the fixed patterns, and all mentions that may teach or reveal."""
 
-    @F.pandas_udf(f"found array<{_SPAN}>, mentions array<struct<start: int, end: int, context: string, string: string, seed: boolean>>")
+    @F.pandas_udf(f"found array<{_SPAN}>, mentions array<struct<start: int, end: int, context: string, string: string, seed: boolean, found: boolean>>")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts.fillna(""):
             found = find_identifiers(value)
             rows.append(([dict(zip(("kind", "start", "end"), f, strict=True)) for f in found],
-                         [dict(zip(("start", "end", "context", "string", "seed"), m, strict=True)) for m in _mentions(value, found)]))
+                         [dict(zip(("start", "end", "context", "string", "seed", "found"), m, strict=True)) for m in _mentions(value, found)]))
         return pd.DataFrame(rows, columns=["found", "mentions"])
 
     return scan(text)
@@ -140,7 +148,7 @@ def mark_identifiers(docs: DataFrame) -> DataFrame:
     """
     scanned = materialize(docs.select("doc_id", _scan_column(F.col("text")).alias("scan")).select("doc_id", "scan.*"))
     mentions = scanned.select("doc_id", F.inline("mentions"))
-    revealed = (mentions.where("not seed").join(confident_contexts(mentions), "context")
+    revealed = (mentions.where("not found").join(confident_contexts(mentions), "context")
                 .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
                     F.lit(LEARNT).alias("kind"), "start", "end"))).alias("learnt")))
     return scanned.select("doc_id", "found").join(revealed, "doc_id", "left").select(

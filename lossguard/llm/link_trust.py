@@ -53,12 +53,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, bool]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``src, dst, share``: the share of a host's links that lead to each host, its own pages included."""
+    """``src, dst, share``: the share of a host's links to other hosts that lead to each of them."""
     targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""), F.lit(1))
     hosts = F.transform(targets, lambda t: F.when(t.contains("://"), host_of(t))
                         .when(t.startswith("//"), host_of(F.concat(F.lit("http:"), t))).otherwise(F.col("host")))
     links = (pages.where("host != ''").select(F.col("host").alias("src"), F.explode(hosts).alias("dst"))
-             .where("dst != ''").groupBy("src", "dst").agg(F.count("*").alias("links")))
+             .where("dst != '' and dst != src").groupBy("src", "dst").agg(F.count("*").alias("links")))
     totals = links.groupBy("src").agg(F.sum("links").alias("all_links"))
     return links.join(totals, "src").select("src", "dst", (F.col("links") / F.col("all_links")).alias("share"))
 

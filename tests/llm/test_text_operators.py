@@ -247,6 +247,44 @@ def test_url_rules_and_host_verdicts(spark):
         8: ("", "", None, "allow"), 9: ("notcom", "/", None, "allow")}
 
 
+def test_internal_links_do_not_shield_a_host(spark):
+    # Hosts made up for the test: one link to a blocked host among a hundred to the host's own pages.
+    html = '<a href="https://www.bad.net/es/1">x</a>' + '<a href="/own">y</a>' * 100
+    pages = spark.createDataFrame([(1, "https://www.bad.net/es/1", ""), (2, "http://friend.org/", html)], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in link_trust.judge_urls(pages).collect()} == {1: "block", 2: "block"}
+
+
+def test_identifier_forms_match_the_plain_patterns():
+    """Random strings of the characters that matter, made up for the test."""
+    rng = random.Random(9)
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def passes(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "ip":
+            return all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or "0") <= 255 for p in found.split("."))
+        if kind == "card":
+            luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    texts = ["".join(rng.choices(["1", "0", "25", "4111", ".", "-", " ", "@", "a", "+", "(", ")", "é"], k=rng.randint(1, 40))) for _ in range(20_000)]
+    for text in [*texts, "0" * 5000 + ".1.1.1", "1." * 3000, "1" * 6000]:
+        plain = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if passes(k, m[0])]
+        assert identifiers.find_identifiers(text) == sorted(plain, key=lambda f: (f[1], list(patterns).index(f[0])))
+
+
+def test_secrets_teach_their_context(spark):
+    # Keys made up for the test.
+    rng = random.Random(10)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(12)]
+    rows = [(i, f'Some text {"x" * i} token = "{key}" and more', "a") for i, key in enumerate(keys)]
+    rows += [(50, 'Set token = "QX-482-1377" here', "a"), (51, "The year 2024 and 48213 more", "a")]
+    got = {r.doc_id: r.n_learnt for r in identifiers.identifier_report(_docs(spark, rows)).collect()}
+    assert got == {**{i: 1 for i in range(12)}, 50: 1, 51: 0}
+
+
 def test_identifiers_by_form_and_by_context(spark):
     # Identifiers made up for the test.
     text = "Mail a.b@mail.example.com or x@y, call +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.256 10.0.0.1"
