@@ -48,21 +48,18 @@ def person_rules(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = Loss
     )
 
 
-def trailing_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy(),
-                    summed_only: bool = False) -> DataFrame:
+def trailing_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
     """Every person's distinct round times with running totals at the time and a window earlier.
 
     Columns: person, ``d`` (round time), ``lo`` (d minus the window),
     ``loss_limit``, ``window_hours``, ``d_sum``/``lo_sum`` (totals up to each
-    time), ``d_next``/``lo_next`` (first summed round after each time). With
-    ``summed_only`` the totals count only rounds with an amount.
+    time), ``d_next``/``lo_next`` (first round after each time).
     """
     dated = ledger.where(F.col("result_date").isNotNull())
-    facts = dated.where(F.col("amount").isNotNull()) if summed_only else dated
     points = dated.select(TAX, F.col("result_date").alias("d")).distinct().join(
         person_rules(ledger, limits, policy), TAX)
     points = points.withColumn("lo", minus_hours(F.col("d"), F.col("window_hours")))
-    return running_totals_at(facts.select(TAX, "result_date", "amount"), points, [TAX], ["d", "lo"],
+    return running_totals_at(dated.select(TAX, "result_date", "amount"), points, [TAX], ["d", "lo"],
                              restrict_to_probe_keys=False)
 
 
@@ -194,7 +191,7 @@ def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPol
     ``partitions`` fixes the number of scan tasks; by default it follows the
     number of round times, about ``POINTS_PER_TASK`` per task.
     """
-    looked = trailing_points(ledger, limits, policy, summed_only=True)
+    looked = trailing_points(ledger, limits, policy)
     points = looked.select(
         TAX, _micros("d").alias("d_us"),
         (F.col("window_hours").cast("long") * F.lit(MICROS_PER_HOUR)).alias("w_us"), "loss_limit",

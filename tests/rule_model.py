@@ -96,7 +96,7 @@ def per_round(rows, limits, reset: bool):
     """First breach (reset=False) or every alert with restart (reset=True), per person.
 
     ``rows``: (tax, result_date, amount). Returns a list of
-    (tax, at, rounded net, first summed round time, limit, window hours).
+    (tax, at, rounded net, first round time, limit, window hours).
     """
     dated = defaultdict(list)
     for tax, when, amount in rows:
@@ -115,11 +115,11 @@ def per_round(rows, limits, reset: bool):
             lower = d - window
             if reset and last_reset is not None and last_reset > lower:
                 lower = last_reset
-            summed = [(w, a) for w, a in items if lower < w <= d and a is not None]
-            total = sum((a for _, a in summed), Decimal(0))
+            taken = [(w, a) for w, a in items if lower < w <= d]
+            total = sum((a for _, a in taken if a is not None), Decimal(0))
             net = round_away(total)
             if net < 0 and float(abs(net)) > limit:
-                out.append((tax, d, net, min(w for w, _ in summed) if summed else None, limit, hours))
+                out.append((tax, d, net, taken[0][0], limit, hours))
                 if not reset:
                     break
                 last_reset = d
