@@ -37,6 +37,7 @@ def loss_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "loss-monitor-stream")
     job = LossMonitorStream(t, work, FileMessageSink(f"{work}/messages"), STREAM_ID)
     job.start(table_stream(spark, base_dir, "loss_check_messages"), availableNow=True).awaitTermination()
+    job.finish(spark)
     return job.stored_alerts(spark).select(*BATCH_ALERT_COLUMNS)
 
 

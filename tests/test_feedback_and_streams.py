@@ -57,8 +57,10 @@ def _split_messages(scale, target, parts):
     lo, hi = pc.min(ts).as_py(), pc.max(ts).as_py()
     step = (hi - lo) / parts
     bounds = [lo + step * i for i in range(parts)] + [hi + dt.timedelta(seconds=1)]
-    # cut on whole days so that no 10-second arrival batch is split
-    bounds = [b.replace(hour=0, minute=0, second=0, microsecond=0) for b in bounds[:-1]] + [bounds[-1]]
+    # cut at a message that has another one in its 10-second interval, so that the interval is split
+    times = sorted(set(ts.to_pylist()))
+    split = [b for a, b in zip(times, times[1:]) if int(a.timestamp()) // 10 == int(b.timestamp()) // 10]
+    bounds = [bounds[0], *(next(b for b in split if b >= bound) for bound in bounds[1:-1]), bounds[-1]]
     files = []
     for i in range(parts):
         low = pa.scalar(bounds[i], type=ts.type)
@@ -91,12 +93,44 @@ def test_stream_with_restart_equals_the_literal_batch_loop(spark, scratch_dir):
     for i, path in enumerate(staged[1:]):
         os.link(path, os.path.join(source, f"b{i}.parquet"))
     job.start(file_stream(spark, source, LOSS_CHECK_MESSAGES, 1), availableNow=True).awaitTermination()
+    job.finish(spark)
+    job.finish(spark)  # changes nothing
     got = _stream_alerts(spark, job)
     assert first <= len(got)
     assert sorted(map(_key, got)) == sorted(map(_key, expected))
     published = FileMessageSink(os.path.join(scratch_dir, "messages")).read(spark)
     assert published.count() == len(got)
     assert {r.event_id for r in published.collect()} == {a["event_id"] for a in got}
+    whole = LossMonitorStream(t, os.path.join(scratch_dir, "whole"), FileMessageSink(os.path.join(scratch_dir, "m")), "test-stream")
+    whole.start(file_stream(spark, data_dir(scale) + "/loss_check_messages.parquet", LOSS_CHECK_MESSAGES), availableNow=True).awaitTermination()
+    whole.finish(spark)
+    assert {a["event_id"] for a in _stream_alerts(spark, whole)} == {a["event_id"] for a in got}
+
+
+def test_a_split_interval_gives_one_alert_for_a_key(spark, scratch_dir):
+    from builders import at, history, ledger, limits, message, messages
+
+    class Tables:
+        pass
+
+    t = Tables()
+    t.limits, t.history = limits(spark, [("0000000042", 100.0, 5)]), history(spark, [])
+    t.ledger = ledger(spark, [("0000000042", at("19:00:00"), "-150.00")])
+    job = LossMonitorStream(t, os.path.join(scratch_dir, "monitor"), FileMessageSink(os.path.join(scratch_dir, "out")), "split")
+
+    def process(number, *rows):
+        job.process(classify_for_stream(messages(spark, rows)), number)
+        return sorted((str(r.batch_start), str(r.check_date_time)) for r in job.stored_alerts(spark).collect())
+
+    first, second = (message("0000000042", f"2024-01-02 20:00:0{s}", offset=s) for s in (1, 6))
+    alert = ("2024-01-02 20:00:00", "2024-01-02 20:00:06")
+    assert process(0, first, message("x", "2024-01-02 20:00:03", partition=1)) == []
+    assert process(1, second) == []
+    # Partition 1 may still hold messages of the interval; once it has moved on, the latest check counts.
+    assert process(2, message("y", "2024-01-02 20:00:11", offset=7)) == []
+    assert process(3, message("z", "2024-01-02 20:00:12", partition=1, offset=1)) == [alert]
+    # A message that comes after all keeps the interval's alert.
+    assert process(4, message("0000000042", "2024-01-02 20:00:09", partition=2), message("q", "2024-01-02 20:05:00", offset=9)) == [alert]
 
 
 class _FailingSink(MessageSink):
@@ -112,7 +146,9 @@ def test_failed_publish_is_retried_from_the_stored_alerts(spark, scratch_dir):
             self.spark, self.ledger = spark, ledger(spark, rounds)
             self.limits, self.history = limits(spark, [("0000000042", 100.0, 5)]), history(spark, [])
 
-    batch = classify_for_stream(messages(spark, [message("0000000042", "2024-01-02 20:00:00")]))
+    # The second message ends the interval of the first.
+    batch = classify_for_stream(messages(spark, [message("0000000042", "2024-01-02 20:00:00"),
+                                                 message("0000000007", "2024-01-02 20:01:00", offset=1)]))
     work, lost = os.path.join(scratch_dir, "monitor"), ("0000000042", at("19:00:00"), "-150.00")
     failing = LossMonitorStream(Tables([lost]), work, _FailingSink(), "retry")
     with pytest.raises(RuntimeError):
