@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossguard.config import LossPolicy
-from lossguard.operators import approx, ledger as ledger_ops, profile, providers, trailing, wallet as wallet_ops
+from lossguard.operators import approx, ledger as ledger_ops, profile, providers, review, sessions, trailing, wallet as wallet_ops
 from lossguard.operators.checks import decoded_checks, latest_checks
 from lossguard.operators.evaluate import ALERT_COLUMNS, alert_rows, check_cutoffs, evaluate_checks
 from lossguard.operators.history import last_alert_ends
@@ -184,3 +184,28 @@ def unchecked_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Persons over their loss limit as of a round that ended after their last check."""
     t = _tables(spark, base_dir)
     return trailing.unchecked_breaches(t.ledger, t.limits, decoded_checks(t.messages))
+
+
+# Sessions and reviews ----------------------------------------------------
+
+def play_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each person's play sessions with length, net result and deepest loss."""
+    return sessions.play_sessions(_tables(spark, base_dir).ledger)
+
+
+def stored_alert_recheck(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored alerts against the ledger as it stands now."""
+    t = _tables(spark, base_dir)
+    return review.stored_alert_recheck(t.history, t.ledger)
+
+
+def alert_aftermath(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Play and deposits in the day before and the day after each stored alert."""
+    t = _tables(spark, base_dir)
+    return review.alert_aftermath(t.history, t.ledger, t.wallet)
+
+
+def tax_number_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks that name nobody as written, but a known person once their tax number is cleaned."""
+    t = _tables(spark, base_dir)
+    return review.tax_number_repairs(decoded_checks(t.messages), t.ledger, t.limits)

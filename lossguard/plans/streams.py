@@ -1,7 +1,7 @@
 """Jobs that run as streams or write tables: they write, then return what they wrote.
 
-Each call writes under a fresh folder inside the session's shared
-checkpoint folder (``spark.checkpoint.dir``).
+Unless it is given a target of its own, each call writes under a fresh folder
+inside the session's shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lossguard import schemas
+from lossguard.config import ALERT_TOPIC
 from lossguard.operators import checks as check_ops
 from lossguard.operators import ledger as ledger_ops
 from lossguard.operators.alerts import HISTORY_COLUMNS, history_rows
@@ -18,9 +19,11 @@ from lossguard.plans.monitor import BATCH_RUN_ID, decide_loss_alerts
 from lossguard.session import new_work_dir, use_utc
 from lossguard.sources.streams import table_stream
 from lossguard.sources.tables import MonitorTables
-from lossguard.sources.writers import AlertHistory, BatchTable, FileMessageSink, upsert_by_key, write_snapshot
+from lossguard.sources.writers import (AlertHistory, BatchTable, FileMessageSink, MessageSink, upsert_by_key,
+                                       write_snapshot)
 from lossguard.streaming.checks import CheckDecoderStream
 from lossguard.streaming.monitor import LossMonitorStream, run_daily_backfill
+from lossguard.streaming.schedule import ScheduledMonitor
 from lossguard.streaming.settle import RoundSettlementStream
 
 STREAM_ID = "loss_monitor"
@@ -41,6 +44,18 @@ def loss_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.stored_alerts(spark).select(*BATCH_ALERT_COLUMNS)
 
 
+def scheduled_monitor_runs(spark: SparkSession, base_dir: str, target: str | None = None, sink: MessageSink | None = None,
+                           strict: bool = False) -> DataFrame:
+    """Run the monitor for every day that ``target`` hasn't finished; return its run log.
+
+    ``target`` keeps the alert history, quarantine and log between calls. Alerts
+    are published to ``sink``, by default to files in the target.
+    """
+    t = _tables(spark, base_dir)
+    target = target or new_work_dir(spark, "scheduled-monitor")
+    return ScheduledMonitor(t, target, sink or FileMessageSink(f"{target}/{ALERT_TOPIC}"), strict=strict).run()
+
+
 def daily_backfill_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-run the monitor over past checks one UTC day at a time; write and return the alerts."""
     t = _tables(spark, base_dir)

@@ -23,3 +23,9 @@ def test_runs_a_job_and_refuses_an_existing_output(spark, scratch_dir):
     assert pq.read_table(out).column_names[:2] == ["message_key", "individual_tax_number"]
     with pytest.raises(Exception):
         main(["loss_alerts", data_dir("sf0.001"), out])
+
+
+def test_options_reach_only_jobs_that_take_them(scratch_dir):
+    for arguments in (["loss_alerts", "--target", "x"], ["latest_checks", "--strict"], ["monitor"]):
+        with pytest.raises(SystemExit):
+            main([*arguments[:1], data_dir("sf0.001"), os.path.join(scratch_dir, "out"), *arguments[1:]])
