@@ -165,10 +165,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     wanted = stored(possible.groupBy("first.doc_id").agg(
         F.collect_list(F.struct("first.line_no", "line", "same_start", "same_end")).alias("wanted")), "lines")
     likely, _ = split_by_id(docs.select("doc_id", "text"), wanted)
-    texts = stored(likely.join(wanted, "doc_id")
-                   .select("doc_id", F.split("text", "\n").alias("all"), F.explode("wanted").alias("at"))
+    # The wanted lines are picked before they become rows, so that a text is split once.
+    picked = let(F.split("text", "\n"), lambda all_lines: F.transform("wanted", lambda at: F.struct(
+        at.alias("at"), F.get(all_lines, at["line_no"]).alias("text"))))
+    texts = stored(likely.join(wanted, "doc_id").select("doc_id", F.inline(picked))
                    .select("at.line", F.struct("doc_id", "at.line_no").alias("first"), "at.same_start", "at.same_end",
-                           _line_words(F.get("all", F.col("at.line_no"))).alias("words"))
+                           _line_words(F.col("text")).alias("words"))
                    .where(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]), "lines")
 
     least = _shared_part(F.size("words") - 1)
@@ -197,8 +199,8 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     gone = stored(repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_from"))
                   .agg(F.collect_set("line_no").alias("gone_lines")), "lines")
-    left = F.array_join(F.filter(F.split("text", "\n"),
-                                 lambda line, i: ~F.array_contains("gone_lines", i)), "\n")
+    left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone_lines"), lambda i: F.get(lines, i)), "\n"))
     likely, others = split_by_id(docs, gone.select(F.col("gone_from").alias("doc_id")))
     joined = (likely.join(gone, likely["doc_id"] == F.col("gone_from"), "left").drop("gone_from")
               .unionByName(others.withColumn("gone_lines", F.lit(None).cast("array<int>"))))

@@ -117,6 +117,14 @@ def test_repeated_lines_match_all_pairs(spark):
         assert removed[i].text == left and removed[i].removed_lines == sum(d == i for d, _ in expected)
 
 
+def test_a_document_of_very_many_lines(spark):
+    # Made up for the test: each line is its own, but every third one comes again with another last word.
+    lines = [" ".join(f"w{i}x{k}" for k in range(8)) + (f" end{i}" if i % 3 == 0 else "") for i in range(30_000)]
+    again = [line.rsplit(" ", 1)[0] + " other" for line in lines[::3]]
+    (got,) = line_dedup.dedupe_lines(_docs(spark, [(1, "\n".join(lines + again), "a")])).collect()
+    assert got.removed_lines == len(again) and got.text == "\n".join(lines)
+
+
 def test_short_unspaced_and_tabbed_lines_repeat_too(spark):
     # Lines made up for the test; each is followed by whether it repeats an earlier one.
     lines = [("Read more", False), ("read  more", True), ("Read less", False), ("", False), ("", False), (" \t", False),
