@@ -12,11 +12,15 @@ starts with an empty state; when a partition continues a person from the
 previous one, it is re-run with that partition's final state, until no
 starting state changes. Only one small state row per partition ever reaches
 Spark's driver.
+
+``default_limit_simulation`` asks the same of many default limits and windows.
+One scan carries a state for each of them, so the ledger is read, summed and
+sorted once however many defaults are tried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -82,6 +86,7 @@ def first_breach_times(ledger: DataFrame, limits: DataFrame, policy: LossPolicy
 
 _SCAN_OUT = T.StructType([
     T.StructField("kind", T.StringType()),
+    T.StructField("rule", T.IntegerType()),
     T.StructField("pid", T.IntegerType()),
     T.StructField(TAX, T.StringType()),
     T.StructField("at_us", T.LongType()),
@@ -94,8 +99,11 @@ _SCAN_OUT = T.StructType([
 ])
 
 
-def _scan(entries: dict):
-    """Per-partition scan; ``entries`` maps a partition to the state it starts with.
+def _scan(entries: dict, rules: list[tuple[float, int, int]]):
+    """Per-partition scan under every rule; ``entries`` maps a partition to its starting state per rule.
+
+    A rule is a default limit, a default window in microseconds and the number
+    of the ``lo`` columns that belong to that window.
 
     The helpers are defined inside, so the whole scan ships to Python
     workers by value.
@@ -123,8 +131,13 @@ def _scan(entries: dict):
         hits0 = np.flatnonzero((x0 < 0) & (-cents0 / 100 > limit))
         starts = np.flatnonzero(np.r_[True, tax[1:] != tax[:-1]]) if n else np.array([], dtype=int)
         ends = np.r_[starts[1:], n]
-        alerts, state = [], None
-        for s, e in zip(starts, ends):
+        # A person without a breach and without a state from before cannot have an alert.
+        busy = set((np.searchsorted(starts, hits0, side="right") - 1).tolist())
+        if n and entry is not None and entry[0] == tax[0]:
+            busy.add(0)
+        alerts, last = [], None
+        for person in sorted(busy):
+            s, e = starts[person], ends[person]
             state = entry[1:] if s == 0 and entry is not None and entry[0] == tax[s] else None
             i = s
             while i < e:
@@ -151,30 +164,37 @@ def _scan(entries: dict):
                 j = int(hits0[p])
                 alerts.append((tax[j], int(d[j]), int(cents0[j]), lo_next[j]))
                 state, i = (int(d[j]), int(c_d[j]), d_next[j]), j + 1
-        last = (tax[n - 1], *state) if n and state is not None else None
+            if e == n and state is not None:
+                last = (tax[s], *state)
         return alerts, last
 
     def _optional(values) -> list:
         return [None if v is None or v != v else int(v) for v in values]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, pid, first_tax, last_tax, carry = [], None, None, None, None
+        rows, pid, first_tax, last_tax, carry = [], None, None, None, {}
         for pdf in batches:
             if pdf.empty:
                 continue
             if pid is None:
                 pid, first_tax = int(pdf["pid"].iloc[0]), pdf[TAX].iloc[0]
-                carry = entries.get(pid)
-            cols = {c: pdf[c].to_numpy() for c in (TAX, "d_us", "w_us", "loss_limit", "d_units", "lo_units")}
-            cols["lo_next_us"] = _optional(pdf["lo_next_us"].tolist())
-            cols["d_next_us"] = _optional(pdf["d_next_us"].tolist())
-            alerts, carry = _scan_block(cols, carry)
-            rows += [("alert", pid, who, at, cents, start, None, None, None, None)
-                     for who, at, cents, start in alerts]
+                carry = dict(entries.get(pid, {}))
+            shared = {c: pdf[c].to_numpy() for c in (TAX, "d_us", "d_units")}
+            shared["d_next_us"] = _optional(pdf["d_next_us"].tolist())
+            own_limit, own_window = pdf["own_limit"], pdf["own_w_us"]
+            for rule, (limit, window, j) in enumerate(rules):
+                cols = shared | {
+                    "loss_limit": own_limit.fillna(limit).to_numpy(), "w_us": own_window.fillna(window).to_numpy("int64"),
+                    "lo_units": pdf[f"lo{j}_units"].to_numpy(), "lo_next_us": pdf[f"lo{j}_next_us"].to_numpy()}
+                alerts, carry[rule] = _scan_block(cols, carry.get(rule))
+                rows += [("alert", rule, pid, who, at, cents, int(start), None, None, None, None)
+                         for who, at, cents, start in alerts]
             last_tax = pdf[TAX].iloc[-1]
         if pid is not None:
-            state = carry[1:] if carry is not None and carry[0] == last_tax else (None, None, None)
-            rows.append(("state", pid, last_tax, None, None, None, first_tax, *state))
+            for rule in range(len(rules)):
+                state = carry[rule]
+                state = state[1:] if state is not None and state[0] == last_tax else (None, None, None)
+                rows.append(("state", rule, pid, last_tax, None, None, None, first_tax, *state))
         yield pd.DataFrame(rows, columns=_SCAN_OUT.fieldNames())
 
     return run
@@ -184,70 +204,124 @@ def _micros(c: str) -> F.Column:
     return F.unix_micros(F.col(c))
 
 
-def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy(),
-                           partitions: int | None = None) -> DataFrame:
-    """Alerts if the loss check ran after every round, each alert restarting the sum.
+def _scan_points(ledger: DataFrame, limits: DataFrame, windows: list[int]) -> DataFrame:
+    """Every person's round times with the totals that the scan needs under each default window.
 
-    ``partitions`` fixes the number of scan tasks; by default it follows the
-    number of round times, about ``POINTS_PER_TASK`` per task.
+    ``own_limit`` and ``own_w_us`` are NULL where a default applies. Persons
+    with their own window need one lookup, which serves all default windows.
     """
-    looked = trailing_points(ledger, limits, policy)
-    points = looked.select(
-        TAX, _micros("d").alias("d_us"),
-        (F.col("window_hours").cast("long") * F.lit(MICROS_PER_HOUR)).alias("w_us"), "loss_limit",
-        (F.col("d_sum") * F.lit(MICRO_UNITS)).cast("long").alias("d_units"),
-        (F.col("lo_sum") * F.lit(MICRO_UNITS)).cast("long").alias("lo_units"),
-        _micros("lo_next").alias("lo_next_us"), _micros("d_next").alias("d_next_us"),
-    )
+    norm = normalized_limits(limits).select(
+        TAX, F.col("losses_limit").alias("own_limit"),
+        F.when(F.col("losses_time_window") > 0, F.col("losses_time_window")).alias("own_hours"))
+    dated = ledger.where(F.col("result_date").isNotNull()).select(TAX, "result_date", "amount")
+    points = dated.select(TAX, F.col("result_date").alias("d")).distinct().join(norm, TAX, "left")
+    starts = [f"lo{j}" for j in range(len(windows))]
+    for j, hours in enumerate(windows):
+        start = minus_hours(F.col("d"), F.coalesce("own_hours", F.lit(hours)))
+        points = points.withColumn(starts[j], F.when(F.col("own_hours").isNull() | F.lit(j == 0), start))
+    looked = running_totals_at(dated, points, [TAX], ["d", *starts], restrict_to_probe_keys=False)
+
+    def units(total: F.Column) -> F.Column:
+        return (total * F.lit(MICRO_UNITS)).cast("long")
+
+    return looked.select(
+        TAX, _micros("d").alias("d_us"), units(F.col("d_sum")).alias("d_units"), _micros("d_next").alias("d_next_us"),
+        "own_limit", (F.col("own_hours").cast("long") * F.lit(MICROS_PER_HOUR)).alias("own_w_us"),
+        *[units(F.coalesce(f"{c}_sum", "lo0_sum")).alias(f"{c}_units") for c in starts],
+        *[F.unix_micros(F.coalesce(f"{c}_next", "lo0_next")).alias(f"{c}_next_us") for c in starts])
+
+
+def alerts_after_every_round(ledger: DataFrame, limits: DataFrame, policies: Sequence[LossPolicy],
+                             partitions: int | None = None) -> DataFrame:
+    """The alerts of ``continuous_loss_alerts`` under each of ``policies``.
+
+    Column ``rule`` is the position of the policy. Of a policy only the
+    default limit and the default window count here. ``partitions`` fixes the
+    number of scan tasks; by default it follows the number of round times,
+    about ``POINTS_PER_TASK`` per task.
+    """
+    windows = sorted({p.default_window_hours for p in policies})
+    rules = [(float(p.default_limit), p.default_window_hours * MICROS_PER_HOUR, windows.index(p.default_window_hours))
+             for p in policies]
     # Written once: the range partitioner samples it and the scan reads it.
-    points = materialize(points)
+    points = materialize(_scan_points(ledger, limits, windows))
     if partitions is None:
         partitions = max(1, -(-points.count() // POINTS_PER_TASK))
     ordered = materialize(points.repartitionByRange(partitions, TAX, "d_us").sortWithinPartitions(TAX, "d_us"))
     ordered = ordered.withColumn("pid", F.spark_partition_id())
 
-    entries: dict[int, tuple] = {}   # starting state of each partition's latest run
-    exits: dict[int, object] = {}    # final state of each partition's latest run
-    latest_run: dict[int, int] = {}  # which run holds each partition's final alerts
+    entries: dict[int, dict[int, tuple]] = {}  # starting states of each partition's latest run
+    exits: dict[int, dict[int, object]] = {}   # final states of each partition's latest run
+    latest_run: dict[int, int] = {}            # which run holds each partition's final alerts
     runs: list[DataFrame] = []
-    todo: list[int] | None = None    # None: every partition
+    todo: list[int] | None = None              # None: every partition
     while True:
         source = ordered if todo is None else ordered.where(F.col("pid").isin(todo))
-        out = materialize(source.mapInPandas(_scan(dict(entries)), _SCAN_OUT))
+        out = materialize(source.mapInPandas(_scan(dict(entries), rules), _SCAN_OUT))
         runs.append(out)
         for state in out.where(F.col("kind") == "state").collect():
-            exits[state.pid] = state
+            exits.setdefault(state.pid, {})[state.rule] = state
             latest_run[state.pid] = len(runs) - 1
-        wanted: dict[int, tuple] = {}
+        wanted: dict[int, dict[int, tuple]] = {}
         pids = sorted(exits)
         for prev, cur in zip(pids, pids[1:]):
-            before, after = exits[prev], exits[cur]
-            if before[TAX] == after.first_tax and before.reset_us is not None:
-                wanted[cur] = (after.first_tax, before.reset_us, before.reset_units, before.reset_next_us)
+            for rule, before in exits[prev].items():
+                first_tax = exits[cur][rule].first_tax
+                if before[TAX] == first_tax and before.reset_us is not None:
+                    wanted.setdefault(cur, {})[rule] = (
+                        first_tax, before.reset_us, before.reset_units, before.reset_next_us)
         todo = [p for p in pids if wanted.get(p) != entries.get(p)]
         if not todo:
             break
-        for p in todo:
-            if p in wanted:
-                entries[p] = wanted[p]
-            else:
-                entries.pop(p, None)
+        entries = wanted
 
     alerts = None
     for i, out in enumerate(runs):
         mine = [p for p, run in latest_run.items() if run == i]
-        if not mine:
+        if not mine and alerts is not None:
             continue
         part = out.where((F.col("kind") == "alert") & F.col("pid").isin(mine))
         alerts = part if alerts is None else alerts.unionByName(part)
     return alerts.select(
-        TAX,
+        "rule", TAX,
         F.timestamp_micros(F.col("at_us")).alias("alert_at"),
         (F.col("cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("amount"),
         F.timestamp_micros(F.col("from_us")).alias("from_date_time"),
     )
 
 
+def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy(),
+                           partitions: int | None = None) -> DataFrame:
+    """Alerts if the loss check ran after every round, each alert restarting the sum."""
+    return alerts_after_every_round(ledger, limits, [policy], partitions).drop("rule")
+
+
+def default_limit_simulation(ledger: DataFrame, limits: DataFrame,
+                             default_limits: Sequence[float] = (1000, 2000, 3000, 5000),
+                             default_windows: Sequence[int] = (6, 12, 24, 48),
+                             partitions: int | None = None) -> DataFrame:
+    """Alerts, alerted persons and their total loss under each pair of a default limit and window (hours).
+
+    The alerts are those of ``continuous_loss_alerts``. Personal settings still
+    win, so a pair only changes the outcome of persons who lack one. Pairs
+    without alerts are reported with zeros.
+    """
+    policies = [LossPolicy(default_limit=limit, default_window_hours=hours)
+                for limit in default_limits for hours in default_windows]
+    alerts = alerts_after_every_round(ledger, limits, policies, partitions)
+    persons = alerts.groupBy("rule", TAX).agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs("amount")).alias("loss"))
+    totals = persons.groupBy("rule").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("persons"), F.sum("loss").alias("loss"))
+    pairs = ledger.sparkSession.createDataFrame(
+        [(i, float(p.default_limit), p.default_window_hours) for i, p in enumerate(policies)],
+        "rule int, default_limit double, default_window_hours int")
+    return pairs.join(totals, "rule", "left").select(
+        "default_limit", "default_window_hours",
+        F.coalesce("n", F.lit(0)).cast("long").alias("alert_count"),
+        F.coalesce("persons", F.lit(0)).cast("long").alias("person_count"),
+        F.coalesce("loss", F.lit(0)).cast("decimal(38,2)").alias("total_loss"))
+
+
 def unchecked_breaches(ledger: DataFrame, limits: DataFrame, checks: DataFrame,
                        policy: LossPolicy = LossPolicy()) -> DataFrame:
     """Persons over their loss limit as of a round that ended after their last check.

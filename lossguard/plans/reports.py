@@ -180,6 +180,12 @@ def continuous_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return trailing.continuous_loss_alerts(t.ledger, t.limits)
 
 
+def default_limit_simulation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts and alerted persons that other default loss limits and windows would bring."""
+    t = _tables(spark, base_dir)
+    return trailing.default_limit_simulation(t.ledger, t.limits)
+
+
 def unchecked_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Persons over their loss limit as of a round that ended after their last check."""
     t = _tables(spark, base_dir)

@@ -55,3 +55,24 @@ def test_breach_after_the_last_check_is_unchecked_even_if_an_earlier_one_was_che
     got = trailing.unchecked_breaches(rounds, rules, checks).collect()
     assert sorted((r[0], r.first_breach_at, r.last_check_at) for r in got) == [
         ("1", at("09:00:00"), at("01:30:00")), ("3", at("01:00:00"), None)]
+
+
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_simulated_defaults_match_the_plain_loop_under_each_pair(spark, odd, monkeypatch, partitions):
+    t, limits, rows = odd
+    got = {(r.default_limit, r.default_window_hours): tuple(r)[2:] for r in trailing.default_limit_simulation(
+        t.ledger, t.limits, (500, 2000), (3, 12, 48), partitions=partitions).collect()}
+    expected = {}
+    for limit in (500.0, 2000.0):
+        for hours in (3, 12, 48):
+            monkeypatch.setattr(rm, "DEFAULT_LIMIT", limit)
+            monkeypatch.setattr(rm, "DEFAULT_HOURS", hours)
+            alerts = rm.per_round(rows, limits, reset=True)
+            expected[limit, hours] = (len(alerts), len({a[0] for a in alerts}), sum(-a[2] for a in alerts))
+    assert got == expected
+    assert len(set(expected.values())) > 2
+
+
+def test_simulation_of_an_empty_ledger_reports_zeros(spark):
+    got = trailing.default_limit_simulation(ledger(spark, []), limits(spark, [("1", 10.0, 2)]), (1000,), (6, 12))
+    assert sorted(tuple(r) for r in got.collect()) == [(1000.0, 6, 0, 0, 0), (1000.0, 12, 0, 0, 0)]
