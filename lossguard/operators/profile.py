@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossguard.config import LossPolicy
@@ -55,6 +55,12 @@ def person_summary(ledger: DataFrame, limits: DataFrame, history: DataFrame, che
     )
 
 
+def risk_score(net: Column, limit: Column) -> Column:
+    """Share of the loss limit already lost; any loss is infinitely risky under a limit below 0."""
+    loss = F.greatest(-net, F.lit(0).cast("decimal(18,2)")).cast("double")
+    return F.when(limit > 0, loss / limit).otherwise(F.when(loss > 0, F.lit(float("inf"))).otherwise(0.0))
+
+
 def loss_risk_scores(evaluated: DataFrame, history: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
     """Risk that a person is about to breach their loss limit.
 
@@ -67,13 +73,10 @@ def loss_risk_scores(evaluated: DataFrame, history: DataFrame, policy: LossPolic
     """
     prior = history.groupBy(TAX).agg(F.count_distinct("event_id").alias("prior_alerts"))
     net = F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(18,2)"))
-    loss = F.greatest(-net, F.lit(0).cast("decimal(18,2)")).cast("double")
-    limit = F.col("loss_limit")
-    score = F.when(limit > 0, loss / limit).otherwise(F.when(loss > 0, F.lit(float("inf"))).otherwise(0.0))
     scored = evaluated.join(prior, TAX, "left").select(
         TAX, F.col("check_date_time").alias("as_of"), "loss_limit", "window_hours",
         round_away_from_zero(net).alias("period_net"), F.coalesce("round_count", F.lit(0)).alias("round_count"),
-        F.coalesce("prior_alerts", F.lit(0)).alias("prior_alerts"), score.alias("risk_score"),
+        F.coalesce("prior_alerts", F.lit(0)).alias("prior_alerts"), risk_score(net, F.col("loss_limit")).alias("risk_score"),
         F.col("breach"),
     )
     step = F.when(F.col("prior_alerts") > 0, F.lit(1)).otherwise(F.lit(0))

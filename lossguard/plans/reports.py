@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossguard.config import LossPolicy
-from lossguard.operators import approx, ledger as ledger_ops, profile, providers, review, sessions, trailing, wallet as wallet_ops
+from lossguard.operators import approx, backtest, ledger as ledger_ops, profile, providers, review, sessions, trailing, wallet as wallet_ops
 from lossguard.operators.checks import decoded_checks, latest_checks
 from lossguard.operators.evaluate import ALERT_COLUMNS, alert_rows, check_cutoffs, evaluate_checks
 from lossguard.operators.history import last_alert_ends
@@ -81,6 +81,12 @@ def loss_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.loss_risk_scores(_evaluate_at_latest_round(t), t.history)
 
 
+def risk_score_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk scores as of every day with stored alerts, against who was alerted on that day."""
+    t = _tables(spark, base_dir)
+    return backtest.risk_score_backtest(t.ledger, t.limits, t.history)
+
+
 # Wallet -----------------------------------------------------------------
 
 def settled_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
