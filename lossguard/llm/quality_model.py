@@ -5,6 +5,7 @@ unlabelled text is a mixture of good and bad, so the risk on bad documents is
 the risk on all text less the good documents' part of it, which the class prior
 weighs. That difference is kept from going below zero (the non-negative unbiased
 risk), or the model could drive it down by learning the good documents by heart.
+The class prior is estimated from the same two samples (``estimate_prior``).
 
 A text is described by the shares of its bytes and of the steps between kinds
 of characters, which the order of letters, marks and spaces leaves in it.
@@ -60,9 +61,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    def logit(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.mean) / self.scale @ self.weights + self.bias
+
     def score(self, texts: list[str]) -> np.ndarray:
-        x = (describe(texts) - self.mean) / self.scale
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights + self.bias, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.logit(describe(texts)), -30, 30)))
 
 
 def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
@@ -91,6 +94,25 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     return QualityModel(mean, scale, weights[:-1], float(weights[-1]))
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good documents in the unlabelled text; the rows of both must be in random order.
+
+    Whatever ranks the texts, the part of the unlabelled ones above a bar is at
+    least the prior times the part of the good ones above it. So the prior is at
+    most the ratio of the two, and close to it where hardly any bad text passes.
+    A model from every other row ranks the remaining rows; the bar is the one
+    with the lowest ratio once its sampling error is added (confidence 90%).
+    """
+    model = fit(good[::2], unlabelled[::2], 0.5)
+    ours, others = (np.sort(model.logit(x[1::2])) for x in (good, unlabelled))
+    if not len(ours) or not len(others):
+        return 0.5
+    above = 1 - np.arange(len(ours)) / len(ours)
+    ratio = (1 - np.searchsorted(others, ours) / len(others)) / above
+    error = (np.sqrt(np.log(40) / 2 / len(ours)) + np.sqrt(np.log(40) / 2 / len(others))) / above
+    return float(np.clip(ratio[np.argmin(ratio + error)], 0.01, 0.99))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents whose labels are for testing only."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
@@ -99,24 +121,23 @@ def is_held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on documents labelled good outside the held-out fifth, and on unlabelled ones.
 
-    The class prior is the share of good documents among the labelled ones.
     Samples are the documents with the smallest hashed ids, so a rerun gets the
-    same ones. Without any good document every text scores the prior, or 0.5.
+    same ones. Without any good document every text scores 0.5.
     """
-    known = labels.where(~is_held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    prior = known.agg(F.avg("quality")).first()[0]
+    trusted = labels.where(~is_held_out(F.col("doc_id")) & (F.col("quality") == 1)).select("doc_id").distinct()
 
     def sample(ids: DataFrame, most: int) -> np.ndarray:
-        picked = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        rows = docs.select("doc_id", "text").join(picked, "doc_id").select(_describe_column(F.col("text")).alias("x")).collect()
-        return np.array([np.frombuffer(r["x"], dtype=np.float32) for r in rows])
+        picked = ids.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(most)
+        rows = docs.select("doc_id", "text").join(picked, "doc_id").select(
+            "place", "doc_id", _describe_column(F.col("text")).alias("x")).collect()
+        return np.array([np.frombuffer(r["x"], dtype=np.float32) for r in sorted(rows)])
 
-    good = sample(known.where("quality = 1").select("doc_id").distinct(), MAX_GOOD)
+    good = sample(trusted, MAX_GOOD)
     unlabelled = sample(docs.select("doc_id").distinct(), MAX_UNLABELLED)
     if not len(good):
         width = describe([""]).shape[1]
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    return fit(good, unlabelled, min(max(float(prior), 0.01), 0.99))
+    return fit(good, unlabelled, estimate_prior(good, unlabelled))
 
 
 def _describe_column(text: Column) -> Column:

@@ -6,10 +6,9 @@ gets its share in a corpus of any size.
 Each source's documents form one stream in a seeded random order. The mix is a
 row of shards with the same number of equal blocks of words each; every block
 goes to the source with the highest quotient target / (2 * blocks so far + 1),
-which gives whole-number quotas per shard. Their totals decide how much of each
-source is taken; documents are not dealt to shards. A source's blocks are cut from its
-stream in order, so which documents they hold depends on the seed alone. A
-source whose target exceeds its size runs through its stream again, up to
+which gives whole-number quotas per shard. Each shard takes the next blocks of
+every source's stream up to its quotas, so all shards have the mix of the whole,
+and the seed alone decides which documents they hold. A source whose target exceeds its size runs through its stream again, up to
 ``MAX_REPEATS`` times.
 """
 
@@ -103,8 +102,9 @@ def mix_sources(docs: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3), se
     """Words that the mix takes of each document, repeats counted.
 
     Sources in code point order, NULL last, weigh as ``weight_cycle`` repeated.
-    Returns ``doc_id, text_hash, size, source_size, target, taken`` with a row
-    for each row of ``docs``; rows alike in id and text may swap places. A NULL
+    Returns ``doc_id, text_hash, size, source_size, target, taken, shards`` with a
+    row for each row of ``docs``; ``shards`` names the shard (from 0) in which each
+    copy of the document begins; rows alike in id and text may swap places. A NULL
     text has size 0 and is never taken. The driver sees one size per source.
     """
     sized = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"),
@@ -114,18 +114,20 @@ def mix_sources(docs: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3), se
     sizes = [int(r["size"]) for r in found]
     if not found:
         return sized.select("doc_id", "text_hash", "size", F.lit(0).cast("long").alias("source_size"),
-                            F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("taken"))
+                            F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("taken"),
+                            F.array().cast("array<int>").alias("shards"))
     targets = target_sizes(sizes, [weight_cycle[i % len(weight_cycle)] for i in range(len(found))])
     block = _block_size(sum(sizes), targets, blocks)
     count = sum(sizes) // block
     per_shard = shard_quotas(targets, count, max(SHARD_BLOCKS, -(-count // SHARDS)))
-    quotas = np.sum(per_shard, axis=0, dtype=int).tolist()
-    wanted = [min(int(q) * block, MAX_REPEATS * s) for q, s in zip(quotas, sizes, strict=True)]
+    ends = (np.cumsum(np.array(per_shard, dtype=int), axis=0) * block).T.tolist()
+    wanted = [min(e[-1], MAX_REPEATS * s) for e, s in zip(ends, sizes, strict=True)]
     plan = docs.sparkSession.createDataFrame(
-        [(i, r["source"], s, float(t), w) for i, (r, s, t, w) in enumerate(zip(found, sizes, targets, wanted, strict=True))],
-        "source_no int, planned_source string, source_size long, target double, wanted long")
+        [(i, r["source"], *plan) for i, (r, *plan) in enumerate(zip(found, sizes, targets, wanted, ends, strict=True))],
+        "source_no int, planned_source string, source_size long, target double, wanted long, shard_ends array<long>")
     placed = _stream_position(sized.join(plan, sized["source"].eqNullSafe(F.col("planned_source"))), seed)
-    return placed.select("doc_id", "text_hash", "size", "source_size", "target", _taken().alias("taken"))
+    return placed.withColumn("taken", _taken()).select(
+        "doc_id", "text_hash", "size", "source_size", "target", "taken", _shards().alias("shards"))
 
 
 def _taken() -> Column:
@@ -136,6 +138,17 @@ def _taken() -> Column:
     return (passes * F.col("size") + part).cast("long")
 
 
+def _shards() -> Column:
+    """For each copy that the mix takes, the shard whose blocks hold its first word."""
+    def shard_of(copy: Column) -> Column:
+        place = F.col("before") + copy * F.col("source_size")
+        return F.size(F.filter("shard_ends", lambda end: end <= place))
+
+    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    return F.when(F.col("taken") > 0, F.transform(F.sequence(F.lit(0), copies - 1), shard_of)).otherwise(
+        F.array().cast("array<int>"))
+
+
 def apply_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mixed corpus in the columns of ``docs``: each document as often as the mix takes it.
 

@@ -7,7 +7,7 @@ all queries of a block at once. After each segment every vector has a partial
 score and a proven bound on what is still to come: the lengths of what is left
 of the query and of the vector, multiplied. A query stops as soon as no more
 than a few vectors can still reach its k-th best score; those are rescored
-exactly. Nothing is cut off without that proof.
+exactly, in integers. Nothing is cut off without that proof.
 
 Vectors are dealt into shards and queries into blocks; each shard meets each
 block in a task of bounded size and returns k rows per query.
@@ -51,7 +51,10 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     partial = np.zeros((len(queries), len(vectors)))
     partial[query_ids[:, None] == ids[None, :]] = -np.inf
     found, active = [], np.arange(len(queries))
-    lengths = np.sqrt((queries ** 2).sum(1))
+    exact_queries, exact_vectors = queries.astype(np.int64), vectors.astype(np.int64)
+    lengths, longest = np.sqrt((queries ** 2).sum(1)), np.sqrt((vectors ** 2).sum(1).max(initial=0))
+    # No sum of products in doubles is further from the truth than this.
+    rounding = 0.5 + 8 * vectors.shape[1] * np.finfo(float).eps * lengths * longest
     last = int(np.frexp(np.abs(vectors).max(initial=0))[1]) <= 0
     for segment, left in segments(vectors) if not last else [(vectors, np.zeros(len(vectors)))]:
         partial[active] += queries[active] @ segment.T
@@ -59,13 +62,13 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         lowest = partial[active] - open_part
         kth = np.partition(lowest, -top, axis=1)[:, -top] if len(vectors) > top else np.full(len(active), -np.inf)
         # Rounding must not exclude a vector that ties with the k-th.
-        possible = partial[active] + open_part >= kth[:, None] - 0.5
+        possible = partial[active] + open_part >= (kth - rounding[active])[:, None]
         done = exhausted | (possible.sum(1) <= max(RESCORE, top))
         for q, members in zip(active[done], possible[done], strict=True):
             at = np.flatnonzero(members & (ids != query_ids[q]))
-            scores = vectors[at] @ queries[q]
+            scores = exact_vectors[at] @ exact_queries[q]
             best = np.lexsort((ids[at], -scores))[:top]
-            found.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[at[best]], "score": scores[best].astype(np.int64)}))
+            found.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[at[best]], "score": scores[best]}))
         active = active[~done]
         if not len(active):
             break

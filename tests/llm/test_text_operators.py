@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -181,8 +182,8 @@ def test_mix_meets_its_targets(spark, odd_rows):
     first, again = (sorted(map(tuple, source_mix.mix_sources(docs).collect())) for _ in range(2))
     assert first == again and len(first) == len(odd_rows)
     by_target = collections.defaultdict(int)
-    for _, _, size, _, target, taken in first:
-        assert 0 <= taken <= 3 * size
+    for _, _, size, _, target, taken, shards in first:
+        assert 0 <= taken <= 3 * size and len(shards) == -(-taken // max(size, 1))
         by_target[target] += taken
     assert all(abs(taken - target) <= 5 for target, taken in by_target.items())
     assert source_mix.apply_mix(docs).columns == docs.columns
@@ -195,6 +196,23 @@ def test_small_source_gets_its_share_of_a_large_mix(spark):
     assert abs(taken[1] - 1500) <= 15 and abs(sum(taken.values()) - 500_500) <= 15
 
 
+def test_every_shard_has_the_mix_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_BLOCKS", 1000)
+    rows = [(i, "word " * (1 + i % 7), "ab"[i % 5 == 0]) for i in range(4000)]
+    got = source_mix.mix_sources(_docs(spark, rows), (1, 2), blocks=4000).collect()
+    words = collections.defaultdict(int)
+    for r in got:
+        for copy, shard in enumerate(r.shards):
+            words[shard, r.target] += min(r.size, r.taken - copy * r.size)
+    shards, targets = ({key[i] for key in words} for i in (0, 1))
+    assert shards == set(range(max(shards) + 1)) and len(shards) > 3
+    full = sorted(shards)[:-1]
+    for target in targets:
+        share = target / sum(targets)
+        for shard in full:
+            assert abs(words[shard, target] / sum(words[shard, t] for t in targets) - share) < 0.02
+
+
 def test_encoding_equals_the_tokenizers_library(spark, odd_rows):
     rng = random.Random(5)
     pieces = ["a", "the", " ", "  ", "\n", "\t", "'s", "é", "👍", "½", "́", "2024", "!!", "<|endoftext|>", "\x85", "　", "ing"]
@@ -240,6 +258,20 @@ def test_top_matches_equal_brute_force(spark):
     assert len(got) == 20
 
 
+def test_scores_of_very_long_vectors_are_exact(spark):
+    # Products of these components add up to more than a double can hold exactly.
+    rng = random.Random(8)
+    vectors = {i: [rng.uniform(-30_000, 30_000) for _ in range(24)] for i in range(300)}
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items()}
+    got = collections.defaultdict(list)
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    for r in topk_search.top_matches(rows, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((-r.score, r.vec_id))
+    for q in range(0, 300, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        assert got[q] == scores[:10]
+
+
 def test_url_rules_and_host_verdicts(spark):
     # Hosts made up for the test.
     link = '<a href="https://www.bad.net/es/1">x</a>'
@@ -305,6 +337,16 @@ def test_identifiers_by_form_and_by_context(spark):
     assert got[53].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+@pytest.mark.parametrize("share", [0.3, 0.8])
+def test_class_prior_is_estimated_without_bad_examples(share):
+    rng = np.random.default_rng(3)
+    def rows(n, middle):
+        return rng.normal(middle, 1, (n, 6)).astype(np.float32)
+    good, n = rows(3000, 1.5), int(6000 * share)
+    unlabelled = rng.permutation(np.concatenate([rows(n, 1.5), rows(6000 - n, -1.5)]))
+    assert quality_model.estimate_prior(good, unlabelled) == pytest.approx(share, abs=0.05)
+
+
 def test_classifier_separates_held_out_documents(spark):
     # Documents made up for the test: plain sentences are good, symbol junk is not.
     rng = random.Random(6)
