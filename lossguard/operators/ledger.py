@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossguard.functions.times import minus_hours, utc_day
-from lossguard.operators.running import running_totals_at
+from lossguard.functions.times import MICROS_PER_HOUR, utc_day
+from lossguard.operators.running import running_sums
 
 LEDGER_COLUMNS = ["individual_tax_number", "game_round_id", "provider_id", "result_type",
                   "result_date", "amount"]
@@ -65,23 +65,19 @@ def rolling_net(ledger: DataFrame, hours: int = 12) -> DataFrame:
     """For every round, the person's net and round count over the trailing ``hours``.
 
     The window is (result_date - hours, result_date], so rounds at the same
-    instant and repeated rows all count. Rows equal in the reported columns
-    get equal answers, so they are evaluated once and then multiplied back.
+    instant and repeated rows all count.
     """
+    at = F.unix_micros("result_date")
     dated = ledger.where(F.col("result_date").isNotNull())
-    distinct = dated.groupBy("individual_tax_number", "game_round_id", "result_date", "amount").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    probes = distinct.withColumn("_window_start", minus_hours(F.col("result_date"), F.lit(hours))) \
-        .withColumn("_at", F.col("result_date"))
-    looked = running_totals_at(
-        dated.select("individual_tax_number", "result_date", "amount"), probes,
-        ["individual_tax_number"], ["_at", "_window_start"], restrict_to_probe_keys=False)
-    return looked.select(
+    rounds = dated.select("individual_tax_number", "game_round_id", "result_date", "amount", at.alias("at"),
+                          F.col("amount").alias("net"), F.lit(1).cast("long").alias("rounds"))
+    passed = dated.select("individual_tax_number", (at + F.lit(hours * MICROS_PER_HOUR)).alias("at"),
+                          (-F.col("amount")).alias("net"), F.lit(-1).cast("long").alias("rounds"))
+    sums = running_sums(rounds.unionByName(passed, allowMissingColumns=True), ["individual_tax_number"], "at",
+                        ["net", "rounds"])
+    return sums.where(F.col("result_date").isNotNull()).select(
         "individual_tax_number", "game_round_id", "result_date", "amount",
-        (F.col("_at_sum") - F.col("_window_start_sum")).cast(TOTAL).alias("trailing_net"),
-        (F.col("_at_count") - F.col("_window_start_count")).alias("trailing_count"),
-        F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        F.col("net").cast(TOTAL).alias("trailing_net"), F.col("rounds").alias("trailing_count"))
 
 
 def ledger_duplicates(ledger: DataFrame) -> DataFrame:

@@ -21,6 +21,10 @@ therefore cut into buckets of ``bucket_seconds``:
    the rounds of the probe's own bucket up to the probe time.
 
 Every task therefore holds at most one bucket of one person.
+
+Where every round is a probe, ``running_sums`` is lighter: a trailing sum is a
+running sum in which each round is taken away again once its window has passed,
+so each round travels twice and nothing is looked up.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from pyspark.sql import functions as F
 from lossguard.session import materialize
 
 DEFAULT_BUCKET_SECONDS = 60
+SUM_BUCKET_SECONDS = 6 * 3600
 
 
 def _bucket(ts: Column, bucket_seconds: int) -> Column:
@@ -174,3 +179,23 @@ def running_totals_at(
         out = looked_up.groupBy(*keys, "_probe").agg(*aggs)
     return out.select(*keys, *[F.col(f"_probe.{c}").alias(c) for c in payload],
                       *[c for c in out.columns if c not in (*keys, "_probe")])
+
+
+def running_sums(events: DataFrame, keys: list[str], time_col: str, value_cols: list[str],
+                 bucket_seconds: int = SUM_BUCKET_SECONDS) -> DataFrame:
+    """``events`` with each of ``value_cols`` replaced by its running sum over the key's events.
+
+    ``time_col`` holds microseconds; events of the same time count together.
+    NULL values add nothing. Each bucket of time starts from the sum of the
+    earlier ones, which enters it as one more row, so no task holds a key's whole history.
+    """
+    start = F.col(time_col) - F.pmod(F.col(time_col), F.lit(bucket_seconds * 1_000_000))
+    placed = events.withColumn("_start", start).withColumn("_carried", F.lit(False))
+    before = Window.partitionBy(*keys).orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy(*keys, "_start").agg(*(F.sum(c).alias(c) for c in value_cols)).select(
+        *keys, "_start", F.col("_start").alias(time_col), F.lit(True).alias("_carried"),
+        *(F.sum(c).over(before).alias(c) for c in value_cols))
+    upto = Window.partitionBy(*keys, "_start").orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {c: F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in value_cols}
+    return placed.unionByName(carried, allowMissingColumns=True).select(
+        "_carried", *(sums.get(c, F.col(c)) for c in events.columns)).where("not _carried").drop("_carried")
