@@ -1,7 +1,7 @@
 """Loss checks as if run after every round: trailing sums and first breaches.
 
-``first_breach_times`` is declarative: trailing sums come from running
-totals looked up at each round time and at that time minus the window.
+``first_breach_times`` is declarative: trailing sums are running sums that a
+round leaves again once its window has passed.
 
 ``continuous_loss_alerts`` adds a reset: after an alert the sum restarts at
 the alert, so each decision depends on the previous alert. That is a scan in
@@ -30,9 +30,9 @@ from pyspark.sql import types as T
 
 from lossguard.config import LossPolicy
 from lossguard.functions.money import breaches, round_away_from_zero
-from lossguard.functions.times import MICROS_PER_HOUR, minus_hours
+from lossguard.functions.times import MICROS_PER_HOUR
 from lossguard.operators.limits import normalized_limits
-from lossguard.operators.running import running_totals_at
+from lossguard.operators.running import running_sums, running_totals_at
 from lossguard.session import materialize
 
 TAX = "individual_tax_number"
@@ -40,39 +40,31 @@ MICRO_UNITS = 1_000_000  # amounts move through the scan as integer millionths
 POINTS_PER_TASK = 250_000  # round times one scan task walks through
 
 
-def person_rules(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
-    """Loss limit and positive look-back window of every person in the ledger."""
-    people = ledger.select(TAX).distinct()
-    norm = normalized_limits(limits).select(TAX, "losses_limit", "losses_time_window")
-    window = F.col("losses_time_window")
-    return people.join(norm, TAX, "left").select(
-        TAX,
-        F.coalesce(F.col("losses_limit"), F.lit(float(policy.default_limit))).alias("loss_limit"),
-        F.when(window > 0, window).otherwise(F.lit(policy.default_window_hours)).alias("window_hours"),
-    )
-
+def _with_rules(ledger: DataFrame, limits: DataFrame) -> DataFrame:
+    """Dated rounds as ``at`` (microseconds) and ``amount``, with the person's own limit and positive window, if any."""
+    norm = normalized_limits(limits).select(
+        TAX, F.col("losses_limit").alias("own_limit"),
+        F.when(F.col("losses_time_window") > 0, F.col("losses_time_window")).alias("own_hours"))
+    return ledger.where(F.col("result_date").isNotNull()).select(
+        TAX, F.unix_micros("result_date").alias("at"), "amount").join(norm, TAX, "left")
 
-def trailing_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
-    """Every person's distinct round times with running totals at the time and a window earlier.
 
-    Columns: person, ``d`` (round time), ``lo`` (d minus the window),
-    ``loss_limit``, ``window_hours``, ``d_sum``/``lo_sum`` (totals up to each
-    time), ``d_next``/``lo_next`` (first round after each time).
-    """
-    dated = ledger.where(F.col("result_date").isNotNull())
-    points = dated.select(TAX, F.col("result_date").alias("d")).distinct().join(
-        person_rules(ledger, limits, policy), TAX)
-    points = points.withColumn("lo", minus_hours(F.col("d"), F.col("window_hours")))
-    return running_totals_at(dated.select(TAX, "result_date", "amount"), points, [TAX], ["d", "lo"],
-                             restrict_to_probe_keys=False)
+def _after(hours: F.Column) -> F.Column:
+    """When a round at ``at`` has left a window of so many hours."""
+    return F.col("at") + hours.cast("long") * F.lit(MICROS_PER_HOUR)
 
 
 def _breaching_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy) -> DataFrame:
     """Round times ``d`` at which a person's trailing net loss exceeds their limit."""
-    looked = trailing_points(ledger, limits, policy)
-    net = round_away_from_zero(F.col("d_sum") - F.col("lo_sum"))
-    return looked.select(TAX, "d", "loss_limit", "window_hours", net.alias("net")).where(
-        breaches(F.col("net"), F.col("loss_limit")))
+    hours = F.coalesce("own_hours", F.lit(policy.default_window_hours))
+    limit = F.coalesce("own_limit", F.lit(float(policy.default_limit)))
+    events = _with_rules(ledger, limits).select(TAX, F.inline(F.array(
+        F.struct("at", F.col("amount").alias("net"), limit.alias("loss_limit"), hours.alias("window_hours")),
+        F.struct(_after(hours).alias("at"), (-F.col("amount")).alias("net"), F.lit(None).cast("double").alias("loss_limit"),
+                 F.lit(None).cast("int").alias("window_hours")))))
+    sums = running_sums(events, [TAX], "at", ["net"]).where(F.col("window_hours").isNotNull())
+    return sums.select(TAX, F.timestamp_micros("at").alias("d"), "loss_limit", "window_hours",
+                       round_away_from_zero(F.col("net")).alias("net")).where(breaches(F.col("net"), F.col("loss_limit")))
 
 
 def first_breach_times(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
@@ -91,11 +83,10 @@ _SCAN_OUT = T.StructType([
     T.StructField(TAX, T.StringType()),
     T.StructField("at_us", T.LongType()),
     T.StructField("cents", T.LongType()),
-    T.StructField("from_us", T.LongType()),
+    T.StructField("after_us", T.LongType()),
     T.StructField("first_tax", T.StringType()),
     T.StructField("reset_us", T.LongType()),
     T.StructField("reset_units", T.LongType()),
-    T.StructField("reset_next_us", T.LongType()),
 ])
 
 
@@ -120,11 +111,11 @@ def _scan(entries: dict, rules: list[tuple[float, int, int]]):
         and the loop only jumps from one alert to the next. After an alert at
         time r, rows with d < r + window sum from r instead (the "tethered"
         rows); only that stretch is searched with the alert's own base.
-        ``entry`` is (person, r, total up to r, first summed time after r) or None.
+        ``entry`` is (person, r, total up to r) or None. An alert is (person,
+        time, cents, time after which its rounds were summed).
         """
         tax, d, w, limit = cols[TAX], cols["d_us"], cols["w_us"], cols["loss_limit"]
         c_d, c_lo = cols["d_units"], cols["lo_units"]
-        lo_next, d_next = cols["lo_next_us"], cols["d_next_us"]
         n = len(d)
         x0 = c_d - c_lo
         cents0 = _cents(x0)
@@ -142,7 +133,7 @@ def _scan(entries: dict, rules: list[tuple[float, int, int]]):
             i = s
             while i < e:
                 if state is not None:
-                    r, c_r, f_r = state
+                    r, c_r = state
                     k = i + int(np.searchsorted(d[i:e], r + w[s], side="left"))
                     if k > i:
                         x = c_d[i:k] - c_r
@@ -150,8 +141,8 @@ def _scan(entries: dict, rules: list[tuple[float, int, int]]):
                         hit = np.flatnonzero((x < 0) & (-cents / 100 > limit[i:k]))
                         if len(hit):
                             j = i + int(hit[0])
-                            alerts.append((tax[j], int(d[j]), int(cents[hit[0]]), f_r))
-                            state, i = (int(d[j]), int(c_d[j]), d_next[j]), j + 1
+                            alerts.append((tax[j], int(d[j]), int(cents[hit[0]]), r))
+                            state, i = (int(d[j]), int(c_d[j])), j + 1
                             continue
                     if k < e:
                         state = None
@@ -162,15 +153,12 @@ def _scan(entries: dict, rules: list[tuple[float, int, int]]):
                 if p == len(hits0) or hits0[p] >= e:
                     break
                 j = int(hits0[p])
-                alerts.append((tax[j], int(d[j]), int(cents0[j]), lo_next[j]))
-                state, i = (int(d[j]), int(c_d[j]), d_next[j]), j + 1
+                alerts.append((tax[j], int(d[j]), int(cents0[j]), int(d[j] - w[j])))
+                state, i = (int(d[j]), int(c_d[j])), j + 1
             if e == n and state is not None:
                 last = (tax[s], *state)
         return alerts, last
 
-    def _optional(values) -> list:
-        return [None if v is None or v != v else int(v) for v in values]
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, pid, first_tax, last_tax, carry = [], None, None, None, {}
         for pdf in batches:
@@ -180,73 +168,64 @@ def _scan(entries: dict, rules: list[tuple[float, int, int]]):
                 pid, first_tax = int(pdf["pid"].iloc[0]), pdf[TAX].iloc[0]
                 carry = dict(entries.get(pid, {}))
             shared = {c: pdf[c].to_numpy() for c in (TAX, "d_us", "d_units")}
-            shared["d_next_us"] = _optional(pdf["d_next_us"].tolist())
             own_limit, own_window = pdf["own_limit"], pdf["own_w_us"]
             for rule, (limit, window, j) in enumerate(rules):
                 cols = shared | {
                     "loss_limit": own_limit.fillna(limit).to_numpy(), "w_us": own_window.fillna(window).to_numpy("int64"),
-                    "lo_units": pdf[f"lo{j}_units"].to_numpy(), "lo_next_us": pdf[f"lo{j}_next_us"].to_numpy()}
+                    "lo_units": pdf[f"lo{j}_units"].to_numpy()}
                 alerts, carry[rule] = _scan_block(cols, carry.get(rule))
-                rows += [("alert", rule, pid, who, at, cents, int(start), None, None, None, None)
-                         for who, at, cents, start in alerts]
+                rows += [("alert", rule, pid, who, at, cents, after, None, None, None)
+                         for who, at, cents, after in alerts]
             last_tax = pdf[TAX].iloc[-1]
         if pid is not None:
             for rule in range(len(rules)):
                 state = carry[rule]
-                state = state[1:] if state is not None and state[0] == last_tax else (None, None, None)
+                state = state[1:] if state is not None and state[0] == last_tax else (None, None)
                 rows.append(("state", rule, pid, last_tax, None, None, None, first_tax, *state))
         yield pd.DataFrame(rows, columns=_SCAN_OUT.fieldNames())
 
     return run
 
 
-def _micros(c: str) -> F.Column:
-    return F.unix_micros(F.col(c))
-
-
 def _scan_points(ledger: DataFrame, limits: DataFrame, windows: list[int]) -> DataFrame:
-    """Every person's round times with the totals that the scan needs under each default window.
+    """Every round's time with the person's total up to it and up to the start of each default window.
 
     ``own_limit`` and ``own_w_us`` are NULL where a default applies. Persons
-    with their own window need one lookup, which serves all default windows.
+    with their own window have the total at its start under each default window.
     """
-    norm = normalized_limits(limits).select(
-        TAX, F.col("losses_limit").alias("own_limit"),
-        F.when(F.col("losses_time_window") > 0, F.col("losses_time_window")).alias("own_hours"))
-    dated = ledger.where(F.col("result_date").isNotNull()).select(TAX, "result_date", "amount")
-    points = dated.select(TAX, F.col("result_date").alias("d")).distinct().join(norm, TAX, "left")
-    starts = [f"lo{j}" for j in range(len(windows))]
-    for j, hours in enumerate(windows):
-        start = minus_hours(F.col("d"), F.coalesce("own_hours", F.lit(hours)))
-        points = points.withColumn(starts[j], F.when(F.col("own_hours").isNull() | F.lit(j == 0), start))
-    looked = running_totals_at(dated, points, [TAX], ["d", *starts], restrict_to_probe_keys=False)
+    starts = [f"lo{j}_units" for j in range(len(windows))]
+    units = (F.col("amount") * F.lit(MICRO_UNITS)).cast("long")
 
-    def units(total: F.Column) -> F.Column:
-        return (total * F.lit(MICRO_UNITS)).cast("long")
+    def event(at: F.Column, column: str) -> F.Column:
+        mine = F.lit(column == "d_units")
+        return F.struct(at.alias("d_us"), mine.alias("is_round"), F.when(mine, F.col("own_limit")).alias("own_limit"),
+                        F.when(mine, F.col("own_hours")).alias("own_hours"),
+                        *(F.when(F.lit(c == column), units).alias(c) for c in ["d_units", *starts]))
 
-    return looked.select(
-        TAX, _micros("d").alias("d_us"), units(F.col("d_sum")).alias("d_units"), _micros("d_next").alias("d_next_us"),
-        "own_limit", (F.col("own_hours").cast("long") * F.lit(MICROS_PER_HOUR)).alias("own_w_us"),
-        *[units(F.coalesce(f"{c}_sum", "lo0_sum")).alias(f"{c}_units") for c in starts],
-        *[F.unix_micros(F.coalesce(f"{c}_next", "lo0_next")).alias(f"{c}_next_us") for c in starts])
+    passed = [event(F.when(F.col("own_hours").isNull() | F.lit(j == 0), _after(F.coalesce("own_hours", F.lit(hours)))),
+                    starts[j]) for j, hours in enumerate(windows)]
+    events = _with_rules(ledger, limits).select(TAX, F.inline(F.array(event(F.col("at"), "d_units"), *passed)))
+    sums = running_sums(events.where(F.col("d_us").isNotNull()), [TAX], "d_us", ["d_units", *starts]).where("is_round")
+    return sums.select(
+        TAX, "d_us", "d_units", "own_limit", (F.col("own_hours").cast("long") * F.lit(MICROS_PER_HOUR)).alias("own_w_us"),
+        *(F.when(F.col("own_hours").isNull(), F.col(c)).otherwise(F.col(starts[0])).alias(c) for c in starts))
 
 
 def alerts_after_every_round(ledger: DataFrame, limits: DataFrame, policies: Sequence[LossPolicy],
                              partitions: int | None = None) -> DataFrame:
-    """The alerts of ``continuous_loss_alerts`` under each of ``policies``.
+    """The alerts of ``continuous_loss_alerts`` under each of ``policies``, with the time ``after`` which rounds were summed.
 
     Column ``rule`` is the position of the policy. Of a policy only the
     default limit and the default window count here. ``partitions`` fixes the
-    number of scan tasks; by default it follows the number of round times,
+    number of scan tasks; by default it follows the number of rounds,
     about ``POINTS_PER_TASK`` per task.
     """
     windows = sorted({p.default_window_hours for p in policies})
     rules = [(float(p.default_limit), p.default_window_hours * MICROS_PER_HOUR, windows.index(p.default_window_hours))
              for p in policies]
-    # Written once: the range partitioner samples it and the scan reads it.
-    points = materialize(_scan_points(ledger, limits, windows))
+    points = _scan_points(ledger, limits, windows)
     if partitions is None:
-        partitions = max(1, -(-points.count() // POINTS_PER_TASK))
+        partitions = max(1, -(-ledger.count() // POINTS_PER_TASK))
     ordered = materialize(points.repartitionByRange(partitions, TAX, "d_us").sortWithinPartitions(TAX, "d_us"))
     ordered = ordered.withColumn("pid", F.spark_partition_id())
 
@@ -269,7 +248,7 @@ def alerts_after_every_round(ledger: DataFrame, limits: DataFrame, policies: Seq
                 first_tax = exits[cur][rule].first_tax
                 if before[TAX] == first_tax and before.reset_us is not None:
                     wanted.setdefault(cur, {})[rule] = (
-                        first_tax, before.reset_us, before.reset_units, before.reset_next_us)
+                        first_tax, before.reset_us, before.reset_units)
         todo = [p for p in pids if wanted.get(p) != entries.get(p)]
         if not todo:
             break
@@ -286,14 +265,16 @@ def alerts_after_every_round(ledger: DataFrame, limits: DataFrame, policies: Seq
         "rule", TAX,
         F.timestamp_micros(F.col("at_us")).alias("alert_at"),
         (F.col("cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("amount"),
-        F.timestamp_micros(F.col("from_us")).alias("from_date_time"),
+        F.timestamp_micros(F.col("after_us")).alias("after"),
     )
 
 
 def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy(),
                            partitions: int | None = None) -> DataFrame:
     """Alerts if the loss check ran after every round, each alert restarting the sum."""
-    return alerts_after_every_round(ledger, limits, [policy], partitions).drop("rule")
+    alerts = alerts_after_every_round(ledger, limits, [policy], partitions).drop("rule")
+    rounds = running_totals_at(ledger.select(TAX, "result_date", "amount"), alerts, [TAX], ["after"], bucket_seconds=3600)
+    return rounds.select(TAX, "alert_at", "amount", F.col("after_next").alias("from_date_time"))
 
 
 def default_limit_simulation(ledger: DataFrame, limits: DataFrame,

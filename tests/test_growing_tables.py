@@ -8,6 +8,7 @@ import pytest
 from builders import at, ledger, limits
 from lossguard import session
 from lossguard.operators import ledger as ledger_ops
+from lossguard.operators import trailing
 from lossguard.operators.running import running_sums
 
 
@@ -36,3 +37,10 @@ def test_trailing_sums_store_no_copy_of_the_rounds(spark, rounds, report):
     before = _stored_bytes(spark)
     assert report(rounds, limits(spark, [("p1", 500.0, 24)])).count() > 0
     assert _stored_bytes(spark) == before
+
+
+@pytest.mark.parametrize(("scan", "most"), [(trailing.default_limit_simulation, 900)])
+def test_scans_store_little_per_round(spark, rounds, scan, most):
+    before = _stored_bytes(spark)
+    assert scan(rounds, limits(spark, [("p1", 500.0, 24)])).count() > 0
+    assert _stored_bytes(spark) - before < most * rounds.count()
