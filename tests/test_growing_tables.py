@@ -39,7 +39,7 @@ def test_trailing_sums_store_no_copy_of_the_rounds(spark, rounds, report):
     assert _stored_bytes(spark) == before
 
 
-@pytest.mark.parametrize(("scan", "most"), [(trailing.default_limit_simulation, 900)])
+@pytest.mark.parametrize(("scan", "most"), [(trailing.continuous_loss_alerts, 600), (trailing.default_limit_simulation, 900)])
 def test_scans_store_little_per_round(spark, rounds, scan, most):
     before = _stored_bytes(spark)
     assert scan(rounds, limits(spark, [("p1", 500.0, 24)])).count() > 0
