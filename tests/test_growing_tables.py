@@ -32,6 +32,7 @@ def test_running_sums_cross_buckets_and_count_equal_times_together(spark):
 
 @pytest.mark.parametrize("report", [
     lambda rounds, rules: ledger_ops.rolling_net(rounds),
+    trailing.first_breach_times,
 ])
 def test_trailing_sums_store_no_copy_of_the_rounds(spark, rounds, report):
     before = _stored_bytes(spark)
