@@ -33,6 +33,8 @@ def test_running_sums_cross_buckets_and_count_equal_times_together(spark):
 @pytest.mark.parametrize("report", [
     lambda rounds, rules: ledger_ops.rolling_net(rounds),
     trailing.first_breach_times,
+    lambda rounds, rules: trailing.unchecked_breaches(rounds, rules, rounds.sparkSession.createDataFrame(
+        [("p1", at("01:00:00"))], "individual_tax_number string, check_date_time timestamp")),
 ])
 def test_trailing_sums_store_no_copy_of_the_rounds(spark, rounds, report):
     before = _stored_bytes(spark)
