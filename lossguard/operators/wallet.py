@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossguard.functions.times import minus_hours, utc_day
 from lossguard.operators.limits import normalized_limits
 from lossguard.operators.running import running_totals_at
+from lossguard.session import tasks_for
 
 ROUND = ["customer_id", "game_round_reference"]
 
@@ -22,7 +23,7 @@ def _one_per_transaction(wallet: DataFrame, cluster: list[str]) -> DataFrame:
     """
     cols = [c for c in wallet.columns if c not in (*cluster, "transaction_id")]
     return (
-        wallet.repartition(*cluster)
+        wallet.repartition(tasks_for(wallet), *cluster)
         .groupBy(*cluster, "transaction_id")
         .agg(*[F.first(c).alias(c) for c in cols])
     )

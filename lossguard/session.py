@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROWS_PER_TASK = 250_000  # input rows that one task sorts in memory
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -62,3 +63,8 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def tasks_for(df) -> int:
+    """Number of tasks in which ``df`` is sorted, so that a task's memory doesn't grow with the table."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))

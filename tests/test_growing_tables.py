@@ -2,13 +2,14 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
 from builders import at, ledger, limits
-from lossguard import session
+from lossguard import schemas, session
 from lossguard.operators import ledger as ledger_ops
-from lossguard.operators import trailing
+from lossguard.operators import trailing, wallet
 from lossguard.operators.running import running_sums
 
 
@@ -47,3 +48,11 @@ def test_scans_store_little_per_round(spark, rounds, scan, most):
     before = _stored_bytes(spark)
     assert scan(rounds, limits(spark, [("p1", 500.0, 24)])).count() > 0
     assert _stored_bytes(spark) - before < most * rounds.count()
+
+
+def test_tasks_follow_the_number_of_rows(spark, rounds, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    moves = spark.createDataFrame(
+        [("p", f"t{i}", at("10:00:00"), "bet", "web", False, f"r{i}", Decimal(-1), "x") for i in range(2000)],
+        schemas.WALLET_TRANSACTIONS)
+    assert wallet.settled_rounds(moves).rdd.getNumPartitions() == 20
