@@ -56,3 +56,4 @@ def test_tasks_follow_the_number_of_rows(spark, rounds, monkeypatch):
         [("p", f"t{i}", at("10:00:00"), "bet", "web", False, f"r{i}", Decimal(-1), "x") for i in range(2000)],
         schemas.WALLET_TRANSACTIONS)
     assert wallet.settled_rounds(moves).rdd.getNumPartitions() == 20
+    assert wallet.unfinished_rounds(moves).rdd.getNumPartitions() == 20
