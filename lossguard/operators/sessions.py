@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossguard.functions.times import utc_day
+from lossguard.session import tasks_for
 
 TAX = "individual_tax_number"
 BREAK_MINUTES = 30
@@ -31,16 +32,19 @@ def play_sessions(ledger: DataFrame, break_minutes: int = BREAK_MINUTES) -> Data
     rounds of one time enter it together. Rounds without a time are left out, and
     a round without an amount counts as a round that changes no sum.
     """
-    moments = (ledger.where(F.col("result_date").isNotNull()).groupBy(TAX, "result_date")
-               .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(_SUM).alias("net"), F.count("*").alias("rounds"))
-               .withColumn("day", utc_day(F.col("result_date"))))
+    tasks = tasks_for(ledger)
+    moments = (ledger.where(F.col("result_date").isNotNull())
+               .select(TAX, utc_day(F.col("result_date")).alias("day"), "result_date", "amount")
+               .repartition(tasks, TAX, "day").groupBy(TAX, "day", "result_date")
+               .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(_SUM).alias("net"), F.count("*").alias("rounds")))
     day = Window.partitionBy(TAX, "day").orderBy("result_date")
     pieces = (moments.withColumn("anew", _starts_anew(F.col("result_date"), F.lag("result_date").over(day), break_minutes))
               .withColumn("piece", F.sum("anew").over(day))
               .withColumn("running", F.sum("net").over(Window.partitionBy(TAX, "day", "piece").orderBy("result_date")))
               .groupBy(TAX, "day", "piece")
               .agg(F.min("result_date").alias("start"), F.max("result_date").alias("end"), F.sum("rounds").alias("rounds"),
-                   F.sum("net").cast(_SUM).alias("net"), F.min("running").alias("lowest")))
+                   F.sum("net").cast(_SUM).alias("net"), F.min("running").alias("lowest"))
+              .repartition(tasks, TAX))
     person = Window.partitionBy(TAX).orderBy("start")
     sessions = (pieces.withColumn("anew", _starts_anew(F.col("start"), F.lag("end").over(person), break_minutes))
                 .withColumn("session", F.sum("anew").over(person)))

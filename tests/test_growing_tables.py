@@ -9,7 +9,7 @@ import pytest
 from builders import at, ledger, limits
 from lossguard import schemas, session
 from lossguard.operators import ledger as ledger_ops
-from lossguard.operators import trailing, wallet
+from lossguard.operators import sessions, trailing, wallet
 from lossguard.operators.running import running_sums
 
 
@@ -57,3 +57,4 @@ def test_tasks_follow_the_number_of_rows(spark, rounds, monkeypatch):
         schemas.WALLET_TRANSACTIONS)
     assert wallet.settled_rounds(moves).rdd.getNumPartitions() == 20
     assert wallet.unfinished_rounds(moves).rdd.getNumPartitions() == 20
+    assert sessions.play_sessions(rounds).rdd.getNumPartitions() == 20
