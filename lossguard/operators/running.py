@@ -24,7 +24,8 @@ Every task therefore holds at most one bucket of one person.
 
 Where every round is a probe, ``running_sums`` is lighter: a trailing sum is a
 running sum in which each round is taken away again once its window has passed,
-so each round travels twice and nothing is looked up.
+so each round travels twice and nothing is looked up. ``trailing_sums`` gives the
+trailing sum alone, for which most rounds travel once.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from lossguard.session import materialize
 
 DEFAULT_BUCKET_SECONDS = 60
 SUM_BUCKET_SECONDS = 6 * 3600
+TRAILING_BUCKET_SECONDS = 24 * 3600
 
 
 def _bucket(ts: Column, bucket_seconds: int) -> Column:
@@ -199,3 +201,30 @@ def running_sums(events: DataFrame, keys: list[str], time_col: str, value_cols:
     sums = {c: F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in value_cols}
     return placed.unionByName(carried, allowMissingColumns=True).select(
         "_carried", *(sums.get(c, F.col(c)) for c in events.columns)).where("not _carried").drop("_carried")
+
+
+def trailing_sums(rounds: DataFrame, keys: list[str], time_col: str, end_col: str, value_col: str, tasks: int,
+                  bucket_seconds: int = TRAILING_BUCKET_SECONDS) -> DataFrame:
+    """``rounds`` with ``value_col`` replaced by the sum over the key's rounds that count at their time.
+
+    A round counts from ``time_col`` until just before ``end_col``, both in microseconds. It travels to the
+    buckets of time in which it begins and ends; of the buckets in between, only the sums do. ``tasks`` is
+    the number of tasks that sort the buckets, so what a task sorts need not grow with the table.
+    """
+    length = F.lit(bucket_seconds * 1_000_000)
+    time, end, value = F.col(time_col), F.col(end_col), F.col(value_col)
+    first, last = time - F.pmod(time, length), end - F.pmod(end, length)
+    edges = rounds.withColumn("_start", F.explode(F.array_distinct(F.array(first, last))))
+    between = F.sequence(F.col("_first") + length, F.col("_last") - length, length)
+    whole = (rounds.where(last - first > length).groupBy(*keys, first.alias("_first"), last.alias("_last"))
+             .agg(F.sum(value).alias(value_col)).select(*keys, value_col, F.explode(between).alias("_start"))
+             .groupBy(*keys, "_start").agg(F.sum(value_col).alias(value_col))
+             .withColumn(time_col, F.col("_start") - 1))
+    dealt = edges.unionByName(whole, allowMissingColumns=True).repartition(tasks, *keys, "_start")
+    events = dealt.select("*", F.inline(F.array(
+        F.struct(F.greatest(time, F.col("_start")).alias("_at"), value.alias("_change"), (time >= F.col("_start")).alias("_begins")),
+        F.struct(end.alias("_at"), (-value).alias("_change"), F.lit(False).alias("_begins")),
+    ))).where(F.col("_at") < F.col("_start") + length)
+    upto = Window.partitionBy(*keys, "_start").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce(F.sum("_change").over(upto), F.lit(0)).alias(value_col)
+    return events.select("_begins", *(total if c == value_col else F.col(c) for c in rounds.columns)).where("_begins").drop("_begins")

@@ -32,8 +32,8 @@ from lossguard.config import LossPolicy
 from lossguard.functions.money import breaches, round_away_from_zero
 from lossguard.functions.times import MICROS_PER_HOUR
 from lossguard.operators.limits import normalized_limits
-from lossguard.operators.running import running_sums, running_totals_at
-from lossguard.session import materialize
+from lossguard.operators.running import running_sums, running_totals_at, trailing_sums
+from lossguard.session import materialize, tasks_for
 
 TAX = "individual_tax_number"
 MICRO_UNITS = 1_000_000  # amounts move through the scan as integer millionths
@@ -46,7 +46,7 @@ def _with_rules(ledger: DataFrame, limits: DataFrame) -> DataFrame:
         TAX, F.col("losses_limit").alias("own_limit"),
         F.when(F.col("losses_time_window") > 0, F.col("losses_time_window")).alias("own_hours"))
     return ledger.where(F.col("result_date").isNotNull()).select(
-        TAX, F.unix_micros("result_date").alias("at"), "amount").join(norm, TAX, "left")
+        TAX, F.unix_micros("result_date").alias("at"), "amount").join(norm.hint("shuffle_hash"), TAX, "left")
 
 
 def _after(hours: F.Column) -> F.Column:
@@ -58,11 +58,9 @@ def _breaching_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy)
     """Round times ``d`` at which a person's trailing net loss exceeds their limit."""
     hours = F.coalesce("own_hours", F.lit(policy.default_window_hours))
     limit = F.coalesce("own_limit", F.lit(float(policy.default_limit)))
-    events = _with_rules(ledger, limits).select(TAX, F.inline(F.array(
-        F.struct("at", F.col("amount").alias("net"), limit.alias("loss_limit"), hours.alias("window_hours")),
-        F.struct(_after(hours).alias("at"), (-F.col("amount")).alias("net"), F.lit(None).cast("double").alias("loss_limit"),
-                 F.lit(None).cast("int").alias("window_hours")))))
-    sums = running_sums(events, [TAX], "at", ["net"]).where(F.col("window_hours").isNotNull())
+    rounds = _with_rules(ledger, limits).select(TAX, "at", _after(hours).alias("until"), F.col("amount").alias("net"),
+                                                limit.alias("loss_limit"), hours.alias("window_hours"))
+    sums = trailing_sums(rounds, [TAX], "at", "until", "net", tasks_for(ledger))
     return sums.select(TAX, F.timestamp_micros("at").alias("d"), "loss_limit", "window_hours",
                        round_away_from_zero(F.col("net")).alias("net")).where(breaches(F.col("net"), F.col("loss_limit")))
 

@@ -8,9 +8,10 @@ import pytest
 
 from builders import at, ledger, limits
 from lossguard import schemas, session
+from lossguard.config import LossPolicy
 from lossguard.operators import ledger as ledger_ops
 from lossguard.operators import sessions, trailing, wallet
-from lossguard.operators.running import running_sums
+from lossguard.operators.running import running_sums, trailing_sums
 
 
 def _stored_bytes(spark) -> int:
@@ -31,6 +32,21 @@ def test_running_sums_cross_buckets_and_count_equal_times_together(spark):
     assert got == [("a", 5, 3), ("a", 5, 3), ("a", 25_000_000, 7), ("a", 61_000_000, 7), ("b", 7, 8)]
 
 
+def test_trailing_sums_count_rounds_across_whole_buckets(spark):
+    rounds = [("a", 3, 13, 1), ("a", 10, 20, 2), ("a", 10, 47, 4), ("a", 13, 14, None), ("a", 35, 36, 8), ("a", 47, 99, 16),
+              ("b", 36, 40, 32)]
+    got = trailing_sums(spark.createDataFrame([(k, t * 1_000_000, e * 1_000_000, v) for k, t, e, v in rounds],
+                                              "k string, t long, e long, v long"), ["k"], "t", "e", "v", 3, bucket_seconds=10)
+    expected = [(k, t * 1_000_000, sum(w or 0 for j, s, f, w in rounds if j == k and s <= t < f)) for k, t, _, _ in rounds]
+    assert sorted((r.k, r.t, r.v) for r in got.collect()) == sorted(expected)
+
+
+def test_trailing_sums_are_sorted_in_as_many_tasks_as_the_ledger_needs(spark, rounds, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    points = trailing._breaching_points(rounds, limits(spark, [("p1", 500.0, 24)]), LossPolicy())
+    assert points.rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize("report", [
     lambda rounds, rules: ledger_ops.rolling_net(rounds),
     trailing.first_breach_times,
