@@ -184,12 +184,13 @@ def running_totals_at(
 
 
 def running_sums(events: DataFrame, keys: list[str], time_col: str, value_cols: list[str],
-                 bucket_seconds: int = SUM_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = SUM_BUCKET_SECONDS, tasks: int | None = None) -> DataFrame:
     """``events`` with each of ``value_cols`` replaced by its running sum over the key's events.
 
     ``time_col`` holds microseconds; events of the same time count together.
     NULL values add nothing. Each bucket of time starts from the sum of the
-    earlier ones, which enters it as one more row, so no task holds a key's whole history.
+    earlier ones, which enters it as one more row, so no task need hold a key's whole history.
+    ``tasks`` fixes the number of tasks that sort the buckets.
     """
     start = F.col(time_col) - F.pmod(F.col(time_col), F.lit(bucket_seconds * 1_000_000))
     placed = events.withColumn("_start", start).withColumn("_carried", F.lit(False))
@@ -199,7 +200,10 @@ def running_sums(events: DataFrame, keys: list[str], time_col: str, value_cols:
         *(F.sum(c).over(before).alias(c) for c in value_cols))
     upto = Window.partitionBy(*keys, "_start").orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {c: F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in value_cols}
-    return placed.unionByName(carried, allowMissingColumns=True).select(
+    dealt = placed.unionByName(carried, allowMissingColumns=True)
+    if tasks:
+        dealt = dealt.repartition(tasks, *keys, "_start")
+    return dealt.select(
         "_carried", *(sums.get(c, F.col(c)) for c in events.columns)).where("not _carried").drop("_carried")
 
 

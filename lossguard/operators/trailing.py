@@ -203,7 +203,8 @@ def _scan_points(ledger: DataFrame, limits: DataFrame, windows: list[int]) -> Da
     passed = [event(F.when(F.col("own_hours").isNull() | F.lit(j == 0), _after(F.coalesce("own_hours", F.lit(hours)))),
                     starts[j]) for j, hours in enumerate(windows)]
     events = _with_rules(ledger, limits).select(TAX, F.inline(F.array(event(F.col("at"), "d_units"), *passed)))
-    sums = running_sums(events.where(F.col("d_us").isNotNull()), [TAX], "d_us", ["d_units", *starts]).where("is_round")
+    sums = running_sums(events.where(F.col("d_us").isNotNull()), [TAX], "d_us", ["d_units", *starts],
+                        tasks=2 * tasks_for(ledger)).where("is_round")
     return sums.select(
         TAX, "d_us", "d_units", "own_limit", (F.col("own_hours").cast("long") * F.lit(MICROS_PER_HOUR)).alias("own_w_us"),
         *(F.when(F.col("own_hours").isNull(), F.col(c)).otherwise(F.col(starts[0])).alias(c) for c in starts))
@@ -269,7 +270,12 @@ def alerts_after_every_round(ledger: DataFrame, limits: DataFrame, policies: Seq
 
 def continuous_loss_alerts(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy(),
                            partitions: int | None = None) -> DataFrame:
-    """Alerts if the loss check ran after every round, each alert restarting the sum."""
+    """Alerts if the loss check ran after every round, each alert restarting the sum.
+
+    A person's first alert is a breach of the plain trailing sum, so only persons with such a breach are scanned.
+    """
+    over = materialize(_breaching_points(ledger, limits, policy).select(TAX).distinct())
+    ledger = ledger.join(over.hint("shuffle_hash"), TAX, "left_semi")
     alerts = alerts_after_every_round(ledger, limits, [policy], partitions).drop("rule")
     rounds = running_totals_at(ledger.select(TAX, "result_date", "amount"), alerts, [TAX], ["after"], bucket_seconds=3600)
     return rounds.select(TAX, "alert_at", "amount", F.col("after_next").alias("from_date_time"))

@@ -47,6 +47,15 @@ def test_trailing_sums_are_sorted_in_as_many_tasks_as_the_ledger_needs(spark, ro
     assert points.rdd.getNumPartitions() == 20
 
 
+def test_only_persons_over_their_limit_are_scanned_for_alerts(spark, rounds, monkeypatch):
+    scanned, real = [], trailing._scan_points
+    monkeypatch.setattr(trailing, "_scan_points", lambda some, *rest: scanned.append(some) or real(some, *rest))
+    rules = limits(spark, [(f"p{i}", 500.0 if i == 1 else 1e9, 24) for i in range(7)])
+    alerts = trailing.continuous_loss_alerts(rounds, rules).collect()
+    assert alerts and {r.individual_tax_number for r in alerts} == {"p1"}
+    assert {r.individual_tax_number for r in scanned[0].collect()} == {"p1"}
+
+
 @pytest.mark.parametrize("report", [
     lambda rounds, rules: ledger_ops.rolling_net(rounds),
     trailing.first_breach_times,
