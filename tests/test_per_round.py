@@ -1,5 +1,7 @@
 """Per-round trailing checks against the literal per-round loop."""
 
+import datetime as dt
+
 import pytest
 import rule_model as rm
 from builders import at, ledger, limits
@@ -76,3 +78,11 @@ def test_simulated_defaults_match_the_plain_loop_under_each_pair(spark, odd, mon
 def test_simulation_of_an_empty_ledger_reports_zeros(spark):
     got = trailing.default_limit_simulation(ledger(spark, []), limits(spark, [("1", 10.0, 2)]), (1000,), (6, 12))
     assert sorted(tuple(r) for r in got.collect()) == [(1000.0, 6, 0, 0, 0), (1000.0, 12, 0, 0, 0)]
+
+
+def test_unchecked_breach_counts_losses_of_earlier_days(spark):
+    later = at("01:00:00") + dt.timedelta(days=3)
+    rounds = ledger(spark, [("1", at("01:00:00"), "-150"), ("1", later, "-60")])
+    checks = spark.createDataFrame([("1", at("02:00:00"))], "individual_tax_number string, check_date_time timestamp")
+    got = trailing.unchecked_breaches(rounds, limits(spark, [("1", 200.0, 96)]), checks).collect()
+    assert [(r.first_breach_at, float(r.trailing_net)) for r in got] == [(later, -210.0)]
