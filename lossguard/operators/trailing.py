@@ -40,13 +40,21 @@ MICRO_UNITS = 1_000_000  # amounts move through the scan as integer millionths
 POINTS_PER_TASK = 250_000  # round times one scan task walks through
 
 
-def _with_rules(ledger: DataFrame, limits: DataFrame) -> DataFrame:
-    """Dated rounds as ``at`` (microseconds) and ``amount``, with the person's own limit and positive window, if any."""
-    norm = normalized_limits(limits).select(
+def _own_rules(limits: DataFrame) -> DataFrame:
+    """Each person's own limit and positive window, if any."""
+    return normalized_limits(limits).select(
         TAX, F.col("losses_limit").alias("own_limit"),
         F.when(F.col("losses_time_window") > 0, F.col("losses_time_window")).alias("own_hours"))
-    return ledger.where(F.col("result_date").isNotNull()).select(
-        TAX, F.unix_micros("result_date").alias("at"), "amount").join(norm.hint("shuffle_hash"), TAX, "left")
+
+
+def _dated(ledger: DataFrame) -> DataFrame:
+    """Dated rounds as ``at`` (microseconds) and ``amount``."""
+    return ledger.select(TAX, F.unix_micros("result_date").alias("at"), "amount").where("at is not null")
+
+
+def _with_rules(ledger: DataFrame, limits: DataFrame) -> DataFrame:
+    """Dated rounds with the person's own limit and window."""
+    return _dated(ledger).join(_own_rules(limits).hint("shuffle_hash"), TAX, "left")
 
 
 def _after(hours: F.Column) -> F.Column:
@@ -54,15 +62,33 @@ def _after(hours: F.Column) -> F.Column:
     return F.col("at") + hours.cast("long") * F.lit(MICROS_PER_HOUR)
 
 
-def _breaching_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy) -> DataFrame:
-    """Round times ``d`` at which a person's trailing net loss exceeds their limit."""
-    hours = F.coalesce("own_hours", F.lit(policy.default_window_hours))
-    limit = F.coalesce("own_limit", F.lit(float(policy.default_limit)))
-    rounds = _with_rules(ledger, limits).select(TAX, "at", _after(hours).alias("until"), F.col("amount").alias("net"),
-                                                limit.alias("loss_limit"), hours.alias("window_hours"))
+def _breaching_points(ledger: DataFrame, limits: DataFrame, policy: LossPolicy, checks: DataFrame | None = None) -> DataFrame:
+    """Round times ``d`` at which a person's trailing net loss exceeds their limit.
+
+    With ``checks`` (a person's ``last_check_at``), only times after the last one.
+    Rounds that cannot matter are left out before the sums: those of persons whose
+    losses all together stay within the limit, and those that have left the window
+    by the last check.
+    """
+    default_hours, default_limit = F.lit(policy.default_window_hours), F.lit(float(policy.default_limit))
+    rounds = _dated(ledger)
+    lost = rounds.where("amount < 0").groupBy(TAX).agg(F.sum("amount").alias("lost"))
+    persons = lost.join(_own_rules(limits), TAX, "left").select(
+        TAX, F.coalesce("own_hours", default_hours).alias("window_hours"), F.coalesce("own_limit", default_limit).alias("loss_limit"),
+        "lost").where(breaches(round_away_from_zero(F.col("lost")), F.col("loss_limit"))).drop("lost")
+    persons = (persons.withColumn("last_check_at", F.lit(None).cast("timestamp")) if checks is None
+               else persons.join(checks, TAX, "left"))
+    last_check = F.unix_micros("last_check_at")
+    # Rounds that name nobody find no row there; they count together, under the defaults.
+    rounds = rounds.join(persons.hint("shuffle_hash"), TAX, "left").where(F.col("loss_limit").isNotNull() | F.col(TAX).isNull())
+    rounds = rounds.withColumn("window_hours", F.coalesce("window_hours", default_hours)).select(
+        TAX, "at", _after(F.col("window_hours")).alias("until"), F.col("amount").alias("net"),
+        F.coalesce("loss_limit", default_limit).alias("loss_limit"), "window_hours", "last_check_at")
+    rounds = rounds.where(last_check.isNull() | (F.col("until") > last_check))
     sums = trailing_sums(rounds, [TAX], "at", "until", "net", tasks_for(ledger))
-    return sums.select(TAX, F.timestamp_micros("at").alias("d"), "loss_limit", "window_hours",
-                       round_away_from_zero(F.col("net")).alias("net")).where(breaches(F.col("net"), F.col("loss_limit")))
+    return sums.where(last_check.isNull() | (F.col("at") > last_check)).select(
+        TAX, F.timestamp_micros("at").alias("d"), "loss_limit", "window_hours", "last_check_at",
+        round_away_from_zero(F.col("net")).alias("net")).where(breaches(F.col("net"), F.col("loss_limit")))
 
 
 def first_breach_times(ledger: DataFrame, limits: DataFrame, policy: LossPolicy = LossPolicy()) -> DataFrame:
@@ -319,8 +345,7 @@ def unchecked_breaches(ledger: DataFrame, limits: DataFrame, checks: DataFrame,
     """
     last_check = checks.where(F.col(TAX).isNotNull()).groupBy(TAX).agg(
         F.max("check_date_time").alias("last_check_at"))
-    missed = _breaching_points(ledger, limits, policy).join(last_check, TAX, "left").where(
-        F.col("last_check_at").isNull() | (F.col("d") > F.col("last_check_at")))
+    missed = _breaching_points(ledger, limits, policy, last_check)
     first = missed.groupBy(TAX).agg(F.min_by(F.struct("d", "net", "loss_limit", "last_check_at"), "d").alias("f"))
     return first.select(TAX, F.col("f.d").alias("first_breach_at"), F.col("f.net").alias("trailing_net"),
                         "f.loss_limit", "f.last_check_at")

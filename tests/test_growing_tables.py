@@ -47,6 +47,20 @@ def test_trailing_sums_are_sorted_in_as_many_tasks_as_the_ledger_needs(spark, ro
     assert points.rdd.getNumPartitions() == 20
 
 
+def test_rounds_that_cannot_matter_are_not_summed(spark, monkeypatch):
+    summed, real = [], trailing.trailing_sums
+    monkeypatch.setattr(trailing, "trailing_sums", lambda some, *rest: summed.append(some) or real(some, *rest))
+    rounds = ledger(spark, [("over", at("01:00:00"), "-900.00"), ("over", at("09:00:00"), "-900.00"),
+                            ("within", at("09:00:00"), "-100.00"), ("winner", at("09:00:00"), "900.00")])
+    rules = limits(spark, [(person, 500.0, 2) for person in ("over", "within", "winner")])
+    checks = spark.createDataFrame([("over", at("05:00:00"))], "individual_tax_number string, check_date_time timestamp")
+    got = trailing.unchecked_breaches(rounds, rules, checks).collect()
+    assert [(r.individual_tax_number, r.trailing_net) for r in got] == [("over", Decimal("-900.00"))]
+    assert summed[0].count() == 1
+    assert trailing.first_breach_times(rounds, rules).count() == 1
+    assert summed[1].count() == 2
+
+
 def test_only_persons_over_their_limit_are_scanned_for_alerts(spark, rounds, monkeypatch):
     scanned, real = [], trailing._scan_points
     monkeypatch.setattr(trailing, "_scan_points", lambda some, *rest: scanned.append(some) or real(some, *rest))
