@@ -13,7 +13,7 @@ import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ BYTE_LEVEL_WORDS = regex.compile(
 _WORD_START = re.compile(r" (?=\S)")
 #: Characters of text that are cut at once.
 _CHUNK_CHARS = 8_000_000
-#: Bytes that remembered strings may take before a memo starts anew, and what one takes besides its text.
-_MEMO_BYTES, _ENTRY_BYTES = 60_000_000, 170
+#: Bytes that remembered strings may take before the memo starts anew, and what one takes besides its text.
+_MEMO_BYTES, _ENTRY_BYTES = 120_000_000, 170
 
 WordEncoder = Callable[[list[str]], list[bytes]]
 
@@ -88,7 +88,7 @@ class TextEncoder:
         self._encode_words, self._split, self._lead = encode_words, split, " " if keeps_spaces else ""
         self._special = {text: packed([i]) for text, i in special.items()}
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self._words, self._stretches = Memo(), Memo()
+        self._known = Memo()  # words and whole stretches alike
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         start, chars = 0, 0
@@ -103,12 +103,11 @@ class TextEncoder:
         cut = pc.split_pattern(pa.array(texts, pa.string(), mask=np.array(special)), " ")
         stretches = pc.list_flatten(cut).dictionary_encode()
         distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._stretches.make_room()
-        new = [s for s in distinct if s not in self._stretches]
+        self._known.make_room()
         if self._lead:  # white space behind a space may belong to either, so it isn't looked up
-            new = [s for s in new if s and not s[0].isspace()]
-        self._stretches.learn(new, self._encode_strings([self._lead + s for s in new]))
-        found = pa.array(list(map(self._stretches.get, distinct)), pa.binary()).take(stretches.indices)
+            distinct = [" " + s if s and not s[0].isspace() else None for s in distinct]
+        self._learn([s for s in distinct if s is not None])
+        found = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(stretches.indices)
         if self._lead:  # no space stands before a text's first stretch
             firsts = [text.split(" ", 1)[0] for text, has in zip(texts, special, strict=True) if not has]
             first = np.zeros(len(found), dtype=bool)
@@ -129,13 +128,23 @@ class TextEncoder:
         return any(s in text for s in self._special)
 
     def _encode_strings(self, strings: list[str]) -> list[bytes]:
-        split = self._split
-        words = [[s] if s.isalpha() or s[:1] == self._lead and s[1:].isalpha() else split(s) for s in strings]
-        self._words.make_room()
-        new = [w for w in set(chain.from_iterable(words)) if w not in self._words]
-        if new:
-            self._words.learn(new, self._encode_words(new))
-        return [b"".join(map(self._words.__getitem__, w)) for w in words]
+        self._learn(strings)
+        return list(map(self._known.__getitem__, strings))
+
+    def _learn(self, strings: list[str]) -> None:
+        known, lead, split = self._known, self._lead, self._split
+        words, mixed = set(), {}
+        for s in strings:
+            if s not in known:
+                if s.isalpha() or s[:1] == lead and s[1:].isalpha():
+                    words.add(s)
+                elif s not in mixed:
+                    mixed[s] = split(s)
+        words.update(w for w in chain.from_iterable(mixed.values()) if w not in known)
+        if words:
+            known.learn(list(words), self._encode_words(list(words)))
+        several = [s for s in mixed if s not in known]
+        known.learn(several, [b"".join(map(known.__getitem__, mixed[s])) for s in several])
 
 
 def special_tokens(spec: dict) -> dict[str, int]:
@@ -145,7 +154,16 @@ def special_tokens(spec: dict) -> dict[str, int]:
 def _library_words(path: str) -> WordEncoder:
     """Word encoder that asks the tokenizers library's BPE model."""
     tokenize = Tokenizer.from_file(path).model.tokenize
-    return lambda words: [packed([t.id for t in tokenize(spelled(w))]) for w in words]
+
+    def encode(words: list[str]) -> list[bytes]:
+        ids, ends = [], [0]
+        for word in words:
+            ids += [t.id for t in tokenize(spelled(word))]
+            ends.append(4 * len(ids))
+        data = np.array(ids, dtype="<u4").tobytes()
+        return [data[start:end] for start, end in pairwise(ends)]
+
+    return encode
 
 
 @lru_cache(maxsize=1)

@@ -25,6 +25,7 @@ from lossguard.llm import (
     token_store,
     topk_search,
 )
+from lossguard.llm.text_encoder import TextEncoder
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, size int, line long, node long"
@@ -231,6 +232,14 @@ def test_encoding_equals_the_tokenizers_library(spark, odd_rows):
     assert all(bytes(x.r.ids) == ids[x.doc_id].tobytes() and x.r.decoded == texts[x.doc_id] for x in both)
 
 
+def test_encoder_remembers_each_string_once():
+    asked = []
+    encoder = TextEncoder(lambda words: asked.extend(words) or [w.encode() for w in words], {})
+    assert list(encoder.encode(["ab cd cd. cd", "ab cd"])) == [b"ab cd cd. cd", b"ab cd"]
+    assert sorted(asked) == [" ab", " cd", ".", "ab"]
+    assert sorted(encoder._known) == [" ab", " cd", " cd.", ".", "ab"]
+
+
 def test_token_store_round_trip(spark, odd_rows, scratch_dir):
     path = bpe.vocabulary_path()
     library = Tokenizer.from_file(path)
