@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossguard.llm.texts import let, replace_text, split_by_id, stored, words
+from lossguard.llm.texts import FILTER_BITS, has_bit, let, replace_text, split_by_id, stored, words
 
 #: In shorter lines one other word makes another statement, so only exact repeats go.
 MIN_WORDS = 8
@@ -30,20 +30,22 @@ WORD_LETTERS = 5
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 #: Sums of hashes wrap here, within the range of a long.
 _WRAP = (1 << 61) - 1
+#: Bits of one bitmap that Spark's ``bitmap_construct_agg`` makes.
+PAGE_BITS = 1 << 15
 
 
-def _line_words(line: Column) -> Column:
-    """Lower-case words between white space, and single characters of scripts without spaces; none for a blank line."""
+def _plain(line: Column) -> Column:
+    """The line's words in lower case with one space between them, as are characters of scripts without spaces."""
     lower = F.btrim(F.lower(line), F.lit(" \t\x0b\f\r"))
     spaced = F.when(_is_ascii(line), lower).otherwise(F.regexp_replace(lower, UNSPACED, " $0 "))
 
-    def parts(text: Column) -> Column:
-        odd = (text == "") | F.contains(text, F.lit("  "))
+    def single_spaced(text: Column) -> Column:
+        odd = F.startswith(text, F.lit(" ")) | F.endswith(text, F.lit(" ")) | F.contains(text, F.lit("  "))
         for space in "\t\x0b\f\r":
             odd = odd | F.contains(text, F.lit(space))
-        return F.when(odd, words(text)).otherwise(F.split(text, " "))
+        return F.when(odd, F.array_join(words(text), " ")).otherwise(text)
 
-    return let(spaced, parts)
+    return let(spaced, single_spaced)
 
 
 def _is_ascii(text: Column) -> Column:
@@ -54,12 +56,12 @@ def _letters(w: Column) -> Column:
     return F.length(F.array_join(w, ""))
 
 
-def _is_long(line: Column, w: Column, min_words: int) -> Column:
+def _is_long(line: Column, size: Column, letters: Column, min_words: int) -> Column:
     """Whether a line can match another that differs by a word; two unspaced characters count as one word."""
     # Such a character has two bytes more than an ASCII one, so counting them is rarely needed.
     most = (F.octet_length(line) - F.length(line)) / 2
-    return ((F.size(w) - most / 2 >= min_words) | (_letters(w) >= min_words * WORD_LETTERS)
-            | (F.size(w) - F.floor(F.regexp_count(line, F.lit(UNSPACED)) / 2) >= min_words))
+    return ((size - most / 2 >= min_words) | (letters >= min_words * WORD_LETTERS)
+            | (size - F.floor(F.regexp_count(line, F.lit(UNSPACED)) / 2) >= min_words))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -78,18 +80,20 @@ def _shared_part(length: Column) -> Column:
     return (half - half % step).cast("int")
 
 
-def _ends(w: Column) -> Column:
+def _ends(plain: Column, size: Column) -> Column:
     """Hashes of the line's first words and of its last words, in turn.
 
     A line with one word more than its partner may have longer ends than the
     other; it then gives the shorter ones as well.
     """
     def ends(n: Column) -> Column:
-        return F.array(F.xxhash64(n, F.lit(0), F.slice(w, F.lit(1), n)),
-                       F.xxhash64(n, F.lit(1), F.slice(w, F.size(w) - n + 1, n)))
+        return F.array(*(F.xxhash64(n, F.lit(side), F.call_function("substring_index", plain, F.lit(" "), count))
+                         for side, count in enumerate((n, -n))))
 
-    own, shorter = _shared_part(F.size(w)), _shared_part(F.size(w) - 1)
-    return F.when(own == shorter, ends(own)).otherwise(F.concat(ends(own), ends(shorter)))
+    def both(own: Column, shorter: Column) -> Column:
+        return F.when(own == shorter, ends(own)).otherwise(F.concat(ends(own), ends(shorter)))
+
+    return let(_shared_part(size), lambda own: let(_shared_part(size - 1), lambda shorter: both(own, shorter)))
 
 
 def _variants(w: Column, start: Column, end: Column, min_words: int) -> Column:
@@ -139,6 +143,34 @@ def one_word_apart(a: Column, b: Column) -> Column:
     return let(F.array_position(same, False).cast("int"), tails_match)
 
 
+def _marked_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``, the numbers of the lines that may be in ``places`` (``doc_id, line_no``).
+
+    No line of ``places`` is left out. The bits of a document's lines are all on
+    one page of the filter, so texts are read where they are.
+    """
+    page = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS // PAGE_BITS))
+
+    def bit(line_no: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", line_no), F.lit(PAGE_BITS))
+
+    pages = stored(places.groupBy(page.alias("filter_page")).agg(
+        F.bitmap_construct_agg(bit(F.col("line_no"))).alias("filter_bits")), "lines")
+    numbers = F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1)
+    marked = F.when(F.col("filter_bits").isNotNull(), F.filter(numbers, lambda i: has_bit(F.col("filter_bits"), bit(i))))
+    return (docs.join(F.broadcast(pages), page == F.col("filter_page"), "left")
+            .select(*(docs[c] for c in docs.columns), F.coalesce(marked, F.array().cast("array<int>")).alias("marked")))
+
+
+def _shared_values(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Values that several rows have in ``column``, and the rows that may have one of them.
+
+    The values travel alone; most rows have one of their own and stay where they are.
+    """
+    shared = stored(rows.groupBy(column).count().where("count > 1").select(column), "lines")
+    return shared, split_by_id(rows, shared, column)[0]
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, line_no`` of each line that repeats an earlier one.
 
@@ -146,37 +178,39 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     are alike in both have no order among them and stay or go together. Blank
     lines stay. Lines of fewer than ``min_words`` words or so go only for exact repeats.
     """
-    def described(w: Column) -> Column:
-        ends = F.when(_is_long(F.col("text"), w, min_words), _ends(w))
-        return F.when(F.size(w) > 0, F.struct(F.xxhash64(w).alias("line"), ends.alias("ends")))
+    def described(plain: Column) -> Column:
+        def with_letters(letters: Column) -> Column:
+            size = F.length(plain) - letters + 1
+            ends = F.when(_is_long(F.col("text"), size, letters, min_words), let(size, lambda n: _ends(plain, n)))
+            return F.struct(F.xxhash64(plain).alias("line"), ends.alias("ends"))
+
+        return F.when(plain != "", let(F.length(F.replace(plain, F.lit(" "), F.lit(""))), with_letters))
 
-    lines = _lines(docs).select("doc_id", "line_no", let(_line_words(F.col("text")), described).alias("found"))
+    lines = _lines(docs).select("doc_id", "line_no", let(_plain(F.col("text")), described).alias("found"))
     # A filter ahead of the write would work out every line's words once more.
     seen = stored(lines, "lines").where("found is not null").select("doc_id", "line_no", "found.*")
     place = F.struct("doc_id", "line_no")
-    distinct = stored(seen.groupBy("line").agg(F.min(place).alias("first"), F.first("ends").alias("ends")), "lines")
+    distinct = stored(seen.groupBy("line").agg(F.min(place).alias("first"), F.first("ends").alias("ends"),
+                                               F.count("*").alias("copies")), "lines")
 
-    ends = distinct.select("line", F.posexplode("ends").alias("side", "end"))
-    shared = ends.groupBy("end").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
+    shared, likely = _shared_values(distinct.select("line", "first", F.posexplode("ends").alias("side", "end")), "end")
     # Where the first words are shared, the differing word is further back, and the other way round.
-    possible = (ends.join(shared.select("end"), "end").groupBy("line")
-                .agg(F.max(F.col("side") % 2 == 0).alias("same_start"), F.max(F.col("side") % 2 == 1).alias("same_end"))
-                .join(distinct.select("line", "first"), "line"))
-    wanted = stored(possible.groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("first.line_no", "line", "same_start", "same_end")).alias("wanted")), "lines")
-    likely, _ = split_by_id(docs.select("doc_id", "text"), wanted)
+    wanted = stored(likely.join(shared, "end").groupBy("line", "first").agg(
+        F.max(F.col("side") % 2 == 0).alias("same_start"), F.max(F.col("side") % 2 == 1).alias("same_end"))
+        .select("first.*", "line", "same_start", "same_end"), "lines")
     # The wanted lines are picked before they become rows, so that a text is split once.
-    picked = let(F.split("text", "\n"), lambda all_lines: F.transform("wanted", lambda at: F.struct(
-        at.alias("at"), F.get(all_lines, at["line_no"]).alias("text"))))
-    texts = stored(likely.join(wanted, "doc_id").select("doc_id", F.inline(picked))
-                   .select("at.line", F.struct("doc_id", "at.line_no").alias("first"), "at.same_start", "at.same_end",
-                           _line_words(F.col("text")).alias("words"))
-                   .where(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]), "lines")
+    picked = let(F.split("text", "\n"), lambda all_lines: F.transform("marked", lambda i: F.struct(
+        i.alias("line_no"), F.get(all_lines, i).alias("text"))))
+    texts = stored(_marked_lines(docs.select("doc_id", "text"), wanted).select("doc_id", F.inline(picked))
+                   .join(wanted, ["doc_id", "line_no"]).withColumn("plain", _plain(F.col("text")))
+                   .where(F.xxhash64("plain") == F.col("line")).dropDuplicates(["doc_id", "line_no", "line"])
+                   .select("line", place.alias("first"), "same_start", "same_end", F.split("plain", " ").alias("words")), "lines")
 
     least = _shared_part(F.size("words") - 1)
     start = F.when(F.col("same_end"), 0).otherwise(least)
     end = F.size("words") - 1 - F.when(F.col("same_start"), 0).otherwise(least)
-    variants = texts.select("line", "first", F.inline(_variants(F.col("words"), start, end, min_words)))
+    _, variants = _shared_values(texts.select("line", "first", F.inline(_variants(F.col("words"), start, end, min_words))), "variant")
+    variants = stored(variants, "lines")
     owners = variants.groupBy("variant").agg(*(
         F.min(F.when(F.col("kind") == kind, F.struct("first", "line"))).alias(f"owner_{kind}") for kind in range(3)))
     partner = F.when(F.col("kind") == 0, F.col("owner_1")).when(F.col("kind") == 1, F.col("owner_0")).otherwise(F.col("owner_2"))
@@ -184,10 +218,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
              .select("line", F.col("owner.line").alias("earlier")).distinct())
     known = texts.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
     near = (found.join(texts.select("line", "words"), "line").join(known, "earlier")
-            .where(one_word_apart(F.col("words"), F.col("earlier_words"))).select("line").distinct()
-            .withColumn("near", F.lit(True)))
-    return (seen.select("doc_id", "line_no", "line").join(distinct.select("line", "first"), "line")
-            .join(near, "line", "left")
+            .where(one_word_apart(F.col("words"), F.col("earlier_words"))).select("line", F.lit(True).alias("near")))
+    again = distinct.where("copies > 1").select("line", "first")
+    doomed = stored(near.unionByName(again, allowMissingColumns=True).groupBy("line")
+                    .agg(F.max("near").alias("near"), F.max("first").alias("first")), "lines")
+    return (split_by_id(seen.select("doc_id", "line_no", "line"), doomed, "line")[0].join(doomed, "line")
             .where(F.col("near") | (place > F.col("first"))).select("doc_id", "line_no"))
 
 
@@ -197,13 +232,17 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Every document stays, even one that has lost all its lines. NULL and empty
     texts stay as they are. Extra columns pass through.
     """
-    gone = stored(repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("gone_from"))
-                  .agg(F.collect_set("line_no").alias("gone_lines")), "lines")
+    gone = stored(repeated_lines(docs, min_words), "lines")
+    marked = _marked_lines(docs, gone)
+    # Only documents with a line that is marked but not gone are joined with their lines.
+    wrong = (marked.select("doc_id", F.explode("marked").alias("line_no"))
+             .join(gone, ["doc_id", "line_no"], "left_anti").select("doc_id"))
+    unsure, sure = split_by_id(marked, wrong)
+    lists = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("line_no").alias("gone_lines"))
+    exact = unsure.join(lists, unsure["doc_id"] == F.col("gone_from"), "left").drop("gone_from", "marked")
+    joined = exact.unionByName(sure.withColumnRenamed("marked", "gone_lines"))
     left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone_lines"), lambda i: F.get(lines, i)), "\n"))
-    likely, others = split_by_id(docs, gone.select(F.col("gone_from").alias("doc_id")))
-    joined = (likely.join(gone, likely["doc_id"] == F.col("gone_from"), "left").drop("gone_from")
-              .unionByName(others.withColumn("gone_lines", F.lit(None).cast("array<int>"))))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(left)
-    return (replace_text(joined, text)
-            .withColumn("removed_lines", F.coalesce(F.size("gone_lines"), F.lit(0))).drop("gone_lines"))
+    removed = F.coalesce(F.size("gone_lines"), F.lit(0))
+    return (replace_text(joined.withColumn("removed_lines", removed), F.when(F.col("removed_lines") > 0, left).otherwise(F.col("text")))
+            .drop("gone_lines"))

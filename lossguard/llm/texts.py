@@ -58,17 +58,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
-def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``docs`` whose ``doc_id`` may be in ``ids``, and the others, which are not.
+def has_bit(bits: Column, position: Column) -> Column:
+    """Whether a bitmap that ``bitmap_construct_agg`` made has this bit; False for NULL."""
+    byte = F.hex(F.substring(bits, F.shiftright(position, 3).cast("int") + 1, F.lit(1)))
+    # A byte's two hexadecimal digits hold four bits each, the higher ones first.
+    digit = F.ascii(F.substring(byte, F.when(position % 8 < 4, 2).otherwise(1), F.lit(1)))
+    value = F.when(digit < ord("A"), digit - ord("0")).otherwise(digit - ord("A") + 10)
+    return F.coalesce(F.getbit(value, (position % 4).cast("int")) == 1, F.lit(False))
 
-    Only the first part's texts need to travel when a few documents are joined.
+
+def split_by_id(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be in ``ids``, and the others, which are not.
+
+    Only the first part needs to travel when a few rows are joined.
     Hashed ids set bits in a filter of fixed size; with far more ids than bits
     nearly all rows come out in the first part, which costs time alone.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
     page, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
     pages = stored(ids.groupBy(page.alias("filter_page")).agg(F.bitmap_construct_agg(bit).alias("filter_bits")), "ids")
-    byte = F.conv(F.hex(F.substring("filter_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = (docs.join(F.broadcast(pages), page == F.col("filter_page"), "left")
-              .withColumn("is_likely", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))))
-    return tuple(marked.where(rows).select(*(docs[c] for c in docs.columns)) for rows in ("is_likely", "not is_likely"))
+    marked = (rows.join(F.broadcast(pages), page == F.col("filter_page"), "left")
+              .withColumn("is_likely", has_bit(F.col("filter_bits"), bit)))
+    return tuple(marked.where(part).select(*(rows[c] for c in rows.columns)) for part in ("is_likely", "not is_likely"))

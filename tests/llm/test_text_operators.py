@@ -141,6 +141,21 @@ def test_short_unspaced_and_tabbed_lines_repeat_too(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {i for i, (_, again) in enumerate(lines) if again}
 
 
+def test_texts_that_lose_lines_stay_where_they_are(spark, monkeypatch):
+    sent, real = [], line_dedup.split_by_id
+
+    def split(rows, *ids):
+        parts = real(rows, *ids)
+        sent.extend(parts[:1] if "text" in rows.columns else [])
+        return parts
+
+    monkeypatch.setattr(line_dedup, "split_by_id", split)
+    # Made up for the test: all documents end alike, and each begins with a line of its own.
+    got = line_dedup.dedupe_lines(_docs(spark, [(i, f"line {i}\nRead more", "a") for i in range(200)])).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(i, f"line {i}" if i else "line 0\nRead more") for i in range(200)}
+    assert [rows.count() for rows in sent] == [0]
+
+
 def test_quality_counts_match_plain_python(spark, odd_rows):
     texts = {i: t or "" for i, t, _ in odd_rows}
     got = quality_rules.judge_documents(_docs(spark, odd_rows)).collect()
